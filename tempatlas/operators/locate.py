@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from tempatlas.operators.joins import join_dimension
+from tempatlas.operators.readings import PARSED_READINGS_SQL
+from tempatlas.operators.stations import PARSED_STATIONS_SQL
 
 KEY = ["stn", "wban"]
 POSITION = ["latitude", "longitude"]
@@ -40,3 +42,13 @@ located AS (
   SELECT r.line_id, r.file_name, r.year, r.stn, r.wban, r.date, r.temperature_f, r.temperature_c,
          r.received_at, s.latitude, s.longitude
   FROM valid_readings r JOIN kept_stations s ON r.stn = s.stn AND r.wban = s.wban)"""
+
+
+def located_query(select: str) -> str:
+    """A DuckDB query over the parsed catalogue, parsed readings and located readings."""
+    return "WITH " + ",\n".join([PARSED_STATIONS_SQL, PARSED_READINGS_SQL, LOCATED_SQL]) + "\n" + select
+
+
+def report_round_sql(expr: str) -> str:
+    """DuckDB form of the report rounding: 9 places, then 2, half away from zero."""
+    return f"CAST(round(CAST({expr} AS DECIMAL(38,9)), 2) AS DOUBLE)"

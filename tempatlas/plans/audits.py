@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tempatlas.operators import quality
 from tempatlas.operators.readings import parse_reading_lines
+from tempatlas.operators.locate import located_query
 from tempatlas.plans import inputs
 from tempatlas.sources.tables import read_reading_lines, read_station_lines
 
@@ -72,3 +73,73 @@ def approx_heavy_station_keys(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def approx_distinct_stations_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.approx_distinct_keys_per_year(inputs.readings(spark, tables_dir))
+
+
+# DuckDB statements of the same reports, over views named after the raw tables.
+STATION_KEY_CONFLICTS_SQL = located_query("""
+SELECT stn, wban, count(DISTINCT (latitude, longitude)) AS position_count, count(*) AS line_count
+FROM kept_stations GROUP BY stn, wban HAVING count(DISTINCT (latitude, longitude)) >= 2""")
+
+REPEATED_STATION_LINES_SQL = """
+SELECT line, count(*) AS copies, min(line_id) AS first_line_id, max(line_id) AS last_line_id
+FROM station_lines GROUP BY line HAVING count(*) >= 2"""
+
+POOLED_LOCATIONS_SQL = located_query("""
+SELECT latitude, longitude, count(DISTINCT (stn, wban)) AS station_count, count(*) AS line_count
+FROM kept_stations GROUP BY latitude, longitude HAVING count(DISTINCT (stn, wban)) >= 2""")
+
+UNMATCHED_READING_KEYS_SQL = located_query("""
+SELECT stn, wban, count(*) AS reading_count, min(date) AS first_date, max(date) AS last_date
+FROM valid_readings r
+WHERE NOT EXISTS (SELECT 1 FROM kept_stations s WHERE s.stn = r.stn AND s.wban = r.wban)
+GROUP BY stn, wban""")
+
+STATIONS_WITHOUT_READINGS_SQL = located_query("""
+SELECT stn, wban, count(*) AS line_count FROM kept_stations s
+WHERE NOT EXISTS (SELECT 1 FROM valid_readings r WHERE s.stn = r.stn AND s.wban = r.wban)
+GROUP BY stn, wban""")
+
+REPEATED_READING_LINES_SQL = """
+SELECT file_name, line, count(*) AS copies, min(line_id) AS first_line_id, max(line_id) AS last_line_id,
+       min(received_at) AS first_received, max(received_at) AS last_received
+FROM reading_lines GROUP BY file_name, line HAVING count(*) >= 2"""
+
+PLACEHOLDER_TEMPERATURE_COUNTS_SQL = located_query("""
+SELECT year, stn, wban, count(*) FILTER (WHERE temperature_f = 9999.9) AS placeholder_count,
+       count(*) AS reading_count
+FROM valid_readings GROUP BY year, stn, wban HAVING count(*) FILTER (WHERE temperature_f = 9999.9) > 0""")
+
+STATION_ACTIVITY_PERIODS_SQL = located_query("""
+SELECT stn, wban, min(date) AS first_date, max(date) AS last_date, count(*) AS reading_count,
+       count(DISTINCT date) AS day_count
+FROM valid_readings GROUP BY stn, wban""")
+
+STATION_YEAR_COVERAGE_SQL = located_query("""
+SELECT stn, wban, CAST(year(date) AS INTEGER) AS year, count(DISTINCT date) AS days_observed,
+       CAST(dayofyear(make_date(year(date), 12, 31)) AS INTEGER) AS days_in_year,
+       count(DISTINCT date) / dayofyear(make_date(year(date), 12, 31)) AS coverage
+FROM valid_readings GROUP BY stn, wban, year(date)""")
+
+LATE_ARRIVAL_PROFILE_SQL = located_query("""
+SELECT file_name, count(*) AS valid_lines, count(received_at) AS timed_lines,
+       count(*) FILTER (WHERE delay > 30 * 86400000000) AS late_lines,
+       CAST(floor(max(delay) / 86400000000) AS BIGINT) AS max_delay_days
+FROM (SELECT file_name, received_at,
+             epoch_us(received_at) - (CAST(date - DATE '1970-01-01' AS BIGINT) + 1) * 86400000000 AS delay
+      FROM valid_readings)
+GROUP BY file_name""")
+
+MULTI_REPORT_DAYS_SQL = located_query("""
+SELECT stn, wban, CAST(year(date) AS INTEGER) AS year, count(*) FILTER (WHERE n >= 2) AS multi_days,
+       max(n) AS max_per_day, sum(n) AS reading_count
+FROM (SELECT stn, wban, date, count(*) AS n FROM valid_readings GROUP BY ALL)
+GROUP BY stn, wban, year(date) HAVING count(*) FILTER (WHERE n >= 2) > 0""")
+
+LONGEST_REPORTING_GAPS_SQL = located_query("""
+SELECT stn, wban, arg_min(gs, (-days, gs)) AS gap_start, arg_min(ge, (-days, gs)) AS gap_end,
+       max(days) AS gap_days, count(*) AS gap_count
+FROM (SELECT stn, wban, prev + 1 AS gs, date - 1 AS ge, CAST(date - prev - 1 AS BIGINT) AS days
+      FROM (SELECT stn, wban, date, lag(date) OVER (PARTITION BY stn, wban ORDER BY date) AS prev
+            FROM (SELECT DISTINCT stn, wban, date FROM valid_readings))
+      WHERE date - prev > 1)
+GROUP BY stn, wban""")

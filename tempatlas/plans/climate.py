@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tempatlas.operators import aggregates as agg
 from tempatlas.operators import models, series
-from tempatlas.operators.locate import located_view, locate_readings
+from tempatlas.operators.locate import located_query, located_view, locate_readings, report_round_sql
 from tempatlas.operators.outliers import flag_outlier_readings as flag_outliers
 from tempatlas.operators.readings import parse_reading_lines, valid_readings
 from tempatlas.plans import inputs
@@ -156,3 +156,141 @@ def climate_zone_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecast_next_year_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each position's next annual mean, from the linear trend of its annual means."""
     return models.forecast_next_year(annual_means(spark, tables_dir))
+
+
+# DuckDB statements of the same results, over views named after the raw tables;
+# the tests run them as an independent check of the Spark plans.
+_R = report_round_sql
+
+ANNUAL_LOCATION_MEANS_SQL = located_query(f"""
+SELECT CAST(year(date) AS INTEGER) AS year, {{'latitude': latitude, 'longitude': longitude}} AS location,
+       {_R('avg(temperature_c)')} AS avg_temperature
+FROM located GROUP BY 1, latitude, longitude""")
+
+MONTHLY_LOCATION_MEANS_SQL = located_query(f"""
+SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, latitude, longitude,
+       {_R('avg(temperature_c)')} AS avg_temperature, count(*) AS reading_count
+FROM located GROUP BY ALL""")
+
+DAILY_LOCATION_MEANS_SQL = located_query("""
+SELECT date, latitude, longitude, avg(temperature_c) AS avg_temperature, count(*) AS reading_count
+FROM located GROUP BY ALL""")
+
+ANNUAL_EXTREMES_SQL = located_query("""
+SELECT g.year, g.latitude, g.longitude,
+       g.lo AS min_temperature, min(CASE WHEN l.temperature_c = g.lo THEN l.date END) AS min_date,
+       g.hi AS max_temperature, min(CASE WHEN l.temperature_c = g.hi THEN l.date END) AS max_date
+FROM (SELECT CAST(year(date) AS INTEGER) AS year, latitude, longitude,
+             min(temperature_c) AS lo, max(temperature_c) AS hi FROM located GROUP BY ALL) g
+JOIN located l ON year(l.date) = g.year AND l.latitude = g.latitude AND l.longitude = g.longitude
+GROUP BY g.year, g.latitude, g.longitude, g.lo, g.hi""")
+
+ANNUAL_MEANS_DAY_WEIGHTED_SQL = located_query(f"""
+SELECT CAST(year(date) AS INTEGER) AS year, latitude, longitude,
+       {_R('avg(m)')} AS avg_temperature, count(*) AS day_count
+FROM (SELECT date, latitude, longitude, avg(temperature_c) AS m FROM located GROUP BY ALL)
+GROUP BY ALL""")
+
+ANNUAL_MEANS_WITHOUT_PLACEHOLDERS_SQL = located_query(f"""
+SELECT CAST(year(date) AS INTEGER) AS year, latitude, longitude,
+       {_R('avg(temperature_c)')} AS avg_temperature, count(*) AS reading_count
+FROM located WHERE temperature_f <> 9999.9 GROUP BY ALL""")
+
+LATITUDE_BAND_ROLLUP_SQL = located_query(f"""
+SELECT year, lat_band, {_R('avg(temperature_c)')} AS avg_temperature, count(*) AS reading_count
+FROM (SELECT CAST(year(date) AS INTEGER) AS year, CAST(floor(latitude / 10) * 10 AS INTEGER) AS lat_band,
+             temperature_c FROM located)
+GROUP BY ROLLUP (year, lat_band)""")
+
+GRID_CELL_CUBE_SQL = located_query(f"""
+SELECT year, lat_band, lon_band, {_R('avg(temperature_c)')} AS avg_temperature, count(*) AS reading_count
+FROM (SELECT CAST(year(date) AS INTEGER) AS year, CAST(floor(latitude / 10) * 10 AS INTEGER) AS lat_band,
+             CAST(floor(longitude / 10) * 10 AS INTEGER) AS lon_band, temperature_c FROM located)
+GROUP BY CUBE (year, lat_band, lon_band)""")
+
+_MONTHLY = """(SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+                 latitude, longitude, avg(temperature_c) AS mm FROM located GROUP BY ALL)"""
+
+MONTHLY_NORMALS_1981_2010_SQL = located_query(f"""
+SELECT latitude, longitude, month, {_R('avg(mm)')} AS normal, count(*) AS year_count
+FROM {_MONTHLY} WHERE year BETWEEN 1981 AND 2010
+GROUP BY latitude, longitude, month HAVING count(*) >= 20""")
+
+ANNUAL_SEASONAL_AMPLITUDE_SQL = located_query(f"""
+SELECT year, latitude, longitude, {_R('max(mm) - min(mm)')} AS amplitude,
+       CAST(min(month) FILTER (WHERE mm = hi) AS INTEGER) AS warmest_month,
+       CAST(min(month) FILTER (WHERE mm = lo) AS INTEGER) AS coldest_month
+FROM (SELECT *, max(mm) OVER p AS hi, min(mm) OVER p AS lo, count(*) OVER p AS months
+      FROM {_MONTHLY} WINDOW p AS (PARTITION BY year, latitude, longitude))
+WHERE months = 12 GROUP BY year, latitude, longitude""")
+
+POOLED_POSITION_DISAGREEMENT_SQL = located_query(f"""
+SELECT year, latitude, longitude, count(*) AS key_count, {_R('max(km) - min(km)')} AS spread
+FROM (SELECT CAST(year(date) AS INTEGER) AS year, latitude, longitude, stn, wban, avg(temperature_c) AS km
+      FROM located GROUP BY ALL)
+GROUP BY year, latitude, longitude HAVING count(*) >= 2""")
+
+_ANNUAL = f"""(SELECT CAST(year(date) AS INTEGER) AS year, latitude, longitude,
+                 {_R('avg(temperature_c)')} AS avg_temperature, avg(temperature_c) AS annual_mean
+               FROM located GROUP BY ALL)"""
+
+HOTTEST_LOCATIONS_PER_YEAR_SQL = located_query(f"""
+SELECT year, CAST(rank AS INTEGER) AS rank, latitude, longitude, avg_temperature
+FROM (SELECT *, rank() OVER (PARTITION BY year ORDER BY avg_temperature DESC) AS rank FROM {_ANNUAL})
+WHERE rank <= 10""")
+
+YEAR_OVER_YEAR_CHANGE_SQL = located_query(f"""
+SELECT year, latitude, longitude, previous_year, avg_temperature, {_R('avg_temperature - prev')} AS change
+FROM (SELECT *, lag(year) OVER w AS previous_year, lag(avg_temperature) OVER w AS prev
+      FROM {_ANNUAL} WINDOW w AS (PARTITION BY latitude, longitude ORDER BY year))
+WHERE previous_year IS NOT NULL""")
+
+LOCATION_WARMING_TREND_SQL = located_query(f"""
+SELECT latitude, longitude, regr_slope(avg_temperature, year) * 10 AS slope_per_decade,
+       count(*) AS year_count, min(year) AS first_year, max(year) AS last_year
+FROM {_ANNUAL} WHERE year BETWEEN 1975 AND 2015
+GROUP BY latitude, longitude HAVING count(*) >= 10""")
+
+ANNUAL_ANOMALY_VS_BASELINE_SQL = located_query(f"""
+SELECT a.year, a.latitude, a.longitude, a.annual_mean, b.baseline, a.annual_mean - b.baseline AS anomaly
+FROM {_ANNUAL} a JOIN (SELECT latitude, longitude, avg(annual_mean) AS baseline FROM {_ANNUAL}
+                      WHERE year BETWEEN 1981 AND 2010 GROUP BY ALL HAVING count(*) >= 20) b
+  ON a.latitude = b.latitude AND a.longitude = b.longitude""")
+
+_DAILY = """(SELECT date, latitude, longitude, avg(temperature_c) AS m FROM located GROUP BY ALL)"""
+
+DEGREE_DAYS_SQL = located_query(f"""
+SELECT CAST(year(date) AS INTEGER) AS year, latitude, longitude,
+       sum(greatest(0.0, (65.0 - 32.0) * 5.0 / 9.0 - m)) AS heating_degree_days,
+       sum(greatest(0.0, m - (65.0 - 32.0) * 5.0 / 9.0)) AS cooling_degree_days, count(*) AS day_count
+FROM {_DAILY} GROUP BY ALL""")
+
+FIRST_AUTUMN_FROST_SQL = located_query(f"""
+SELECT CAST(year(date) AS INTEGER) AS year, latitude, longitude, min(date) AS frost_date,
+       arg_min(m, date) AS frost_mean
+FROM {_DAILY} WHERE latitude >= 0 AND month(date) >= 7 AND m < 0.0 GROUP BY ALL""")
+
+HEAT_WAVE_RUNS_SQL = located_query(f"""
+SELECT latitude, longitude, min(date) AS start_date, max(date) AS end_date,
+       CAST(count(*) AS INTEGER) AS days, max(m) AS peak_mean
+FROM (SELECT *, date - CAST(row_number() OVER (PARTITION BY latitude, longitude ORDER BY date) AS INTEGER) AS g
+      FROM {_DAILY} WHERE m >= 32.0)
+GROUP BY latitude, longitude, g HAVING count(*) >= 3""")
+
+ROLLING_7DAY_MEANS_SQL = located_query(f"""
+SELECT latitude, longitude, date, avg(m) OVER w AS rolling_mean, CAST(count(*) OVER w AS INTEGER) AS day_count
+FROM {_DAILY}
+WINDOW w AS (PARTITION BY latitude, longitude ORDER BY date
+             RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)""")
+
+RECORD_HIGH_DAYS_SQL = located_query("""
+SELECT latitude, longitude, date, record, previous_record
+FROM (SELECT *, max(record) OVER (PARTITION BY latitude, longitude ORDER BY date
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS previous_record
+      FROM (SELECT date, latitude, longitude, max(temperature_c) AS record FROM located GROUP BY ALL))
+WHERE previous_record IS NULL OR record > previous_record""")
+
+ANNUAL_MEANS_WITH_COUNTS_SQL = located_query(f"""
+SELECT CAST(year(date) AS INTEGER) AS year, latitude, longitude,
+       {_R('avg(temperature_c)')} AS avg_temperature, count(*) AS reading_count
+FROM located GROUP BY ALL""")

@@ -18,6 +18,7 @@ from tempatlas.operators.stations import (
     station_quarantine,
 )
 from tempatlas.operators.validation import audit_inputs, invalid_lines
+from tempatlas.operators.locate import located_query
 from tempatlas.plans import inputs
 from tempatlas.session import work_folder
 from tempatlas.sources.tables import read_reading_lines, read_station_lines
@@ -81,3 +82,32 @@ def audit_input_files(spark: SparkSession, tables_dir: str, first_year: int = 19
 
 def valid_reading_count(parsed: DataFrame) -> DataFrame:
     return parsed.groupBy(F.col("reason").isNull().alias("valid")).count()
+
+
+# DuckDB statements of the same results, over views named after the raw tables.
+INGEST_STATIONS_SQL = located_query("SELECT line_id, stn, wban, latitude, longitude FROM kept_stations")
+
+INGEST_READINGS_SQL = located_query("""
+SELECT line_id, year, stn, wban, date, temperature_f, temperature_c, received_at FROM valid_readings""")
+
+VALIDATE_INPUT_LINES_SQL = located_query("""
+SELECT 'station_lines' AS source, line_id, CAST(NULL AS VARCHAR) AS file_name, status AS reason
+FROM parsed_stations WHERE status NOT IN ('kept', 'positionless')
+UNION ALL
+SELECT 'reading_lines', line_id, file_name, reason FROM parsed_readings WHERE reason IS NOT NULL""")
+
+POSITIONLESS_STATIONS_SQL = located_query("""
+SELECT line_id, stn, wban,
+       CASE WHEN lat_text = '' AND lon_text = '' THEN 'both' WHEN lat_text = '' THEN 'latitude'
+            ELSE 'longitude' END AS missing
+FROM parsed_stations WHERE status = 'positionless'""")
+
+AUDIT_INPUTS_SQL = """
+WITH expected AS (
+  SELECT 'stations.csv' AS file UNION ALL SELECT printf('%d.csv', y) FROM range(1975, 2016) t(y)),
+present AS (
+  SELECT file_name AS file, count(*) AS n FROM reading_lines GROUP BY file_name
+  UNION ALL SELECT 'stations.csv', count(*) FROM station_lines HAVING count(*) > 0)
+SELECT coalesce(e.file, p.file) AS file, e.file IS NOT NULL AS expected,
+       coalesce(p.n, 0) > 0 AS found, coalesce(p.n, 0) AS line_count
+FROM expected e FULL OUTER JOIN present p ON e.file = p.file"""

@@ -25,6 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tempatlas.functions.parsing import report_round
+from tempatlas.operators.locate import located_query, report_round_sql
 from tempatlas.operators.joins import join_dimension
 from tempatlas.operators.readings import parse_reading_lines
 from tempatlas.operators.stations import KEPT, POSITIONLESS, kept_stations, parse_station_lines
@@ -262,3 +263,34 @@ def annual_report_quarantine(spark: SparkSession, tables_dir: str, output_dir: s
 
 def annual_report_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return annual_report_quarantine(spark, tables_dir, work_folder(spark, "annual_report_quarantine"))
+
+
+# DuckDB statements of the report (1975-2015) and its variants, over views named
+# after the raw tables.
+_REPORT_SELECT = """
+SELECT CAST(year(date) AS INTEGER) AS year, {avg} AS temperatura_promedio,
+       latitude AS latitud, longitude AS longitud{extra}
+FROM located WHERE year(date) BETWEEN {first} AND {last}
+GROUP BY year(date), latitude, longitude"""
+
+ANNUAL_REPORT_SQL = located_query(_REPORT_SELECT.format(
+    avg=report_round_sql("avg(temperature_c)"), extra="", first=FIRST_YEAR, last=LAST_YEAR))
+
+ANNUAL_REPORT_YEAR_SQL = located_query(_REPORT_SELECT.format(
+    avg=report_round_sql("avg(temperature_c)"), extra="", first=LAST_YEAR, last=LAST_YEAR))
+
+ANNUAL_REPORT_WITH_SUPPORT_SQL = located_query(_REPORT_SELECT.format(
+    avg=report_round_sql("avg(temperature_c)"),
+    extra=", count(*) AS reading_count, count(DISTINCT (stn, wban)) AS station_count",
+    first=FIRST_YEAR, last=LAST_YEAR))
+
+ANNUAL_REPORT_ALL_FILES_SQL = located_query("""
+SELECT CAST(year(date) AS INTEGER) AS year, {avg} AS temperatura_promedio,
+       latitude AS latitud, longitude AS longitud
+FROM located GROUP BY year(date), latitude, longitude""".format(avg=report_round_sql("avg(temperature_c)")))
+
+PREVIEW_REPORT_SQL = ANNUAL_REPORT_SQL + "\nORDER BY year, longitud, latitud LIMIT 10"
+
+LOCATE_READINGS_SQL = located_query(f"""
+SELECT date, latitude, longitude, temperature_c FROM located
+WHERE year BETWEEN {FIRST_YEAR} AND {LAST_YEAR}""")
