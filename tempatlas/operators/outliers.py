@@ -13,18 +13,22 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from tempatlas.operators.joins import join_dimension
 from tempatlas.operators.locate import POSITION
+from tempatlas.session import materialize
 
 OUTLIER_MADS = 5.0
 
 
-def exact_median(df: DataFrame, keys: list[str], value: str, out: str = "median") -> DataFrame:
-    """Exact median of ``value`` per ``keys``; the mean of the two middle values for even counts."""
-    hist = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+def weighted_median(hist: DataFrame, keys: list[str], value: str, weight: str,
+                    out: str = "median") -> DataFrame:
+    """Exact median per ``keys`` of a histogram of ``value`` with counts ``weight``.
+
+    The mean of the two middle values for even totals. The running count is a
+    window over each group's distinct values only.
+    """
     w = Window.partitionBy(*keys).orderBy(value)
-    total = Window.partitionBy(*keys)
     ranked = hist.select(*keys, value,
-                         F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_cum"),
-                         F.sum("_n").over(total).alias("_total"))
+                         F.sum(weight).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_cum"),
+                         F.sum(weight).over(Window.partitionBy(*keys)).alias("_total"))
     low_rank = F.floor((F.col("_total") + 1) / 2)
     high_rank = F.floor(F.col("_total") / 2) + 1
     return ranked.groupBy(*keys).agg(
@@ -33,16 +37,28 @@ def exact_median(df: DataFrame, keys: list[str], value: str, out: str = "median"
     ).select(*keys, ((F.col("_lo") + F.col("_hi")) / 2).alias(out))
 
 
+def exact_median(df: DataFrame, keys: list[str], value: str, out: str = "median") -> DataFrame:
+    """Exact median of ``value`` per ``keys``, via a partially aggregated value histogram."""
+    hist = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    return weighted_median(hist, keys, value, "_n", out)
+
+
 def flag_outlier_readings(located: DataFrame, mads: float = OUTLIER_MADS) -> DataFrame:
     """Located readings more than ``mads`` median absolute deviations from their
-    position's median for the calendar month (over all years)."""
+    position's median for the calendar month (over all years).
+
+    The readings are scanned twice: once into a histogram (checkpointed, one
+    row per position, month and distinct value) from which both the median
+    and the median absolute deviation are computed, and once to flag.
+    """
     keys = [*POSITION, "month"]
     values = located.select("line_id", *POSITION, F.month("date").alias("month"), "temperature_c")
-    median = exact_median(values, keys, "temperature_c")
-    with_median = join_dimension(values, median, keys)
-    deviations = with_median.select(*keys, F.abs(F.col("temperature_c") - F.col("median")).alias("dev"))
-    mad = exact_median(deviations, keys, "dev", "mad").where(F.col("mad") > 0)
-    stats = median.join(mad, keys)
+    hist = materialize(values.groupBy(*keys, "temperature_c").agg(F.count(F.lit(1)).alias("_n")))
+    median = weighted_median(hist, keys, "temperature_c", "_n")
+    deviations = hist.join(median, keys).groupBy(
+        *keys, F.abs(F.col("temperature_c") - F.col("median")).alias("dev")).agg(F.sum("_n").alias("_n"))
+    mad = weighted_median(deviations, keys, "dev", "_n", "mad").where(F.col("mad") > 0)
+    stats = materialize(median.join(mad, keys))
     flagged = join_dimension(values, stats, keys).where(
         F.abs(F.col("temperature_c") - F.col("median")) > F.lit(mads) * F.col("mad"))
     return flagged.select("line_id", *POSITION, "temperature_c", "median", "mad").dropDuplicates(

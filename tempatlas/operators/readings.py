@@ -34,28 +34,36 @@ def parse_reading_lines(reading_lines: DataFrame) -> DataFrame:
     Columns: ``line_id, file_name, line, received_at, year, stn, wban, date,
     temperature_f, temperature_c, reason``. For invalid lines the typed columns
     may be null.
+
+    The split and the typed values are produced by one-row generators. A
+    generator is a barrier for predicate pushdown, so a later filter on
+    ``reason`` is evaluated on the computed columns instead of being rewritten
+    into the scan with the whole parse inlined (and repeated) in its condition.
     """
-    fields = split_fields(F.col("line"))
-    n = F.size(fields)
+    passthrough = ["line_id", "file_name", "line", "received_at"]
+    split = reading_lines.select(
+        *passthrough, F.explode(F.array(split_fields(F.col("line")))).alias("fields"))
+    fields = F.col("fields")
     year = year_of_file(F.col("file_name"))
-    date = calendar_date(year, field(fields, 2), field(fields, 3))
-    fahrenheit = temperature_value(field(fields, 4))
+    typed = split.select(*passthrough, "fields", F.inline(F.array(F.struct(
+        year.alias("year"),
+        F.size(fields).alias("n_fields"),
+        calendar_date(year, field(fields, 2), field(fields, 3)).alias("date"),
+        temperature_value(field(fields, 4)).alias("temperature_f"),
+    ))))
     reason = (
-        F.when(n < 5, F.lit("short"))
-        .when(date.isNull(), F.lit("bad_date"))
-        .when(fahrenheit.isNull(), F.lit("bad_temperature"))
+        F.when(F.col("n_fields") < 5, F.lit("short"))
+        .when(F.col("date").isNull(), F.lit("bad_date"))
+        .when(F.col("temperature_f").isNull(), F.lit("bad_temperature"))
     )
-    return reading_lines.select(
-        "line_id",
-        "file_name",
-        "line",
-        "received_at",
-        year.alias("year"),
+    return typed.select(
+        *passthrough,
+        "year",
         field(fields, 0).alias("stn"),
         field(fields, 1).alias("wban"),
-        date.alias("date"),
-        fahrenheit.alias("temperature_f"),
-        fahrenheit_to_celsius(fahrenheit).alias("temperature_c"),
+        "date",
+        "temperature_f",
+        fahrenheit_to_celsius(F.col("temperature_f")).alias("temperature_c"),
         reason.alias("reason"),
     )
 

@@ -32,7 +32,9 @@ def parse_station_lines(station_lines: DataFrame, carry: tuple[str, ...] = ()) -
     (``latitude``, ``longitude`` or ``both``). Columns named in ``carry`` are
     passed through unchanged.
     """
-    fields = split_fields(F.col("line"))
+    split = station_lines.select(*carry, "line_id", "line",
+                                 F.explode(F.array(split_fields(F.col("line")))).alias("fields"))
+    fields = F.col("fields")
     n = F.size(fields)
     lat_text, lon_text = field(fields, 2), field(fields, 3)
     lat_empty, lon_empty = lat_text == F.lit(""), lon_text == F.lit("")
@@ -43,8 +45,14 @@ def parse_station_lines(station_lines: DataFrame, carry: tuple[str, ...] = ()) -
         .when(~(is_decimal(lat_text) & is_decimal(lon_text)), F.lit("bad_coordinate"))
         .otherwise(F.lit(KEPT))
     )
-    kept = status == F.lit(KEPT)
-    return station_lines.select(
+    # A one-row generator keeps the parse in one place (see parse_reading_lines).
+    typed = split.select(*carry, "line_id", "line", "fields", F.inline(F.array(F.struct(
+        status.alias("status"),
+        F.when(positionless, F.when(lat_empty & lon_empty, "both")
+               .when(lat_empty, "latitude").otherwise("longitude")).alias("missing"),
+    ))))
+    kept = F.col("status") == F.lit(KEPT)
+    return typed.select(
         *carry,
         "line_id",
         "line",
@@ -52,9 +60,8 @@ def parse_station_lines(station_lines: DataFrame, carry: tuple[str, ...] = ()) -
         field(fields, 1).alias("wban"),
         F.when(kept, round_coordinate(lat_text)).alias("latitude"),
         F.when(kept, round_coordinate(lon_text)).alias("longitude"),
-        status.alias("status"),
-        F.when(positionless, F.when(lat_empty & lon_empty, "both")
-               .when(lat_empty, "latitude").otherwise("longitude")).alias("missing"),
+        "status",
+        "missing",
     )
 
 
