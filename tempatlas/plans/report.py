@@ -32,6 +32,7 @@ from tempatlas.operators.stations import KEPT, POSITIONLESS, kept_stations, pars
 from tempatlas.operators.validation import invalid_lines
 from tempatlas.session import materialize, work_folder
 from tempatlas.sources.tables import read_reading_lines, read_station_lines, year_file_names
+from tempatlas.sources.text_files import reading_lines_from_folder, station_lines_from_folder
 
 FIRST_YEAR = 1975
 LAST_YEAR = 2015
@@ -294,3 +295,14 @@ PREVIEW_REPORT_SQL = ANNUAL_REPORT_SQL + "\nORDER BY year, longitud, latitud LIM
 LOCATE_READINGS_SQL = located_query(f"""
 SELECT date, latitude, longitude, temperature_c FROM located
 WHERE year BETWEEN {FIRST_YEAR} AND {LAST_YEAR}""")
+
+
+def annual_report_from_folder(spark: SparkSession, input_dir: str, output_dir: str,
+                              first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR) -> DataFrame:
+    """The report from the original file layout: ``stations.csv`` and ``<year>.csv`` files.
+
+    A missing year file fails before anything is written.
+    """
+    return annual_report(spark, station_lines_from_folder(spark, input_dir),
+                         reading_lines_from_folder(spark, input_dir, first_year, last_year),
+                         output_dir, first_year, last_year)
