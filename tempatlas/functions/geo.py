@@ -19,10 +19,14 @@ _CELL_SLACK = 1.0 + 1e-9
 
 
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Great-circle distance in km on a sphere of radius 6371 km (haversine formula)."""
+    """Great-circle distance in km on a sphere of radius 6371 km (haversine formula),
+    between positions given to at most 2 decimal places."""
     p1, p2 = F.radians(lat1), F.radians(lat2)
-    dphi = p2 - p1
-    dlmb = F.radians(lon2) - F.radians(lon1)
+    # Positions carry at most 2 decimals: differences are taken exactly in
+    # hundredths of a degree, so positions equally far apart in decimal terms
+    # get exactly equal distances, and ties break by position as intended.
+    dphi = F.radians((F.round(lat2 * 100) - F.round(lat1 * 100)) / 100)
+    dlmb = F.radians((F.round(lon2 * 100) - F.round(lon1 * 100)) / 100)
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
 
