@@ -143,3 +143,20 @@ FROM (SELECT stn, wban, prev + 1 AS gs, date - 1 AS ge, CAST(date - prev - 1 AS
             FROM (SELECT DISTINCT stn, wban, date FROM valid_readings))
       WHERE date - prev > 1)
 GROUP BY stn, wban""")
+
+
+
+def _normal_key_sql(col: str) -> str:
+    text = f"upper(trim({col}, ' '))"
+    return f"CASE WHEN regexp_full_match({text}, '0+') THEN '0' ELSE regexp_replace({text}, '^0+', '') END"
+
+
+READING_KEY_NEAR_MISSES_SQL = located_query(f"""
+SELECT u.stn, u.wban, c.stn AS catalogue_stn, c.wban AS catalogue_wban, u.reading_count
+FROM (SELECT stn, wban, count(*) AS reading_count FROM valid_readings r
+      WHERE NOT EXISTS (SELECT 1 FROM kept_stations s WHERE s.stn = r.stn AND s.wban = r.wban)
+      GROUP BY stn, wban) u
+JOIN (SELECT DISTINCT stn, wban FROM kept_stations) c
+  ON {_normal_key_sql('u.stn')} = {_normal_key_sql('c.stn')}
+ AND {_normal_key_sql('u.wban')} = {_normal_key_sql('c.wban')}
+WHERE u.stn <> c.stn OR u.wban <> c.wban""")

@@ -28,6 +28,20 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster's cores when the scan has fewer splits.
+
+    A Parquet file is split at row-group boundaries, so a file written as one
+    row group is read by one task, and the CPU-heavy line parsing after it
+    would run on one core. Large inputs have far more splits than cores and
+    pass through untouched (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_station_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, STATION_LINES)).select("line_id", "line")
 
@@ -39,7 +53,7 @@ def read_reading_lines(spark: SparkSession, tables_dir: str,
         "line_id", "file_name", "received_at", "line")
     if file_names is not None:
         df = df.where(F.col("file_name").isin(list(file_names)))
-    return df
+    return spread_over_cores(df)
 
 
 def read_station_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
