@@ -7,9 +7,11 @@ pairs, never with the square of the number of positions.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, functions as F
 
-from tempatlas.functions.geo import cube_side, haversine_km, home_cube, neighbour_cubes
+from tempatlas.functions.geo import EARTH_RADIUS_KM, cube_side, haversine_km, home_cube, neighbour_cubes
 from tempatlas.operators.joins import join_dimension
 from tempatlas.session import materialize
 
@@ -50,16 +52,26 @@ def positions_within_radius(positions: DataFrame, km: float = 50.0) -> DataFrame
     return pairs.where(first)
 
 
-def nearest_position(positions: DataFrame, start_km: float = NEAREST_START_KM) -> DataFrame:
+def density_radius_km(n_positions: int) -> float:
+    """Half the spacing of ``n`` evenly spread positions: about one other position per search disc."""
+    area = 4 * math.pi * EARTH_RADIUS_KM ** 2
+    return 0.5 * math.sqrt(area / max(n_positions, 1))
+
+
+def nearest_position(positions: DataFrame, start_km: float | None = None) -> DataFrame:
     """For each position, the nearest other position (ties: smaller latitude, then longitude).
 
-    Searches radii ``start_km, 2*start_km, ...``. Every position within radius
+    Searches radii ``start_km, 2*start_km, ...``; by default the first radius
+    follows from the number of positions, so an evenly spread catalogue
+    resolves most positions in the first round with about one candidate each. Every position within radius
     r is among the candidates of that round, so a position with any candidate
     is resolved exactly; only positions without one go on to the next, wider
     round. The last round spans half the globe, so every position with any
     other position is resolved.
     """
     positions = materialize(positions)
+    if start_km is None:
+        start_km = max(NEAREST_START_KM, density_radius_km(positions.count()))
     pending = positions
     parts = []
     km = start_km
