@@ -93,23 +93,38 @@ def latitude_band(col: str = "latitude"):
     return (F.floor(F.col(col) / 10) * 10).cast("int")
 
 
-def latitude_band_rollup(located: DataFrame) -> DataFrame:
-    """Means per (year, 10-degree band), per year, and overall (ROLLUP)."""
-    banded = located.select(_year().alias("year"), latitude_band().alias("lat_band"), "temperature_c")
-    return banded.rollup("year", "lat_band").agg(
-        report_round(F.avg("temperature_c")).alias("avg_temperature"),
-        F.count(F.lit(1)).alias("reading_count"),
+def _band_totals(located: DataFrame, with_longitude: bool) -> DataFrame:
+    """Sums and counts per year and band, the fine level the rollup and cube start from."""
+    bands = [latitude_band().alias("lat_band")]
+    if with_longitude:
+        bands.append(latitude_band("longitude").alias("lon_band"))
+    return located.groupBy(_year().alias("year"), *bands).agg(
+        F.sum("temperature_c").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+
+
+def _grouped_means(grouped) -> DataFrame:
+    return grouped.agg(
+        report_round(F.sum("_sum") / F.sum("_n")).alias("avg_temperature"),
+        F.sum("_n").alias("reading_count"),
     )
 
 
+def latitude_band_rollup(located: DataFrame) -> DataFrame:
+    """Means per (year, 10-degree band), per year, and overall (ROLLUP).
+
+    The readings are first reduced to sums and counts per year and band, so
+    the rollup's row expansion works on that small table, not on readings.
+    """
+    return _grouped_means(_band_totals(located, False).rollup("year", "lat_band"))
+
+
 def grid_cell_cube(located: DataFrame) -> DataFrame:
-    """Counts and means over every grouping of year, latitude band and longitude band (CUBE)."""
-    banded = located.select(_year().alias("year"), latitude_band().alias("lat_band"),
-                            latitude_band("longitude").alias("lon_band"), "temperature_c")
-    return banded.cube("year", "lat_band", "lon_band").agg(
-        report_round(F.avg("temperature_c")).alias("avg_temperature"),
-        F.count(F.lit(1)).alias("reading_count"),
-    )
+    """Counts and means over every grouping of year, latitude band and longitude band (CUBE).
+
+    As for the rollup, the eight-way expansion runs over per-cell sums and
+    counts rather than over the readings.
+    """
+    return _grouped_means(_band_totals(located, True).cube("year", "lat_band", "lon_band"))
 
 
 def monthly_normals(located: DataFrame, first_year: int = BASELINE_FIRST,

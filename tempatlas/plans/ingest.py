@@ -32,7 +32,9 @@ def ingest_stations(spark: SparkSession, station_lines: DataFrame, output_dir: s
     parsed = parse_station_lines(station_lines)
     kept_stations(parsed).write.mode("overwrite").parquet(f"{output_dir}/stations")
     station_quarantine(parsed).write.mode("overwrite").parquet(f"{output_dir}/quarantine")
-    counts = {r["status"]: r["count"] for r in parsed.groupBy("status").count().collect()}
+    status_counts = parsed.groupBy("status").count()
+    status_counts.write.mode("overwrite").json(f"{output_dir}/line_counts")
+    counts = {r["status"]: r["count"] for r in spark.read.json(f"{output_dir}/line_counts").collect()}
     return {"table": spark.read.parquet(f"{output_dir}/stations"),
             "kept": counts.get("kept", 0), "dropped": counts.get(POSITIONLESS, 0),
             "quarantined": sum(v for k, v in counts.items() if k not in ("kept", POSITIONLESS))}
