@@ -137,6 +137,23 @@ def monthly_normals(located: DataFrame, first_year: int = BASELINE_FIRST,
         *POSITION, "month", report_round(F.col("normal")).alias("normal"), "year_count")
 
 
+def monthly_anomalies(located: DataFrame, first_year: int = BASELINE_FIRST,
+                      last_year: int = BASELINE_LAST, min_years: int = BASELINE_MIN_YEARS) -> DataFrame:
+    """Each monthly mean minus its position's normal for that calendar month.
+
+    Normals are the unrounded base-period means of monthly means (positions
+    and months with fewer than ``min_years`` base years have none, and no
+    anomalies). Both sides are aggregates, so the join is between small tables.
+    """
+    monthly = monthly_means(located)
+    normals = monthly.where(F.col("year").between(first_year, last_year)).groupBy(*POSITION, "month").agg(
+        F.avg("monthly_mean").alias("normal"), F.count(F.lit(1)).alias("years"),
+    ).where(F.col("years") >= min_years).drop("years")
+    return monthly.join(normals, [*POSITION, "month"]).select(
+        "year", "month", *POSITION, "monthly_mean", "normal",
+        (F.col("monthly_mean") - F.col("normal")).alias("anomaly"))
+
+
 def annual_seasonal_amplitude(located: DataFrame) -> DataFrame:
     """Warmest minus coldest monthly mean per year and position with all twelve months."""
     monthly = monthly_means(located)
@@ -161,6 +178,14 @@ def pooled_position_disagreement(located: DataFrame) -> DataFrame:
     ).where(F.col("key_count") >= 2)
 
 
+def coldest_locations(annual: DataFrame, bottom: int = 10) -> DataFrame:
+    """Positions ranked per year from the coldest mean; ranks up to ``bottom``, ties kept."""
+    w = Window.partitionBy("year").orderBy(F.col("avg_temperature").asc())
+    return annual.select("year", *POSITION, "avg_temperature",
+                         F.rank().over(w).alias("rank")).where(F.col("rank") <= bottom).select(
+        "year", "rank", *POSITION, "avg_temperature")
+
+
 def hottest_locations(annual: DataFrame, top: int = 10) -> DataFrame:
     """Positions ranked per year by mean temperature; ranks up to ``top``, ties kept.
 

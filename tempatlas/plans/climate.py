@@ -85,6 +85,16 @@ def hottest_locations_per_year(spark: SparkSession, tables_dir: str) -> DataFram
     return agg.hottest_locations(annual_means(spark, tables_dir))
 
 
+def coldest_locations_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten coldest rounded positions of each year by annual mean, ties kept."""
+    return agg.coldest_locations(annual_means(spark, tables_dir))
+
+
+def monthly_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each position's monthly means against its 1981-2010 normal for the calendar month."""
+    return agg.monthly_anomalies(inputs.located(spark, tables_dir))
+
+
 def year_over_year_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.year_over_year_change(annual_means(spark, tables_dir))
 
@@ -294,3 +304,15 @@ ANNUAL_MEANS_WITH_COUNTS_SQL = located_query(f"""
 SELECT CAST(year(date) AS INTEGER) AS year, latitude, longitude,
        {_R('avg(temperature_c)')} AS avg_temperature, count(*) AS reading_count
 FROM located GROUP BY ALL""")
+
+COLDEST_LOCATIONS_PER_YEAR_SQL = located_query(f"""
+SELECT year, CAST(rank AS INTEGER) AS rank, latitude, longitude, avg_temperature
+FROM (SELECT *, rank() OVER (PARTITION BY year ORDER BY avg_temperature ASC) AS rank FROM {_ANNUAL})
+WHERE rank <= 10""")
+
+MONTHLY_ANOMALIES_SQL = located_query(f"""
+SELECT m.year, m.month, m.latitude, m.longitude, m.mm AS monthly_mean, n.normal, m.mm - n.normal AS anomaly
+FROM {_MONTHLY} m
+JOIN (SELECT latitude, longitude, month, avg(mm) AS normal FROM {_MONTHLY}
+      WHERE year BETWEEN 1981 AND 2010 GROUP BY ALL HAVING count(*) >= 20) n
+  ON m.latitude = n.latitude AND m.longitude = n.longitude AND m.month = n.month""")
