@@ -65,11 +65,18 @@ def daily_location_means(located: DataFrame) -> DataFrame:
 
 
 def annual_extremes(located: DataFrame) -> DataFrame:
-    """Lowest and highest reading per year and position, each with its earliest date."""
-    low = F.min(F.struct(F.col("temperature_c").alias("t"), F.col("date").alias("d")))
-    high = F.min(F.struct((-F.col("temperature_c")).alias("t"), F.col("date").alias("d")))
-    return located.groupBy(_year().alias("year"), *POSITION).agg(
-        low.alias("lo"), high.alias("hi")).select(
+    """Lowest and highest reading per year and position, each with its earliest date.
+
+    The readings are first reduced by a hash aggregation to the earliest date
+    of each distinct temperature per year and position; the (temperature,
+    date) ordering, which needs a sort-based aggregation, then runs over that
+    much smaller table instead of over every reading.
+    """
+    per_value = located.groupBy(_year().alias("year"), *POSITION, "temperature_c").agg(
+        F.min("date").alias("first_date"))
+    low = F.min(F.struct(F.col("temperature_c").alias("t"), F.col("first_date").alias("d")))
+    high = F.min(F.struct((-F.col("temperature_c")).alias("t"), F.col("first_date").alias("d")))
+    return per_value.groupBy("year", *POSITION).agg(low.alias("lo"), high.alias("hi")).select(
         "year", *POSITION,
         F.col("lo.t").alias("min_temperature"), F.col("lo.d").alias("min_date"),
         (-F.col("hi.t")).alias("max_temperature"), F.col("hi.d").alias("max_date"))
