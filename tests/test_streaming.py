@@ -7,7 +7,8 @@ from pyspark.sql import Window, functions as F
 
 from conftest import assert_same_rows
 from tempatlas.operators import catalogue as cat
-from tempatlas.plans import climate, ingest, inputs
+from tempatlas.operators.readings import valid_readings
+from tempatlas.plans import climate, inputs
 from tempatlas.streaming import jobs
 
 CHUNKS = 4
@@ -42,7 +43,7 @@ def test_stream_ingest_equals_batch_after_restart(spark, tmp_path, small):
     out = str(tmp_path / "out")
     result = run_in_two_parts(spark, tmp_path, small, "reading_lines",
                               lambda src: jobs.ingest_readings_stream(spark, src, out, files_per_batch=1))
-    expected = ingest.valid_readings(inputs.parsed_readings(spark, small)).collect()
+    expected = valid_readings(inputs.parsed_readings(spark, small)).collect()
     assert_same_rows(result.collect(), expected)
     quarantined = spark.read.parquet(f"{out}/quarantine").count()
     total = spark.read.parquet(f"{small}/reading_lines.parquet").count()

@@ -43,3 +43,18 @@ def test_merge_by_batches_equals_merge_at_once_and_reruns_are_no_ops(spark, tmp_
 def test_located_view_columns(spark, sf001):
     assert located_view(inputs.located(spark, sf001)).columns == [
         "date", "latitude", "longitude", "temperature_c"]
+
+
+def test_ingest_writes_every_line_once(spark, tmp_path, sf001):
+    from tempatlas.plans import ingest
+    from tempatlas.sources.tables import read_reading_lines
+
+    out = str(tmp_path / "ingest")
+    typed = ingest.ingest_readings(spark, read_reading_lines(spark, sf001), out)
+    quarantine = ingest.read_reading_quarantine(spark, out)
+    ids = typed.select("line_id").unionByName(quarantine.select("line_id"))
+    total = read_reading_lines(spark, sf001).count()
+    assert ids.count() == ids.distinct().count() == total
+    expected = ingest.validate_input_lines(spark, sf001).where(F.col("source") == "reading_lines")
+    assert_same_rows(quarantine.select("line_id", "file_name", "reason").collect(),
+                     expected.select("line_id", "file_name", "reason").collect())
