@@ -44,9 +44,19 @@ located AS (
   FROM valid_readings r JOIN kept_stations s ON r.stn = s.stn AND r.wban = s.wban)"""
 
 
-def located_query(select: str) -> str:
-    """A DuckDB query over the parsed catalogue, parsed readings and located readings."""
-    return "WITH " + ",\n".join([PARSED_STATIONS_SQL, PARSED_READINGS_SQL, LOCATED_SQL]) + "\n" + select
+def located_query(select: str, readings_source: str = "reading_lines",
+                  stations_source: str = "station_lines", prelude: str = "") -> str:
+    """A DuckDB query over the parsed catalogue, parsed readings and located readings.
+
+    ``readings_source`` and ``stations_source`` name the relations holding the
+    raw lines; ``prelude`` may define them as common table expressions.
+    """
+    ctes = [PARSED_STATIONS_SQL.replace("FROM station_lines)", f"FROM {stations_source})"),
+            PARSED_READINGS_SQL.replace("FROM reading_lines)", f"FROM {readings_source})"),
+            LOCATED_SQL]
+    if prelude:
+        ctes.insert(0, prelude)
+    return "WITH " + ",\n".join(ctes) + "\n" + select
 
 
 def report_round_sql(expr: str) -> str:

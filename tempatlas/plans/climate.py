@@ -316,3 +316,26 @@ FROM {_MONTHLY} m
 JOIN (SELECT latitude, longitude, month, avg(mm) AS normal FROM {_MONTHLY}
       WHERE year BETWEEN 1981 AND 2010 GROUP BY ALL HAVING count(*) >= 20) n
   ON m.latitude = n.latitude AND m.longitude = n.longitude AND m.month = n.month""")
+
+ANNUAL_MEANS_DEDUPLICATED_SQL = located_query(f"""
+SELECT CAST(year(r.date) AS INTEGER) AS year, s.latitude, s.longitude,
+       {_R('avg(r.temperature_c)')} AS avg_temperature, count(*) AS reading_count
+FROM valid_readings r
+JOIN (SELECT DISTINCT stn, wban, latitude, longitude FROM kept_stations) s
+  ON r.stn = s.stn AND r.wban = s.wban
+GROUP BY ALL""", readings_source="distinct_reading_lines", prelude="""
+distinct_reading_lines AS (
+  SELECT min(line_id) AS line_id, file_name, min(received_at) AS received_at, line
+  FROM reading_lines GROUP BY file_name, line)""".strip())
+
+GAP_FILL_DAILY_MEANS_SQL = located_query(f"""
+SELECT latitude, longitude, date, m AS value, false AS filled FROM (
+  SELECT *, lead(date) OVER w AS nd, lead(m) OVER w AS nm FROM {_DAILY}
+  WINDOW w AS (PARTITION BY latitude, longitude ORDER BY date))
+UNION ALL
+SELECT latitude, longitude, CAST(date + CAST(k AS INTEGER) AS DATE), m + (nm - m) * k / span, true FROM (
+  SELECT *, unnest(range(1, span)) AS k FROM (
+    SELECT *, CAST(nd - date AS BIGINT) AS span FROM (
+      SELECT *, lead(date) OVER w AS nd, lead(m) OVER w AS nm FROM {_DAILY}
+      WINDOW w AS (PARTITION BY latitude, longitude ORDER BY date)))
+  WHERE span > 1 AND span - 1 <= 30)""")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tempatlas.operators import spatial as sp
 from tempatlas.operators.aggregates import annual_means
+from tempatlas.operators.locate import located_query, report_round_sql
 from tempatlas.plans import inputs
 
 
@@ -29,3 +30,52 @@ def idw_grid_annual_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Annual means interpolated onto the 5-degree grid from positions within 500 km."""
     annual = annual_means(inputs.located(spark, tables_dir))
     return sp.idw_grid(annual, _positions(spark, tables_dir), sp.grid_centres(spark), 500.0)
+
+
+# DuckDB statements of the same results by brute force over all pairs, over
+# views named after the raw tables (fine for test-sized catalogues).
+_POSITIONS_SQL = """(SELECT DISTINCT latitude, longitude FROM kept_stations
+                    WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180)"""
+
+
+def _distance_sql(a: str, b: str) -> str:
+    dlat = f"radians((round({b}.latitude * 100) - round({a}.latitude * 100)) / 100)"
+    dlon = f"radians((round({b}.longitude * 100) - round({a}.longitude * 100)) / 100)"
+    h = (f"pow(sin({dlat} / 2), 2) + cos(radians({a}.latitude)) * cos(radians({b}.latitude)) "
+         f"* pow(sin({dlon} / 2), 2)")
+    return f"2 * 6371.0 * asin(sqrt(least(1.0, {h})))"
+
+
+POSITIONS_WITHIN_RADIUS_SQL = located_query(f"""
+SELECT a.latitude AS latitude1, a.longitude AS longitude1, b.latitude AS latitude2,
+       b.longitude AS longitude2, {_distance_sql('a', 'b')} AS distance_km
+FROM {_POSITIONS_SQL} a, {_POSITIONS_SQL} b
+WHERE (a.latitude < b.latitude OR (a.latitude = b.latitude AND a.longitude < b.longitude))
+  AND {_distance_sql('a', 'b')} <= 50""")
+
+NEAREST_POSITION_SQL = located_query(f"""
+SELECT latitude, longitude, nearest_latitude, nearest_longitude, distance_km
+FROM (SELECT a.latitude, a.longitude, b.latitude AS nearest_latitude, b.longitude AS nearest_longitude,
+             {_distance_sql('a', 'b')} AS distance_km,
+             row_number() OVER (PARTITION BY a.latitude, a.longitude
+                                ORDER BY {_distance_sql('a', 'b')}, b.latitude, b.longitude) AS rn
+      FROM {_POSITIONS_SQL} a, {_POSITIONS_SQL} b
+      WHERE a.latitude <> b.latitude OR a.longitude <> b.longitude)
+WHERE rn = 1""")
+
+IDW_GRID_ANNUAL_MEANS_SQL = located_query(f"""
+SELECT year, cell_latitude, cell_longitude,
+       CASE WHEN count(*) FILTER (WHERE d = 0) > 0 THEN avg(v) FILTER (WHERE d = 0)
+            ELSE sum(v / (d * d)) FILTER (WHERE d > 0) / sum(1 / (d * d)) FILTER (WHERE d > 0) END AS estimate,
+       CASE WHEN count(*) FILTER (WHERE d = 0) > 0 THEN count(*) FILTER (WHERE d = 0)
+            ELSE count(*) END AS source_count
+FROM (SELECT m.year, c.latitude AS cell_latitude, c.longitude AS cell_longitude, m.v,
+             {_distance_sql('c', 'p')} AS d
+      FROM (SELECT -87.5 + 5 * i AS latitude, -177.5 + 5 * j AS longitude
+            FROM range(36) t(i), range(72) u(j)) c,
+           {_POSITIONS_SQL} p,
+           (SELECT CAST(year(date) AS INTEGER) AS year, latitude, longitude,
+                   {report_round_sql('avg(temperature_c)')} AS v FROM located GROUP BY ALL) m
+      WHERE m.latitude = p.latitude AND m.longitude = p.longitude
+        AND {_distance_sql('c', 'p')} <= 500)
+GROUP BY year, cell_latitude, cell_longitude""")

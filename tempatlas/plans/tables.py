@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tempatlas.functions.parsing import report_round, utc_date
+from tempatlas.operators.locate import located_query, report_round_sql
 from tempatlas.plans import inputs
 from tempatlas.plans.report import FIRST_YEAR, LAST_YEAR, REPORT_COLUMNS, annual_report
 from tempatlas.session import work_folder
@@ -169,3 +170,12 @@ def incremental_annual_merge(spark: SparkSession, tables_dir: str, table_path: s
 
 def incremental_annual_merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return incremental_annual_merge(spark, tables_dir, work_folder(spark, "annual_merge"))
+
+
+# DuckDB statement of the merged table after every batch, over views named
+# after the raw tables.
+INCREMENTAL_ANNUAL_MERGE_SQL = located_query(f"""
+SELECT CAST(year(date) AS INTEGER) AS year, latitude, longitude, sum(temperature_c) AS temperature_sum,
+       count(*) AS reading_count, {report_round_sql('avg(temperature_c)')} AS avg_temperature,
+       CAST(max(date_trunc('month', received_at)) AS DATE) AS last_batch
+FROM located GROUP BY ALL""")

@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tempatlas.functions.parsing import end_of_day_micros, report_round, utc_date
 from tempatlas.operators import catalogue as cat
-from tempatlas.operators.locate import locate_readings
+from tempatlas.operators.locate import located_query, locate_readings
 from tempatlas.operators.readings import READING_COLUMNS, parse_reading_lines, reading_quarantine
 from tempatlas.plans import inputs
 from tempatlas.session import work_folder
@@ -179,3 +179,17 @@ def stream_station_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return station_revisions_stream(spark, inputs.stations(spark, tables_dir),
                                     feed_glob(tables_dir, STATION_REVISIONS),
                                     work_folder(spark, "stream_revisions"))
+
+
+# DuckDB statements of the final results, over views named after the raw tables.
+INVALID_LINE_COUNTS_SQL = located_query("""
+SELECT file_name, CAST(received_at AS DATE) AS arrival_date, reason, count(*) AS line_count
+FROM parsed_readings WHERE reason IS NOT NULL GROUP BY ALL""")
+
+DAILY_MEANS_LATE_CUTOFF_SQL = located_query("""
+SELECT date, latitude, longitude,
+       avg(temperature_c) FILTER (WHERE on_time) AS avg_temperature,
+       count(*) FILTER (WHERE on_time) AS on_time_count, count(*) FILTER (WHERE NOT on_time) AS late_count
+FROM (SELECT *, coalesce(epoch_us(received_at) - (CAST(date - DATE '1970-01-01' AS BIGINT) + 1) * 86400000000
+                         <= 7 * 86400000000, false) AS on_time FROM located)
+GROUP BY date, latitude, longitude""")
