@@ -339,3 +339,18 @@ SELECT latitude, longitude, CAST(date + CAST(k AS INTEGER) AS DATE), m + (nm - m
       SELECT *, lead(date) OVER w AS nd, lead(m) OVER w AS nm FROM {_DAILY}
       WINDOW w AS (PARTITION BY latitude, longitude ORDER BY date)))
   WHERE span > 1 AND span - 1 <= 30)""")
+
+FLAG_OUTLIER_READINGS_SQL = located_query("""
+SELECT DISTINCT d.line_id, d.latitude, d.longitude, d.temperature_c, d.med AS median, m.mad
+FROM (SELECT l.*, s.med FROM (SELECT *, CAST(month(date) AS INTEGER) AS month FROM located) l
+      JOIN (SELECT latitude, longitude, CAST(month(date) AS INTEGER) AS month, median(temperature_c) AS med
+            FROM located GROUP BY ALL) s
+        ON l.latitude = s.latitude AND l.longitude = s.longitude AND l.month = s.month) d
+JOIN (SELECT latitude, longitude, month, median(abs(temperature_c - med)) AS mad
+      FROM (SELECT l.*, s.med FROM (SELECT *, CAST(month(date) AS INTEGER) AS month FROM located) l
+            JOIN (SELECT latitude, longitude, CAST(month(date) AS INTEGER) AS month,
+                         median(temperature_c) AS med FROM located GROUP BY ALL) s
+              ON l.latitude = s.latitude AND l.longitude = s.longitude AND l.month = s.month)
+      GROUP BY ALL) m
+  ON d.latitude = m.latitude AND d.longitude = m.longitude AND d.month = m.month
+WHERE m.mad > 0 AND abs(d.temperature_c - d.med) > 5 * m.mad""")
