@@ -45,18 +45,22 @@ located AS (
 
 
 def located_query(select: str, readings_source: str = "reading_lines",
-                  stations_source: str = "station_lines", prelude: str = "") -> str:
+                  stations_source: str = "station_lines", prelude: str = "",
+                  recursive: bool = False, after: str = "") -> str:
     """A DuckDB query over the parsed catalogue, parsed readings and located readings.
 
     ``readings_source`` and ``stations_source`` name the relations holding the
-    raw lines; ``prelude`` may define them as common table expressions.
+    raw lines; ``prelude`` may define them as common table expressions, and
+    ``after`` adds expressions that use the located readings.
     """
     ctes = [PARSED_STATIONS_SQL.replace("FROM station_lines)", f"FROM {stations_source})"),
             PARSED_READINGS_SQL.replace("FROM reading_lines)", f"FROM {readings_source})"),
             LOCATED_SQL]
     if prelude:
         ctes.insert(0, prelude)
-    return "WITH " + ",\n".join(ctes) + "\n" + select
+    if after:
+        ctes.append(after)
+    return ("WITH RECURSIVE " if recursive else "WITH ") + ",\n".join(ctes) + "\n" + select
 
 
 def report_round_sql(expr: str) -> str:

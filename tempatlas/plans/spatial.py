@@ -79,3 +79,19 @@ FROM (SELECT m.year, c.latitude AS cell_latitude, c.longitude AS cell_longitude,
       WHERE m.latitude = p.latitude AND m.longitude = p.longitude
         AND {_distance_sql('c', 'p')} <= 500)
 GROUP BY year, cell_latitude, cell_longitude""")
+
+STATION_PROXIMITY_GROUPS_SQL = located_query("""
+SELECT r.latitude, r.longitude, r.grp.lat AS group_latitude, r.grp.lon AS group_longitude, g.group_size
+FROM (SELECT a_lat AS latitude, a_lon AS longitude, min({'lat': b_lat, 'lon': b_lon}) AS grp
+      FROM reach GROUP BY a_lat, a_lon) r
+JOIN (SELECT grp, count(*) AS group_size
+      FROM (SELECT min({'lat': b_lat, 'lon': b_lon}) AS grp FROM reach GROUP BY a_lat, a_lon)
+      GROUP BY grp) g ON r.grp = g.grp""", recursive=True, after=f"""
+reach(a_lat, a_lon, b_lat, b_lon) AS (
+  SELECT latitude, longitude, latitude, longitude FROM {_POSITIONS_SQL} p
+  UNION
+  SELECT r.a_lat, r.a_lon, b.latitude, b.longitude
+  FROM reach r, {_POSITIONS_SQL} a, {_POSITIONS_SQL} b
+  WHERE a.latitude = r.b_lat AND a.longitude = r.b_lon
+    AND (a.latitude <> b.latitude OR a.longitude <> b.longitude)
+    AND {_distance_sql('a', 'b')} <= 25)""".strip())
