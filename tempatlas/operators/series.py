@@ -12,7 +12,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
-from tempatlas.operators.aggregates import daily_location_means
 from tempatlas.operators.locate import POSITION
 
 HEAT_WAVE_CELSIUS = 32.0
@@ -143,7 +142,3 @@ def seasonal_cycle_fit(daily: DataFrame, min_days: int = SEASONAL_MIN_DAYS) -> D
     return coef.join(sse, POSITION).select(
         *POSITION, "a", "b", "c", "e", F.sqrt(F.col("sse") / F.col("day_count")).alias("rmse"),
         "day_count")
-
-
-def daily_series(located: DataFrame) -> DataFrame:
-    return daily_location_means(located)

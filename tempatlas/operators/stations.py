@@ -82,10 +82,6 @@ def positionless_stations(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == POSITIONLESS).select("line_id", "stn", "wban", "missing")
 
 
-def station_status_counts(parsed: DataFrame) -> DataFrame:
-    """How many catalogue lines were kept, dropped as positionless, or are invalid."""
-    return parsed.groupBy("status").count()
-
 
 def catalogue_positions(kept: DataFrame) -> DataFrame:
     """Each key's distinct rounded positions: ``stn, wban, latitude, longitude``."""

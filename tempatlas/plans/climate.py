@@ -7,21 +7,17 @@ and aggregates. Positions are the station coordinates rounded to 2 places.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tempatlas.operators import aggregates as agg
 from tempatlas.operators import models, series
-from tempatlas.operators.locate import located_query, located_view, locate_readings, report_round_sql
+from tempatlas.operators.locate import located_query, locate_readings, report_round_sql
 from tempatlas.operators.outliers import flag_outlier_readings as flag_outliers
 from tempatlas.operators.readings import parse_reading_lines, valid_readings
 from tempatlas.plans import inputs
 from tempatlas.sources.tables import read_reading_lines
 
 
-def locate_all(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Located readings of every file: ``date, latitude, longitude, temperature_c``."""
-    return located_view(inputs.located(spark, tables_dir))
-
 
 def annual_location_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.annual_location_means(inputs.located(spark, tables_dir))
@@ -151,12 +147,6 @@ def flag_outlier_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flag_outliers(inputs.located(spark, tables_dir))
 
 
-def located_with_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Located readings with their key and line id, for per-key analyses."""
-    return inputs.located(spark, tables_dir).select(
-        "line_id", "stn", "wban", "date", "latitude", "longitude", "temperature_c",
-        F.col("received_at"))
-
 
 def climate_zone_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positions clustered into climate zones by their twelve monthly normals."""

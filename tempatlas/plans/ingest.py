@@ -97,9 +97,6 @@ def audit_input_files(spark: SparkSession, tables_dir: str, first_year: int = 19
                         first_year, last_year)
 
 
-def valid_reading_count(parsed: DataFrame) -> DataFrame:
-    return parsed.groupBy(F.col("reason").isNull().alias("valid")).count()
-
 
 # DuckDB statements of the same results, over views named after the raw tables.
 INGEST_STATIONS_SQL = located_query("SELECT line_id, stn, wban, latitude, longitude FROM kept_stations")

@@ -103,7 +103,7 @@ def strict_inputs(station_lines: DataFrame, reading_lines: DataFrame,
     return StrictInputs(valid_totals, kept_stations(parsed_st))
 
 
-def position_totals(inputs: StrictInputs, extra_key_columns: bool = False) -> DataFrame:
+def position_totals(inputs: StrictInputs) -> DataFrame:
     """Key totals attached to every kept station line with the same key."""
     dim = inputs.stations.select("stn", "wban", "latitude", "longitude")
     return join_dimension(inputs.key_totals, dim, ["stn", "wban"])

@@ -37,9 +37,7 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
     pass through untouched (no shuffle).
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def read_station_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
