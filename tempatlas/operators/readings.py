@@ -73,6 +73,24 @@ def valid_readings(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).select(*READING_COLUMNS)
 
 
+def ingest_layout(parsed: DataFrame) -> DataFrame:
+    """Every parsed line in one table, ready to be written partitioned by ``outcome`` and ``year``.
+
+    ``outcome`` is ``valid`` or ``quarantine``; valid rows carry the typed
+    columns with their raw text left empty, quarantined rows keep their line,
+    file name and reason. Writing this once yields both the typed table and
+    the quarantine from a single pass over the lines.
+    """
+    invalid = F.col("reason").isNotNull()
+    return parsed.select(
+        *[c for c in READING_COLUMNS if c != "year"],
+        F.when(invalid, F.col("file_name")).alias("file_name"),
+        F.when(invalid, F.col("line")).alias("line"),
+        "reason",
+        F.when(invalid, F.lit("quarantine")).otherwise(F.lit("valid")).alias("outcome"),
+        "year")
+
+
 def reading_quarantine(parsed: DataFrame) -> DataFrame:
     """Invalid reading lines: ``line_id, file_name, line, reason``."""
     return parsed.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line", "reason")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tempatlas.operators.readings import READING_COLUMNS, parse_reading_lines
+from tempatlas.operators.readings import READING_COLUMNS, ingest_layout, parse_reading_lines
 from tempatlas.operators.stations import (
     POSITIONLESS,
     kept_stations,
@@ -38,35 +38,27 @@ def ingest_stations(spark: SparkSession, station_lines: DataFrame, output_dir: s
 def ingest_readings(spark: SparkSession, reading_lines: DataFrame, output_dir: str) -> DataFrame:
     """Write the typed reading table partitioned by year, and the quarantine, in one pass.
 
-    Every parsed line is written once, partitioned by ``outcome`` and
-    ``year``: ``outcome=valid`` is the typed table (its raw-text columns left
-    empty), ``outcome=quarantine`` holds the invalid lines with their reason.
-    Returns the typed table, read back with its columns in table order.
+    Every parsed line is written once under ``lines/``, partitioned by
+    ``outcome`` and ``year`` (see :func:`ingest_layout`). Returns the typed
+    table, read back with its columns in table order.
     """
-    parsed = parse_reading_lines(reading_lines)
-    invalid = F.col("reason").isNotNull()
-    lines = parsed.select(
-        *[c for c in READING_COLUMNS if c != "year"],
-        F.when(invalid, F.col("file_name")).alias("file_name"),
-        F.when(invalid, F.col("line")).alias("line"),
-        "reason",
-        F.when(invalid, F.lit("quarantine")).otherwise(F.lit("valid")).alias("outcome"),
-        "year")
     # No repartition by year: a year is far too large for one task. Each task
     # writes the years it holds; input files map to years, so few files result.
-    lines.write.mode("overwrite").partitionBy("outcome", "year").parquet(f"{output_dir}/lines")
+    ingest_layout(parse_reading_lines(reading_lines)).write.mode("overwrite").partitionBy(
+        "outcome", "year").parquet(f"{output_dir}/lines")
     return read_typed_readings(spark, output_dir)
 
 
 def read_typed_readings(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The typed reading table written by :func:`ingest_readings`."""
-    return spark.read.parquet(f"{output_dir}/lines/outcome=valid").select(*READING_COLUMNS)
+    """The typed reading table under ``output_dir`` (``outcome=valid`` partitions only)."""
+    lines = spark.read.parquet(f"{output_dir}/lines")
+    return lines.where(F.col("outcome") == "valid").select(*READING_COLUMNS)
 
 
 def read_reading_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The quarantined reading lines written by :func:`ingest_readings`."""
-    return spark.read.parquet(f"{output_dir}/lines/outcome=quarantine").select(
-        "line_id", "file_name", "line", "reason")
+    """The quarantined reading lines under ``output_dir``."""
+    lines = spark.read.parquet(f"{output_dir}/lines")
+    return lines.where(F.col("outcome") == "quarantine").select("line_id", "file_name", "line", "reason")
 
 
 def ingest_stations_job(spark: SparkSession, tables_dir: str) -> DataFrame:

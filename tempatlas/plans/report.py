@@ -28,8 +28,14 @@ from tempatlas.functions.parsing import report_round
 from tempatlas.operators.locate import located_query, report_round_sql
 from tempatlas.operators.joins import join_dimension
 from tempatlas.operators.readings import parse_reading_lines
-from tempatlas.operators.stations import KEPT, POSITIONLESS, kept_stations, parse_station_lines
-from tempatlas.operators.validation import invalid_lines
+from tempatlas.operators.stations import (
+    KEPT,
+    POSITIONLESS,
+    kept_stations,
+    parse_station_lines,
+    station_quarantine,
+)
+from tempatlas.plans.ingest import ingest_readings, read_reading_quarantine
 from tempatlas.session import materialize, work_folder
 from tempatlas.sources.tables import read_reading_lines, read_station_lines, year_file_names
 from tempatlas.sources.text_files import reading_lines_from_folder, station_lines_from_folder
@@ -236,28 +242,33 @@ def annual_report_by_year_folders(spark: SparkSession, tables_dir: str,
 def annual_report_quarantine(spark: SparkSession, tables_dir: str, output_dir: str) -> DataFrame:
     """The report over every file present, with malformed lines quarantined, not fatal.
 
-    Writes ``report/`` (sorted CSV with header), ``quarantine/`` (source,
-    line_id, file_name, reason) and ``line_counts/`` (valid, dropped and
-    quarantined line counts); returns the report rows.
+    One pass parses the reading lines and writes them, typed or quarantined,
+    under ``readings/`` (as :func:`ingest_readings` does); the report is then
+    computed from the typed table's few columns. Writes ``report/`` (sorted
+    CSV with header), ``quarantine/`` (source, line_id, file_name, reason of
+    every invalid catalogue and reading line) and ``line_counts/`` (valid,
+    dropped and quarantined lines per source); returns the report rows.
     """
     parsed_st = parse_station_lines(read_station_lines(spark, tables_dir))
-    parsed_rd = parse_reading_lines(read_reading_lines(spark, tables_dir))
-    totals = materialize(key_year_totals(parsed_rd))
-    inputs = StrictInputs(totals.where(F.col("reading_count") > 0), kept_stations(parsed_st))
-    report = materialize(report_from_totals(inputs))
+    typed = ingest_readings(spark, read_reading_lines(spark, tables_dir), f"{output_dir}/readings")
+    totals = typed.groupBy("year", "stn", "wban").agg(
+        F.sum("temperature_c").alias("temperature_sum"), F.count(F.lit(1)).alias("reading_count"))
+    report = materialize(report_from_totals(StrictInputs(totals, kept_stations(parsed_st))))
     write_report_csv(report.select(*REPORT_COLUMNS), f"{output_dir}/report")
-    invalid_lines(parsed_st, parsed_rd).write.mode("overwrite").parquet(f"{output_dir}/quarantine")
+    quarantined = read_reading_quarantine(spark, f"{output_dir}/readings")
+    station_invalid = station_quarantine(parsed_st).select(
+        F.lit("station_lines").alias("source"), "line_id",
+        F.lit(None).cast("string").alias("file_name"), "reason")
+    station_invalid.unionByName(quarantined.select(
+        F.lit("reading_lines").alias("source"), "line_id", "file_name", "reason"),
+    ).write.mode("overwrite").parquet(f"{output_dir}/quarantine")
     station_counts = parsed_st.groupBy(
         F.lit("station_lines").alias("source"),
         F.when(F.col("status") == KEPT, "valid").when(F.col("status") == POSITIONLESS, "dropped")
         .otherwise("quarantined").alias("outcome")).count()
-    reading_counts = totals.select(
+    reading_counts = spark.read.parquet(f"{output_dir}/readings/lines").groupBy(
         F.lit("reading_lines").alias("source"),
-        F.explode(F.array(
-            F.struct(F.lit("valid").alias("outcome"), F.col("reading_count").alias("count")),
-            F.struct(F.lit("quarantined").alias("outcome"), F.col("invalid_lines").alias("count")),
-        )).alias("c")).groupBy("source", F.col("c.outcome").alias("outcome")).agg(
-        F.sum("c.count").alias("count"))
+        F.when(F.col("outcome") == "valid", "valid").otherwise("quarantined").alias("outcome")).count()
     station_counts.unionByName(reading_counts).write.mode("overwrite").json(f"{output_dir}/line_counts")
     return report
 

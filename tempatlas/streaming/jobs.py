@@ -22,7 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tempatlas.functions.parsing import end_of_day_micros, report_round, utc_date
 from tempatlas.operators import catalogue as cat
 from tempatlas.operators.locate import located_query, locate_readings
-from tempatlas.operators.readings import READING_COLUMNS, parse_reading_lines, reading_quarantine
+from tempatlas.operators.readings import ingest_layout, parse_reading_lines
+from tempatlas.plans.ingest import read_typed_readings
 from tempatlas.plans import inputs
 from tempatlas.session import work_folder
 from tempatlas.sources.tables import READING_LINES, STATION_REVISIONS
@@ -53,21 +54,19 @@ def run_until_caught_up(*queries: StreamingQuery) -> None:
 
 def ingest_readings_stream(spark: SparkSession, source: str, output_dir: str,
                            files_per_batch: int | None = None) -> DataFrame:
-    """Append valid lines to ``readings/`` (partitioned by year) and invalid ones to ``quarantine/``.
+    """Append every arriving line under ``lines/``, partitioned by outcome and year.
 
-    Two queries over the same feed, each with its own checkpoint and an
-    exactly-once file sink. Returns the typed reading table.
+    One query with one checkpoint and Spark's exactly-once file sink writes
+    both the typed table (``outcome=valid``) and the quarantine
+    (``outcome=quarantine``). Readers go through the sink's metadata log by
+    reading ``lines/`` itself. Returns the typed reading table.
     """
     parsed = parse_reading_lines(read_feed(spark, source, READING_LINES_SCHEMA, files_per_batch))
-    valid = parsed.where(F.col("reason").isNull()).select(*READING_COLUMNS)
-    table = (valid.writeStream.format("parquet").partitionBy("year")
-             .option("checkpointLocation", f"{output_dir}/_checkpoints/readings")
-             .trigger(availableNow=True).start(f"{output_dir}/readings"))
-    quarantine = (reading_quarantine(parsed).writeStream.format("parquet")
-                  .option("checkpointLocation", f"{output_dir}/_checkpoints/quarantine")
-                  .trigger(availableNow=True).start(f"{output_dir}/quarantine"))
-    run_until_caught_up(table, quarantine)
-    return spark.read.parquet(f"{output_dir}/readings").select(*READING_COLUMNS)
+    query = (ingest_layout(parsed).writeStream.format("parquet").partitionBy("outcome", "year")
+             .option("checkpointLocation", f"{output_dir}/_checkpoints/lines")
+             .trigger(availableNow=True).start(f"{output_dir}/lines"))
+    run_until_caught_up(query)
+    return read_typed_readings(spark, output_dir)
 
 
 def stream_ingest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from conftest import assert_same_rows
 from tempatlas.operators import catalogue as cat
 from tempatlas.operators.readings import valid_readings
 from tempatlas.plans import climate, inputs
+from tempatlas.plans.ingest import read_reading_quarantine
 from tempatlas.streaming import jobs
 
 CHUNKS = 4
@@ -45,7 +46,7 @@ def test_stream_ingest_equals_batch_after_restart(spark, tmp_path, small):
                               lambda src: jobs.ingest_readings_stream(spark, src, out, files_per_batch=1))
     expected = valid_readings(inputs.parsed_readings(spark, small)).collect()
     assert_same_rows(result.collect(), expected)
-    quarantined = spark.read.parquet(f"{out}/quarantine").count()
+    quarantined = read_reading_quarantine(spark, out).count()
     total = spark.read.parquet(f"{small}/reading_lines.parquet").count()
     assert quarantined + len(expected) == total
 

@@ -58,3 +58,19 @@ def test_ingest_writes_every_line_once(spark, tmp_path, sf001):
     expected = ingest.validate_input_lines(spark, sf001).where(F.col("source") == "reading_lines")
     assert_same_rows(quarantine.select("line_id", "file_name", "reason").collect(),
                      expected.select("line_id", "file_name", "reason").collect())
+
+
+def test_quarantine_report_writes_every_invalid_line_and_counts(spark, tmp_path, sf001):
+    from tempatlas.plans import ingest, report
+
+    out = str(tmp_path / "q")
+    rows = report.annual_report_quarantine(spark, sf001, out).collect()
+    assert rows == sorted(rows, key=lambda r: (r.year, r.longitud, r.latitud))
+    quarantine = spark.read.parquet(f"{out}/quarantine")
+    assert_same_rows(quarantine.collect(), ingest.validate_input_lines(spark, sf001).collect())
+    counts = {(r.source, r.outcome): r["count"] for r in spark.read.json(f"{out}/line_counts").collect()}
+    total = spark.read.parquet(f"{sf001}/reading_lines.parquet").count()
+    assert counts[("reading_lines", "valid")] + counts[("reading_lines", "quarantined")] == total
+    written = spark.read.option("header", True).csv(f"{out}/report")
+    assert written.columns == ["year", "temperatura_promedio", "latitud", "longitud"]
+    assert written.count() == len(rows)
