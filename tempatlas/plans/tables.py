@@ -47,6 +47,7 @@ def refresh_annual_means_table(spark: SparkSession, tables_dir: str, table_path:
         f"USING parquet PARTITIONED BY (year) LOCATION '{table_path}'")
     try:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        # insertInto takes the overwrite mode from the session, not from writer options.
         previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
