@@ -1,0 +1 @@
+"""Column expressions: line parsing, rounding, dates and great-circle geometry."""

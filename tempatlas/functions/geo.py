@@ -37,10 +37,12 @@ def chord_for_km(km: float) -> float:
 
 
 def cube_side(km: float) -> float:
+    """Cube side on the unit sphere for a search radius in km, widened against rounding."""
     return chord_for_km(km) * _CELL_SLACK
 
 
 def unit_xyz(lat: Column, lon: Column) -> list[Column]:
+    """A position as a point on the unit sphere (x, y, z)."""
     phi, lmb = F.radians(lat), F.radians(lon)
     return [F.cos(phi) * F.cos(lmb), F.cos(phi) * F.sin(lmb), F.sin(phi)]
 

@@ -33,10 +33,12 @@ def field(fields: Column, index: int) -> Column:
 
 
 def is_decimal(text: Column) -> Column:
+    """True when the text is a decimal number as written in the files."""
     return F.coalesce(text.rlike(DECIMAL_PATTERN), F.lit(False))
 
 
 def is_integer(text: Column) -> Column:
+    """True when the text is an optional sign followed by ASCII digits."""
     return F.coalesce(text.rlike(INTEGER_PATTERN), F.lit(False))
 
 

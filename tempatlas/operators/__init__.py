@@ -1,0 +1 @@
+"""DataFrame transforms: parsing, validation, joins, aggregates, series, audits, catalogue, spatial, models."""

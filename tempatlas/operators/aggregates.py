@@ -44,6 +44,7 @@ def annual_location_means(located: DataFrame) -> DataFrame:
 
 
 def monthly_location_means(located: DataFrame) -> DataFrame:
+    """Report-rounded mean and count per year, month and position."""
     return located.groupBy(_year().alias("year"), F.month("date").alias("month"), *POSITION).agg(
         report_round(F.avg("temperature_c")).alias("avg_temperature"),
         F.count(F.lit(1)).alias("reading_count"),
@@ -97,6 +98,7 @@ def without_placeholders(readings: DataFrame) -> DataFrame:
 
 
 def latitude_band(col: str = "latitude"):
+    """The 10-degree band of a coordinate: floor(value / 10) * 10."""
     return (F.floor(F.col(col) / 10) * 10).cast("int")
 
 

@@ -26,6 +26,7 @@ def estimated_bytes(df: DataFrame) -> tuple[int, int]:
 
 def is_broadcastable(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT,
                      byte_limit: int = BROADCAST_BYTE_LIMIT) -> bool:
+    """Whether ``df`` is measured within the broadcast limits."""
     n, size = estimated_bytes(df)
     return n <= row_limit and size <= byte_limit
 

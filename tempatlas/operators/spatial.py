@@ -96,6 +96,7 @@ def nearest_position(positions: DataFrame, start_km: float | None = None) -> Dat
 
 
 def results_union(parts: list[DataFrame]) -> DataFrame:
+    """Union by name of one or more DataFrames with the same columns."""
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

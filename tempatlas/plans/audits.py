@@ -12,66 +12,87 @@ from tempatlas.sources.tables import read_reading_lines, read_station_lines
 
 
 def station_key_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue keys listed with two or more rounded positions."""
     return quality.station_key_conflicts(inputs.stations(spark, tables_dir))
 
 
 def repeated_station_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue line texts that occur more than once, with their first and last line ids."""
     return quality.repeated_station_lines(read_station_lines(spark, tables_dir))
 
 
 def pooled_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rounded positions shared by two or more station keys, whose readings the report pools."""
     return quality.pooled_locations(inputs.stations(spark, tables_dir))
 
 
 def unmatched_reading_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reading keys that match no kept catalogue line, with volume and date span."""
     return quality.unmatched_reading_keys(inputs.readings(spark, tables_dir),
                                           inputs.stations(spark, tables_dir))
 
 
 def stations_without_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positioned catalogue keys that never report a valid reading."""
     return quality.stations_without_readings(inputs.stations(spark, tables_dir),
                                              inputs.readings(spark, tables_dir))
 
 
 def repeated_reading_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reading lines repeated verbatim within a file, as re-sent batches leave them."""
     return quality.repeated_reading_lines(read_reading_lines(spark, tables_dir))
 
 
 def placeholder_temperature_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year and key, how many readings carry the 9999.9 °F placeholder."""
     return quality.placeholder_temperature_counts(inputs.readings(spark, tables_dir))
 
 
 def station_activity_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last reading date, line count and distinct days per reporting key."""
     return quality.station_activity_periods(inputs.readings(spark, tables_dir))
 
 
 def station_year_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of the calendar year's days on which each key reported."""
     return quality.station_year_coverage(inputs.readings(spark, tables_dir))
 
 
 def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file, how many valid lines arrived, how many more than 30 days after their date, and
+    the longest delay.
+    """
     parsed = parse_reading_lines(read_reading_lines(spark, tables_dir))
     return quality.late_arrival_profile(parsed.where(parsed.reason.isNull()))
 
 
 def multi_report_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys that report several times on one day: the number of such days, the busiest day, the
+    year's lines.
+    """
     return quality.multi_report_days(inputs.readings(spark, tables_dir))
 
 
 def longest_reporting_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each key's longest run of days without a reading between its first and last reading."""
     return quality.longest_reporting_gaps(inputs.readings(spark, tables_dir))
 
 
 def reading_key_near_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue keys that unmatched reading keys probably meant (equal up to case, outer
+    spaces, leading zeros).
+    """
     return quality.reading_key_near_misses(inputs.readings(spark, tables_dir),
                                            inputs.stations(spark, tables_dir))
 
 
 def approx_heavy_station_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys supplying at least one percent of all valid lines, with their line counts."""
     return quality.heavy_station_keys(inputs.readings(spark, tables_dir))
 
 
 def approx_distinct_stations_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate number of distinct keys reporting valid readings each year (HyperLogLog++)."""
     return quality.approx_distinct_keys_per_year(inputs.readings(spark, tables_dir))
 
 

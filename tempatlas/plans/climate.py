@@ -20,6 +20,9 @@ from tempatlas.sources.tables import read_reading_lines
 
 
 def annual_location_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean °C per year and rounded position over every file (invalid lines skipped), the
+    position kept as a nested record; the means feed the annual report and the trend jobs.
+    """
     return agg.annual_location_means(inputs.located(spark, tables_dir))
 
 
@@ -29,22 +32,35 @@ def annual_means(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_location_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean °C and reading count per year, month and rounded position, for seasonal views."""
     return agg.monthly_location_means(inputs.located(spark, tables_dir))
 
 
 def daily_location_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unrounded mean °C and reading count per date and rounded position; the daily series the
+    series analytics start from.
+    """
     return agg.daily_location_means(inputs.located(spark, tables_dir))
 
 
 def annual_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lowest and highest reading per year and rounded position with the earliest date each
+    occurs; placeholders included, so they show up here.
+    """
     return agg.annual_extremes(inputs.located(spark, tables_dir))
 
 
 def annual_means_day_weighted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Annual means that weigh each day equally (mean of daily means), so stations reporting
+    many times a day do not dominate.
+    """
     return agg.annual_means_day_weighted(inputs.located(spark, tables_dir))
 
 
 def annual_means_without_placeholders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Annual means and counts with the 9999.9 °F placeholder readings left out before
+    locating.
+    """
     rd = agg.without_placeholders(inputs.readings(spark, tables_dir))
     return agg.annual_means(locate_readings(rd, inputs.stations(spark, tables_dir)))
 
@@ -58,26 +74,42 @@ def annual_means_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def latitude_band_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Means and counts per year and 10-degree latitude band, with yearly subtotals and a grand
+    total.
+    """
     return agg.latitude_band_rollup(inputs.located(spark, tables_dir))
 
 
 def grid_cell_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Means and counts over every combination of year, latitude band and longitude band (null
+    meaning all).
+    """
     return agg.grid_cell_cube(inputs.located(spark, tables_dir))
 
 
 def monthly_normals_1981_2010(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly climate normals per position: the mean of the 1981-2010 monthly means, where at
+    least 20 years exist.
+    """
     return agg.monthly_normals(inputs.located(spark, tables_dir))
 
 
 def annual_seasonal_amplitude(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warmest minus coldest monthly mean per year and position with all twelve months, and
+    where each falls.
+    """
     return agg.annual_seasonal_amplitude(inputs.located(spark, tables_dir))
 
 
 def pooled_position_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the annual means of the station keys pooled at one position differ (max minus
+    min).
+    """
     return agg.pooled_position_disagreement(inputs.located(spark, tables_dir))
 
 
 def hottest_locations_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten warmest positions of each year by annual mean, ties kept."""
     return agg.hottest_locations(annual_means(spark, tables_dir))
 
 
@@ -92,22 +124,31 @@ def monthly_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def year_over_year_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change of each position's annual mean from its previous year with data."""
     return agg.year_over_year_change(annual_means(spark, tables_dir))
 
 
 def location_warming_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares trend of each position's annual mean over 1975-2015, per decade, for
+    positions with ten or more years.
+    """
     return agg.warming_trend(annual_means(spark, tables_dir))
 
 
 def annual_anomaly_vs_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each annual mean minus its position's 1981-2010 baseline, for positions with at least 20
+    base years.
+    """
     return agg.anomaly_vs_baseline(agg.annual_sums(inputs.located(spark, tables_dir)))
 
 
 def approx_median_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median reading per year and position from a bounded-memory quantile sketch."""
     return agg.approx_median_by_position(inputs.located(spark, tables_dir))
 
 
 def approx_temperature_quantiles_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 5th, 50th and 95th percentile of the year's located readings."""
     return agg.approx_quantiles_by_year(inputs.located(spark, tables_dir))
 
 
@@ -116,34 +157,48 @@ def _daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def degree_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Heating and cooling degree days per position and year against 65 °F, over the dates with
+    data.
+    """
     return series.degree_days(_daily(spark, tables_dir))
 
 
 def first_autumn_frost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First date from 1 July with a daily mean below freezing, per northern position and year."""
     return series.first_autumn_frost(_daily(spark, tables_dir))
 
 
 def heat_wave_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of three or more consecutive days with a daily mean of at least 32 °C, per
+    position.
+    """
     return series.heat_wave_runs(_daily(spark, tables_dir))
 
 
 def rolling_7day_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trailing seven-day mean of daily means per position and date; missing dates are skipped."""
     return series.rolling_7day_means(_daily(spark, tables_dir))
 
 
 def record_high_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dates whose highest reading beats every earlier date at the position."""
     return series.record_high_days(inputs.located(spark, tables_dir))
 
 
 def gap_fill_daily_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily means with gaps of up to 30 missing dates filled by linear interpolation."""
     return series.gap_fill_daily_means(_daily(spark, tables_dir))
 
 
 def seasonal_cycle_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Least-squares fit of an annual cycle plus a linear trend to each position's daily means."""
     return series.seasonal_cycle_fit(_daily(spark, tables_dir))
 
 
 def flag_outlier_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings more than five median absolute deviations from their position's median for the
+    calendar month.
+    """
     return flag_outliers(inputs.located(spark, tables_dir))
 
 

@@ -62,11 +62,13 @@ def read_reading_quarantine(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def ingest_stations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed station table and quarantine written to a new folder; returns the table."""
     return ingest_stations(spark, read_station_lines(spark, tables_dir),
                            work_folder(spark, "ingest_stations"))["table"]
 
 
 def ingest_readings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed reading table and quarantine written to a new folder; returns the table."""
     return ingest_readings(spark, read_reading_lines(spark, tables_dir),
                            work_folder(spark, "ingest_readings"))
 
@@ -78,6 +80,9 @@ def validate_input_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def positionless_station_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four-field catalogue lines dropped for an empty latitude or longitude, and which one is
+    empty.
+    """
     return positionless_stations(inputs.parsed_stations(spark, tables_dir))
 
 

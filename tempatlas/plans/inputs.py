@@ -15,10 +15,12 @@ from tempatlas.sources.tables import read_reading_lines, read_station_lines
 
 
 def parsed_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every catalogue line with its status (kept, positionless, short, bad_coordinate)."""
     return parse_station_lines(read_station_lines(spark, tables_dir))
 
 
 def parsed_readings(spark: SparkSession, tables_dir: str, file_names=None) -> DataFrame:
+    """Every reading line with its typed values and reason (null when valid)."""
     return parse_reading_lines(read_reading_lines(spark, tables_dir, file_names))
 
 

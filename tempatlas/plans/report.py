@@ -193,6 +193,9 @@ def annual_report_year(spark: SparkSession, tables_dir: str, year: int = LAST_YE
 
 
 def annual_report_year_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report for the year whose output the original full run leaves behind (2015), written
+    to a new folder.
+    """
     return annual_report_year(spark, tables_dir)
 
 
@@ -274,6 +277,7 @@ def annual_report_quarantine(spark: SparkSession, tables_dir: str, output_dir: s
 
 
 def annual_report_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quarantine report over every file, written to a new folder under the shared root."""
     return annual_report_quarantine(spark, tables_dir, work_folder(spark, "annual_report_quarantine"))
 
 

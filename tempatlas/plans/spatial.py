@@ -15,14 +15,17 @@ def _positions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def nearest_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every catalogue position, the nearest other position and its great-circle distance."""
     return sp.nearest_position(_positions(spark, tables_dir))
 
 
 def positions_within_radius(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pairs of catalogue positions at most 50 km apart."""
     return sp.positions_within_radius(_positions(spark, tables_dir), 50.0)
 
 
 def station_proximity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue positions grouped by chains of neighbours within 25 km."""
     return sp.proximity_groups(_positions(spark, tables_dir), 25.0)
 
 

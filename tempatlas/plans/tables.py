@@ -67,6 +67,7 @@ def refresh_annual_means_table(spark: SparkSession, tables_dir: str, table_path:
 
 
 def annual_means_table_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh of a stored annual-means table for 1975-2015 in a new folder; returns its rows."""
     return refresh_annual_means_table(spark, tables_dir, work_folder(spark, "annual_means_table"))
 
 
@@ -99,6 +100,7 @@ def _latest_version(spark: SparkSession, table_path: str) -> int | None:
 
 
 def read_merged_table(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The latest version of a merged annual table, or None when nothing was merged yet."""
     version = _latest_version(spark, table_path)
     if version is None:
         return None
@@ -170,6 +172,7 @@ def incremental_annual_merge(spark: SparkSession, tables_dir: str, table_path: s
 
 
 def incremental_annual_merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly arrival batches merged into a new stored table; returns the final table."""
     return incremental_annual_merge(spark, tables_dir, work_folder(spark, "annual_merge"))
 
 

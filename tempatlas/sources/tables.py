@@ -25,6 +25,7 @@ STATION_FILE = "stations.csv"
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """The Parquet path of a line table inside ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -41,6 +42,7 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
 
 
 def read_station_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue lines: ``line_id, line``."""
     return spark.read.parquet(table_path(tables_dir, STATION_LINES)).select("line_id", "line")
 
 
@@ -55,6 +57,7 @@ def read_reading_lines(spark: SparkSession, tables_dir: str,
 
 
 def read_station_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revision feed rows: ``revision_id, received_at, action, line``."""
     return spark.read.parquet(table_path(tables_dir, STATION_REVISIONS)).select(
         "revision_id", "received_at", "action", "line")
 

@@ -24,6 +24,7 @@ def scan_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 
 def station_lines_from_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of ``stations.csv`` in the original layout."""
     return scan_lines(spark, [f"{folder.rstrip('/')}/{STATION_FILE}"]).select("line_id", "line")
 
 

@@ -41,6 +41,7 @@ def feed_glob(tables_dir: str, table: str) -> str:
 
 
 def read_feed(spark: SparkSession, source: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """A file stream over ``source`` (a folder or glob of Parquet files) with the given schema."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -48,6 +49,7 @@ def read_feed(spark: SparkSession, source: str, schema: str, files_per_batch: in
 
 
 def run_until_caught_up(*queries: StreamingQuery) -> None:
+    """Wait until each query has processed everything available, then return."""
     for q in queries:
         q.awaitTermination()
 
@@ -70,6 +72,7 @@ def ingest_readings_stream(spark: SparkSession, source: str, output_dir: str,
 
 
 def stream_ingest_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming ingestion of the reading-line feed in ``tables_dir`` into a new folder."""
     return ingest_readings_stream(spark, feed_glob(tables_dir, READING_LINES),
                                   work_folder(spark, "stream_ingest"))
 
@@ -102,6 +105,7 @@ def annual_means_stream(spark: SparkSession, stations: DataFrame, source: str, o
 
 
 def stream_annual_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming annual means of the reading-line feed in ``tables_dir``."""
     return annual_means_stream(spark, inputs.stations(spark, tables_dir),
                                feed_glob(tables_dir, READING_LINES), work_folder(spark, "stream_annual"))
 
@@ -134,6 +138,7 @@ def daily_means_late_cutoff_stream(spark: SparkSession, stations: DataFrame, sou
 
 
 def stream_daily_means_late_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming daily means with a seven-day arrival cutoff over the feed in ``tables_dir``."""
     return daily_means_late_cutoff_stream(spark, inputs.stations(spark, tables_dir),
                                           feed_glob(tables_dir, READING_LINES),
                                           work_folder(spark, "stream_daily"))
@@ -152,6 +157,7 @@ def invalid_line_counts_stream(spark: SparkSession, source: str, output_dir: str
 
 
 def stream_invalid_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming counts of malformed lines over the feed in ``tables_dir``."""
     return invalid_line_counts_stream(spark, feed_glob(tables_dir, READING_LINES),
                                       work_folder(spark, "stream_invalid"))
 
@@ -175,6 +181,7 @@ def station_revisions_stream(spark: SparkSession, kept: DataFrame, source: str,
 
 
 def stream_station_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming application of the revision feed in ``tables_dir`` to the catalogue."""
     return station_revisions_stream(spark, inputs.stations(spark, tables_dir),
                                     feed_glob(tables_dir, STATION_REVISIONS),
                                     work_folder(spark, "stream_revisions"))
