@@ -74,3 +74,14 @@ def test_quarantine_report_writes_every_invalid_line_and_counts(spark, tmp_path,
     written = spark.read.option("header", True).csv(f"{out}/report")
     assert written.columns == ["year", "temperatura_promedio", "latitud", "longitud"]
     assert written.count() == len(rows)
+
+
+def test_operators_run_on_the_ingested_typed_table(spark, tmp_path, sf001):
+    from tempatlas.operators.aggregates import annual_means
+    from tempatlas.operators.locate import locate_readings
+    from tempatlas.plans import ingest
+    from tempatlas.sources.tables import read_reading_lines
+
+    typed = ingest.ingest_readings(spark, read_reading_lines(spark, sf001), str(tmp_path / "typed"))
+    from_typed = annual_means(locate_readings(typed, inputs.stations(spark, sf001)))
+    assert_same_rows(from_typed.collect(), climate.annual_means(spark, sf001).collect())
