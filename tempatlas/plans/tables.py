@@ -29,41 +29,46 @@ def refresh_annual_means_table(spark: SparkSession, tables_dir: str, table_path:
     """Replace the ``year=`` partitions of ``first_year..last_year`` in the stored table.
 
     Inputs are validated (and the report computed) before anything is
-    written. Years in range with rows are replaced by dynamic partition
-    overwrite; years in range without rows are overwritten with nothing, so
-    they end empty. Years outside the range are not touched. Returns the
-    table's rows for the range.
+    written. Years in range with rows are replaced by a dynamic partition
+    overwrite of the table folder; years in range left without rows are
+    emptied. Years outside the range are not touched. Returns the table's
+    rows for the range.
     """
     names = year_file_names(first_year, last_year)
     report = annual_report(spark, read_station_lines(spark, tables_dir),
                            read_reading_lines(spark, tables_dir, names), None, first_year, last_year)
     rows = report.select("temperatura_promedio", "latitud", "longitud", "year")
     present = {r["year"] for r in report.select("year").distinct().collect()}
-    # An empty append creates the table folder on the first refresh.
-    spark.createDataFrame([], rows.schema).write.mode("append").partitionBy("year").parquet(table_path)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("year").parquet(table_path))
+    empty = [year for year in range(first_year, last_year + 1) if year not in present]
+    if empty:
+        clear_year_partitions(spark, table_path, empty)
+    stored = spark.read.parquet(table_path)
+    return stored.where(F.col("year").between(first_year, last_year)).select(
+        F.col("year").cast("int").alias("year"), *REPORT_COLUMNS[1:])
+
+
+def clear_year_partitions(spark: SparkSession, table_path: str, years: list[int]) -> None:
+    """Empty the given ``year=`` partitions of the stored table.
+
+    A writer cannot replace a partition with nothing, so the table is
+    registered for the session as an external table and each partition is
+    overwritten with an empty result; the registration is dropped afterwards
+    (the files stay).
+    """
     name = f"annual_means_{uuid.uuid4().hex[:12]}"
     spark.sql(
         f"CREATE TABLE {name} (temperatura_promedio DOUBLE, latitud DOUBLE, longitud DOUBLE, year INT) "
         f"USING parquet PARTITIONED BY (year) LOCATION '{table_path}'")
     try:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        # insertInto takes the overwrite mode from the session, not from writer options.
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            rows.write.insertInto(name, overwrite=True)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-        for year in range(first_year, last_year + 1):
-            if year not in present:
-                spark.sql(
-                    f"INSERT OVERWRITE TABLE {name} PARTITION (year = {year}) "
-                    "SELECT CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE) WHERE false")
+        for year in years:
+            spark.sql(
+                f"INSERT OVERWRITE TABLE {name} PARTITION (year = {int(year)}) "
+                "SELECT CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE) WHERE false")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-    stored = spark.read.parquet(table_path)
-    return stored.where(F.col("year").between(first_year, last_year)).select(
-        F.col("year").cast("int").alias("year"), *REPORT_COLUMNS[1:])
 
 
 def annual_means_table_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:

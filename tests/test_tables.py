@@ -85,3 +85,20 @@ def test_operators_run_on_the_ingested_typed_table(spark, tmp_path, sf001):
     typed = ingest.ingest_readings(spark, read_reading_lines(spark, sf001), str(tmp_path / "typed"))
     from_typed = annual_means(locate_readings(typed, inputs.stations(spark, sf001)))
     assert_same_rows(from_typed.collect(), climate.annual_means(spark, sf001).collect())
+
+
+def test_refresh_empties_a_year_that_lost_its_located_readings(spark, tmp_path):
+    from tables import write_tables
+
+    # Made-up catalogue and readings: 2001 first has a located reading, later only an unknown key.
+    stations = ["000001,,10.0,20.0"]
+    first = [("2000.csv", None, "000001,,01,01,50.0"), ("2001.csv", None, "000001,,01,01,60.0")]
+    later = [("2000.csv", None, "000001,,01,01,41.0"), ("2001.csv", None, "000777,,01,01,60.0")]
+    path = str(tmp_path / "annual")
+    old_root = write_tables(spark, tmp_path / "a", stations, first)
+    tables.refresh_annual_means_table(spark, old_root, path, 2000, 2001)
+    assert sorted(r.year for r in spark.read.parquet(path).collect()) == [2000, 2001]
+    new_root = write_tables(spark, tmp_path / "b", stations, later)
+    got = tables.refresh_annual_means_table(spark, new_root, path, 2000, 2001).collect()
+    assert [(r.year, r.temperatura_promedio) for r in got] == [(2000, 5.0)]
+    assert [r.year for r in spark.read.parquet(path).collect()] == [2000]
