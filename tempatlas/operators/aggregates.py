@@ -43,6 +43,20 @@ def annual_location_means(located: DataFrame) -> DataFrame:
         "year", "location", "avg_temperature")
 
 
+def decadal_means(located: DataFrame) -> DataFrame:
+    """Mean per decade and position over all located readings of the decade.
+
+    Built from the annual sums, so the decade grouping runs over one row per
+    year and position; ``year_count`` counts the years with data.
+    """
+    sums = annual_sums(located)
+    return sums.groupBy((F.floor(F.col("year") / 10) * 10).cast("int").alias("decade"), *POSITION).agg(
+        report_round(F.sum("temperature_sum") / F.sum("reading_count")).alias("avg_temperature"),
+        F.sum("reading_count").alias("reading_count"),
+        F.count(F.lit(1)).alias("year_count"),
+    )
+
+
 def monthly_location_means(located: DataFrame) -> DataFrame:
     """Report-rounded mean and count per year, month and position."""
     return located.groupBy(_year().alias("year"), F.month("date").alias("month"), *POSITION).agg(

@@ -31,6 +31,11 @@ def annual_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.annual_means(inputs.located(spark, tables_dir))
 
 
+def decadal_location_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean °C per decade and rounded position, with the readings and years behind it."""
+    return agg.decadal_means(inputs.located(spark, tables_dir))
+
+
 def monthly_location_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean °C and reading count per year, month and rounded position, for seasonal views."""
     return agg.monthly_location_means(inputs.located(spark, tables_dir))
@@ -399,3 +404,9 @@ JOIN (SELECT latitude, longitude, month, median(abs(temperature_c - med)) AS mad
       GROUP BY ALL) m
   ON d.latitude = m.latitude AND d.longitude = m.longitude AND d.month = m.month
 WHERE m.mad > 0 AND abs(d.temperature_c - d.med) > 5 * m.mad""")
+
+DECADAL_LOCATION_MEANS_SQL = located_query(f"""
+SELECT CAST(floor(year(date) / 10) * 10 AS INTEGER) AS decade, latitude, longitude,
+       {_R('avg(temperature_c)')} AS avg_temperature, count(*) AS reading_count,
+       count(DISTINCT year(date)) AS year_count
+FROM located GROUP BY ALL""")
