@@ -129,3 +129,8 @@ def test_hottest_ranks_keep_ties(spark):
         "year int, latitude double, longitude double, avg_temperature double")
     ranks = sorted(r["rank"] for r in aggregates.hottest_locations(annual, 3).collect())
     assert ranks == [1, 1, 3]
+
+
+def test_climate_zones_of_an_empty_record_are_empty(spark, sf001):
+    located = inputs.located(spark, sf001).where("false")
+    assert models.climate_zone_clusters(located).count() == 0
