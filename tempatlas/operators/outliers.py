@@ -9,7 +9,7 @@ over that histogram is small, and the median is read off it exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from tempatlas.operators.joins import join_dimension
 from tempatlas.operators.locate import POSITION
@@ -22,19 +22,12 @@ def weighted_median(hist: DataFrame, keys: list[str], value: str, weight: str,
                     out: str = "median") -> DataFrame:
     """Exact median per ``keys`` of a histogram of ``value`` with counts ``weight``.
 
-    The mean of the two middle values for even totals. The running count is a
-    window over each group's distinct values only.
+    Spark's exact ``percentile`` aggregate with a frequency column keeps one
+    count per distinct value and merges partial results, so the work grows
+    with the distinct values of a group, never with its readings. For even
+    totals the result is the mean of the two middle values.
     """
-    w = Window.partitionBy(*keys).orderBy(value)
-    ranked = hist.select(*keys, value,
-                         F.sum(weight).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_cum"),
-                         F.sum(weight).over(Window.partitionBy(*keys)).alias("_total"))
-    low_rank = F.floor((F.col("_total") + 1) / 2)
-    high_rank = F.floor(F.col("_total") / 2) + 1
-    return ranked.groupBy(*keys).agg(
-        F.min(F.when(F.col("_cum") >= low_rank, F.col(value))).alias("_lo"),
-        F.min(F.when(F.col("_cum") >= high_rank, F.col(value))).alias("_hi"),
-    ).select(*keys, ((F.col("_lo") + F.col("_hi")) / 2).alias(out))
+    return hist.groupBy(*keys).agg(F.percentile(F.col(value), 0.5, F.col(weight)).alias(out))
 
 
 def exact_median(df: DataFrame, keys: list[str], value: str, out: str = "median") -> DataFrame:
