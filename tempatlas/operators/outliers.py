@@ -3,8 +3,8 @@
 A median needs the sorted values of its group, and one position may hold a
 large share of all readings. Instead of collecting values, each group is
 reduced to a histogram of distinct values with counts (partially aggregated on
-the map side); temperatures take few distinct values, so the cumulative count
-over that histogram is small, and the median is read off it exactly.
+the map side); temperatures take few distinct values, so an exact percentile
+weighted by those counts needs memory for the distinct values only.
 """
 
 from __future__ import annotations
