@@ -1 +1,2 @@
-"""DataFrame transforms: parsing, validation, joins, aggregates, series, audits, catalogue, spatial, models."""
+"""DataFrame transforms: parsing, validation, joins, aggregates, series, audits,
+catalogue, spatial and models."""

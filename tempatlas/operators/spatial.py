@@ -113,8 +113,9 @@ def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     node = F.struct(*POSITION)
     labels = materialize(nodes.select(node.alias("node"), node.alias("label")))
-    both = edges.select(F.struct(F.col("latitude1").alias("latitude"), F.col("longitude1").alias("longitude")).alias("a"),
-                        F.struct(F.col("latitude2").alias("latitude"), F.col("longitude2").alias("longitude")).alias("b"))
+    first = F.struct(F.col("latitude1").alias("latitude"), F.col("longitude1").alias("longitude"))
+    second = F.struct(F.col("latitude2").alias("latitude"), F.col("longitude2").alias("longitude"))
+    both = edges.select(first.alias("a"), second.alias("b"))
     both = materialize(both.unionByName(both.select(F.col("b").alias("a"), F.col("a").alias("b"))))
     while True:
         proposals = both.join(labels.withColumnRenamed("node", "a"), "a").select(
@@ -171,5 +172,6 @@ def idw_grid(annual: DataFrame, positions: DataFrame, centres: DataFrame, km: fl
         F.count(F.lit(1)).alias("n"))
     return grouped.select(
         "year", "cell_latitude", "cell_longitude",
-        F.when(F.col("exact_n") > 0, F.col("exact_mean")).otherwise(F.col("wv") / F.col("w")).alias("estimate"),
+        F.when(F.col("exact_n") > 0, F.col("exact_mean")).otherwise(F.col("wv") / F.col("w"))
+        .alias("estimate"),
         F.when(F.col("exact_n") > 0, F.col("exact_n")).otherwise(F.col("n")).alias("source_count"))
