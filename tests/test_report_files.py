@@ -111,3 +111,12 @@ def test_rerun_replaces_earlier_output(spark, tmp_path):
     annual_report_from_folder(spark, src, out, 1975, 1976)
     annual_report_from_folder(spark, src, out, 1976, 1976)
     assert [int(r[0]) for r in read_written(out)] == [1976, 1976]
+
+
+def test_mean_exactly_on_a_tie_rounds_up(spark, tmp_path):
+    # Made-up readings whose exact mean is 0.125 °C; the float sum falls just short of it.
+    src = write_folder(tmp_path / "in", {
+        "stations.csv": "000001,,1.0,2.0\n",
+        "1975.csv": "000001,,01,01,32.0\n000001,,01,02,32.0\n000001,,01,03,32.0\n000001,,01,04,32.9\n"})
+    (row,) = annual_report_from_folder(spark, src, str(tmp_path / "out"), 1975, 1975).collect()
+    assert row.temperatura_promedio == 0.13
