@@ -2,8 +2,12 @@
 
 The station catalogue grows with the data, so it is broadcast only after a
 cheap aggregate over its (already projected) rows proves it small. Beyond the
-limit the join is a shuffle join; adaptive execution then splits skewed
-partitions, such as the one holding a station that reports many times a day.
+limit the join shuffles, and a key holding a large share of the fact rows (a
+station that reports many times a day) must not land in one task: the fact
+rows are spread over ``SALT_BUCKETS`` buckets by a hash of their content
+(deterministic, so a retried task sees the same buckets), and every dimension
+row is copied into each bucket. Adaptive execution may split skewed
+partitions further.
 """
 
 from __future__ import annotations
@@ -13,6 +17,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 # Largest dimension broadcast to every executor: rows and estimated bytes.
 BROADCAST_ROW_LIMIT = 2_000_000
 BROADCAST_BYTE_LIMIT = 128 * 1024 * 1024
+# Buckets a hot join key is spread over when the dimension cannot be broadcast.
+SALT_BUCKETS = 16
 
 
 def estimated_bytes(df: DataFrame) -> tuple[int, int]:
@@ -34,7 +40,27 @@ def is_broadcastable(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT,
 def join_dimension(fact: DataFrame, dim: DataFrame, on: list[str] | Column,
                    how: str = "inner", row_limit: int = BROADCAST_ROW_LIMIT,
                    byte_limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
-    """Join ``fact`` to ``dim``, broadcasting ``dim`` only when it is measured small."""
+    """Join ``fact`` to ``dim``, broadcasting ``dim`` only when it is measured small.
+
+    Otherwise an equi-join on column names is salted (see the module notes);
+    a join on a general condition is left to adaptive skew handling.
+    """
     if is_broadcastable(dim, row_limit, byte_limit):
-        dim = F.broadcast(dim)
+        return fact.join(F.broadcast(dim), on, how)
+    if isinstance(on, list) and how in ("inner", "left", "left_outer", "left_semi", "left_anti"):
+        return salted_join(fact, dim, on, how)
     return fact.join(dim, on, how)
+
+
+def salted_join(fact: DataFrame, dim: DataFrame, on: list[str], how: str = "inner",
+                buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Equi-join with each fact key spread over ``buckets`` shuffle partitions.
+
+    Each fact row goes to the bucket given by a hash of its content; each
+    dimension row is copied to every bucket, so every fact row still meets
+    all dimension rows of its key, exactly once.
+    """
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(buckets))
+    salted_fact = fact.withColumn("_salt", salt)
+    salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))))
+    return salted_fact.join(salted_dim, [*on, "_salt"], how).drop("_salt")

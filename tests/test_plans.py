@@ -72,3 +72,17 @@ def test_key_totals_sum_to_the_located_readings(spark, sf001):
     joined = position_totals(StrictInputs(valid, inputs.stations(spark, sf001)))
     located = inputs.located(spark, sf001).where(F.year("date").between(1975, 2015))
     assert joined.agg(F.sum("reading_count")).first()[0] == located.count()
+
+
+def test_salted_fallback_join_equals_the_broadcast_join(spark, sf001):
+    from tempatlas.operators import joins
+
+    readings = inputs.readings(spark, sf001)
+    dim = inputs.stations(spark, sf001).select("stn", "wban", "latitude", "longitude")
+    broadcast = joins.join_dimension(readings, dim, ["stn", "wban"]).collect()
+    salted = joins.join_dimension(readings, dim, ["stn", "wban"], row_limit=0)
+    assert "_salt" in plan_text(salted)
+    assert_same_rows(salted.collect(), broadcast)
+    anti = joins.join_dimension(readings.select("stn", "wban", "date"), dim.select("stn", "wban").distinct(),
+                                ["stn", "wban"], "left_anti", row_limit=0).count()
+    assert anti == readings.join(dim.select("stn", "wban").distinct(), ["stn", "wban"], "left_anti").count()
