@@ -83,6 +83,21 @@ def test_salted_fallback_join_equals_the_broadcast_join(spark, sf001):
     salted = joins.join_dimension(readings, dim, ["stn", "wban"], row_limit=0)
     assert "_salt" in plan_text(salted)
     assert_same_rows(salted.collect(), broadcast)
+    settings = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k in settings:
+            spark.conf.set(k, "-1")
+        shuffled = joins.join_dimension(readings, dim, ["stn", "wban"], row_limit=0)
+        rows = shuffled.collect()
+        assert "SortMergeJoin" in plan_text(shuffled) or "ShuffledHashJoin" in plan_text(shuffled)
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert_same_rows(rows, broadcast)
     anti = joins.join_dimension(readings.select("stn", "wban", "date"), dim.select("stn", "wban").distinct(),
                                 ["stn", "wban"], "left_anti", row_limit=0).count()
     assert anti == readings.join(dim.select("stn", "wban").distinct(), ["stn", "wban"], "left_anti").count()
