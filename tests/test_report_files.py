@@ -120,3 +120,16 @@ def test_mean_exactly_on_a_tie_rounds_up(spark, tmp_path):
         "1975.csv": "000001,,01,01,32.0\n000001,,01,02,32.0\n000001,,01,03,32.0\n000001,,01,04,32.9\n"})
     (row,) = annual_report_from_folder(spark, src, str(tmp_path / "out"), 1975, 1975).collect()
     assert row.temperatura_promedio == 0.13
+
+
+def test_command_line_writes_the_report_and_reports_invalid_input(spark, tmp_path):
+    from tempatlas import cli
+
+    src = write_folder(tmp_path / "in", {"stations.csv": STATIONS, "1975.csv": Y1975, "1976.csv": Y1976})
+    out = str(tmp_path / "out")
+    assert cli.main(["--input", src, "--output", out, "--first-year", "1975", "--last-year", "1976",
+                     "--layout", "files"]) == 0
+    assert len(read_written(out)) == len(EXPECTED)
+    bad = write_folder(tmp_path / "bad", {"stations.csv": STATIONS + "9,,1.0\n", "1975.csv": Y1975})
+    assert cli.main(["--input", bad, "--output", str(tmp_path / "out2"), "--first-year", "1975",
+                     "--last-year", "1975", "--layout", "files"]) == 2
