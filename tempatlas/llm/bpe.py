@@ -7,12 +7,12 @@ the tokenizer's rules, so the lexicon only saves time and never changes an id.
 
 from __future__ import annotations
 
-import heapq
 import json
 import os
 import re
 import tempfile
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -36,22 +36,41 @@ RECENT_WORDS = 500_000
 # How byte-level BPE splits a text into pieces; no merge crosses from one to the next.
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# Up to this many bytes, trying all pairs is faster than keeping them in a queue.
-SHORT_WORD = 48
-# A pair of ids, and a merge's rank with the id it makes, are each kept as one number.
-ID_BITS = 22
-NO_MERGE = 1 << 62
-
 # Byte-level vocabularies write each byte as one character: printable ones as themselves, the rest from U+0100 on.
 PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 BYTE_OF = {chr(b): b for b in PRINTABLE} | {
     chr(0x100 + n): b for n, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
 
 
+CHARACTER_OF = {b: c for c, b in BYTE_OF.items()}
+
+
 def as_bytes(piece: str) -> bytes:
     return bytes(map(BYTE_OF.__getitem__, piece))
 
 
+class BlankRun(Exception):
+    """A blank that does not start a word."""
+
+
+class WordsAfterBlank(dict):
+    """Packed ids of what stands between two blanks, the first one included; computed when first asked for."""
+
+    def __init__(self, codec: ByteBpe):
+        super().__init__()
+        self.codec = codec
+
+    def __missing__(self, word: str) -> bytes:
+        if not word or word[0].isspace():
+            raise BlankRun
+        packed = b"".join(map(self.codec.piece_ids, self.codec.split(" " + word)))
+        if len(self) >= RECENT_WORDS:
+            self.clear()
+        if len(word) < 64:
+            self[word] = packed
+        return packed
+
+
 class ByteBpe:
     """Encodes and decodes as the tokenizer file says, its special tokens included."""
 
@@ -59,24 +78,20 @@ class ByteBpe:
         with open(tokenizer_path, encoding="utf-8") as file:
             content = file.read()
         spec = json.loads(content)
-        self.exact_split = Tokenizer.from_str(content).pre_tokenizer.pre_tokenize_str
+        tokenizer = Tokenizer.from_str(content)
+        self.exact_split = tokenizer.pre_tokenizer.pre_tokenize_str
+        self.merge_characters = tokenizer.model.tokenize
         self.agreed: set[str] = set()
-        vocabulary = spec["model"]["vocab"]
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         names = sorted(self.special, key=len, reverse=True)
         self.special_split = re.compile("(" + "|".join(map(re.escape, names)) + ")") if names else None
-        self.byte_ids = [vocabulary[c] for c in sorted(BYTE_OF, key=BYTE_OF.get)]
-        self.merges = {}
-        for rank, pair in enumerate(spec["model"]["merges"]):
-            left, right = pair.split(" ") if isinstance(pair, str) else pair
-            self.merges[vocabulary[left] << ID_BITS | vocabulary[right]] = rank << ID_BITS | vocabulary[left + right]
-        texts = {i: as_bytes(piece) for piece, i in vocabulary.items()} | {i: s.encode() for s, i in self.special.items()}
+        texts = {i: as_bytes(piece) for piece, i in spec["model"]["vocab"].items()} | {i: s.encode() for s, i in self.special.items()}
         values = [texts.get(i, b"") for i in range(max(texts) + 1)]
         self.sizes = np.array([len(v) for v in values], np.int64)
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.data = np.frombuffer(b"".join(values), np.uint8)
         self.lexicon = Lexicon(lexicon_path) if lexicon_path else None
-        self.recent: dict[str, bytes] = {}
+        self.after_blank = WordsAfterBlank(self)
 
     def split(self, text: str) -> list[str]:
         """The text's pieces.
@@ -85,78 +100,35 @@ class ByteBpe:
         A text with one that the pattern here and the tokenizer's own splitter
         treat differently goes through the latter, which is much slower.
         """
-        new = set(text) - self.agreed
-        for c in new:
+        for c in set(text) - self.agreed:
             probe = f"a{c}a {c} 1{c}"
             if PIECES.findall(probe) != [probe[a:b] for _, (a, b) in self.exact_split(probe)]:
                 return [text[a:b] for _, (a, b) in self.exact_split(text)]
             self.agreed.add(c)
         return PIECES.findall(text)
 
-    def merge(self, word: bytes) -> list[int]:
-        """The ids of one word: the pair of the lowest rank is merged first, the leftmost of equal ones."""
-        if len(word) > SHORT_WORD:
-            return self.merge_long(word)
-        ids, merge_of = [self.byte_ids[b] for b in word], self.merges.get
-        found = [merge_of(left << ID_BITS | right, NO_MERGE) for left, right in zip(ids, ids[1:])]
-        while found:
-            best = min(found)
-            if best == NO_MERGE:
-                break
-            at = found.index(best)
-            ids[at:at + 2] = [merged] = [best & (1 << ID_BITS) - 1]
-            del found[at]
-            if at:
-                found[at - 1] = merge_of(ids[at - 1] << ID_BITS | merged, NO_MERGE)
-            if at < len(found):
-                found[at] = merge_of(merged << ID_BITS | ids[at + 1], NO_MERGE)
-        return ids
-
-    def merge_long(self, word: bytes) -> list[int]:
-        """As ``merge``, in n log n steps for n bytes: pairs wait in a queue by rank, then place."""
-        ids, end = [self.byte_ids[b] for b in word], len(word)
-        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
-
-        def merge_at(left: int) -> int:
-            right = after[left]
-            return self.merges.get(ids[left] << ID_BITS | ids[right], NO_MERGE) if right < end else NO_MERGE
-
-        queue = [(merge_at(at), at) for at in range(end)]
-        heapq.heapify(queue)
-        while queue:
-            merge, left = heapq.heappop(queue)
-            if merge == NO_MERGE:
-                break
-            if ids[left] < 0 or merge_at(left) != merge:
-                continue
-            right = after[left]
-            ids[left], ids[right] = merge & (1 << ID_BITS) - 1, -1
-            after[left] = after[right]
-            if after[left] < end:
-                before[after[left]] = left
-            for at in (before[left], left):
-                if at >= 0:
-                    heapq.heappush(queue, (merge_at(at), at))
-        return [i for i in ids if i >= 0]
-
-    def word_ids(self, piece: str) -> bytes:
-        """The ids of one piece as packed integers, from the recent words, the lexicon or by merging."""
-        word = piece.encode()
-        ids = self.lexicon.get(word) if self.lexicon else None
-        packed = np.array(ids if ids is not None else self.merge(word), np.int32).tobytes()
-        if len(self.recent) >= RECENT_WORDS:
-            self.recent.clear()
-        if len(piece) < 64:
-            self.recent[piece] = packed
-        return packed
+    def merge(self, piece: str) -> list[int]:
+        """The ids of one piece, merged by the tokenizer's rules."""
+        return [token.id for token in self.merge_characters(piece.encode().decode("latin-1").translate(CHARACTER_OF))]
+
+    def piece_ids(self, piece: str) -> bytes:
+        """The ids of one piece as packed integers, from the lexicon or by merging."""
+        ids = self.lexicon.get(piece.encode()) if self.lexicon else None
+        return array("i", self.merge(piece) if ids is None else ids).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
-        recent, found = self.recent, []
+        """The text's ids. Where every blank starts a word, no merge crosses a blank, and words are looked up whole."""
+        found = []
         for part in self.special_split.split(text) if self.special_split else [text]:
             if part in self.special:
-                found.append(np.int32(self.special[part]).tobytes())
-            elif part:
-                found += [recent.get(piece) or self.word_ids(piece) for piece in self.split(part)]
+                found.append(array("i", [self.special[part]]).tobytes())
+                continue
+            first, *words = part.split(" ")
+            try:
+                known = list(map(self.after_blank.__getitem__, words))
+                found += [*map(self.piece_ids, self.split(first)), *known]
+            except BlankRun:
+                found += map(self.piece_ids, self.split(part))
         return np.frombuffer(b"".join(found), np.int32)
 
     def token_bytes(self, ids: np.ndarray) -> np.ndarray:
@@ -192,9 +164,9 @@ def ship_lexicon(docs: DataFrame, tokenizer_path: str) -> str:
     """Compile the frequent words, as they stand after a blank, and send the file to the executors."""
     codec = ByteBpe(tokenizer_path)
     words = [" " + word for word in frequent_words(docs)]
-    entries = {word.encode(): codec.merge(word.encode()) for word in words if len(codec.split(word)) == 1}
+    entries = {word.encode(): codec.merge(word) for word in words if len(codec.split(word)) == 1}
     path = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="lexicon-")), f"words-{uuid.uuid4().hex}.lexicon")
-    write_lexicon(path, entries or {b" ": codec.merge(b" ")})
+    write_lexicon(path, entries or {b" ": codec.merge(" ")})
     return ship(docs.sparkSession, path)
 
 
