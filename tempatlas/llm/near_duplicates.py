@@ -126,12 +126,18 @@ def short_lists(docs: DataFrame, counters: np.ndarray, shingle: int, percent: in
 def merged_lists(sets: DataFrame) -> DataFrame:
     """The members of every short list that at least two sets share, cut into pairs of chunks.
 
+    Near copies share many rare shingles, whose lists have the same members;
+    one list of each such kind is enough to find every pair.
+
     Columns: ``shingle, left, right`` (the chunks compared) and the member's
     ``doc_id, side, size, sketch``; ``side`` is the member's own chunk.
     """
     postings = sets.select("doc_id", F.explode("shingles").alias("shingle"))
-    length = F.count(F.lit(1)).over(Window.partitionBy("shingle"))
-    shared = postings.withColumn("n", length).where("n > 1")
+    whole = Window.partitionBy("shingle")
+    members = [F.bit_xor(F.xxhash64("doc_id", F.lit(k))).over(whole).alias(f"members{k}") for k in (1, 2)]
+    lists = materialize(postings.select("doc_id", "shingle", F.count(F.lit(1)).over(whole).alias("n"), *members).where("n > 1"))
+    distinct = lists.groupBy("n", "members1", "members2").agg(F.min("shingle").alias("shingle")).select("shingle")
+    shared = lists.join(distinct, "shingle", "left_semi")
     chunks = F.ceil(F.col("n") / LIST_CHUNK).cast("int")
     side = F.pmod(F.xxhash64("doc_id"), chunks).cast("int")
     other = F.explode(F.sequence(F.lit(0), chunks - 1))
