@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from tempatlas.functions.parsing import PLACEHOLDER_FAHRENHEIT, report_round
 from tempatlas.operators.locate import POSITION, with_location_struct
+from tempatlas.session import materialize
 
 BASELINE_FIRST, BASELINE_LAST = 1981, 2010
 BASELINE_MIN_YEARS = 20
@@ -168,7 +169,7 @@ def monthly_anomalies(located: DataFrame, first_year: int = BASELINE_FIRST,
     and months with fewer than ``min_years`` base years have none, and no
     anomalies). Both sides are aggregates, so the join is between small tables.
     """
-    monthly = monthly_means(located)
+    monthly = materialize(monthly_means(located))
     normals = monthly.where(F.col("year").between(first_year, last_year)).groupBy(*POSITION, "month").agg(
         F.avg("monthly_mean").alias("normal"), F.count(F.lit(1)).alias("years"),
     ).where(F.col("years") >= min_years).drop("years")
@@ -247,6 +248,7 @@ def anomaly_vs_baseline(sums: DataFrame, first_year: int = BASELINE_FIRST,
                         last_year: int = BASELINE_LAST,
                         min_years: int = BASELINE_MIN_YEARS) -> DataFrame:
     """Each annual mean minus its position's base-period mean of annual means."""
+    sums = materialize(sums)
     baseline = sums.where(F.col("year").between(first_year, last_year)).groupBy(*POSITION).agg(
         F.avg("annual_mean").alias("baseline"), F.count(F.lit(1)).alias("years"),
     ).where(F.col("years") >= min_years).drop("years")

@@ -8,7 +8,7 @@ aggregation never see individual readings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tempatlas.functions.parsing import PLACEHOLDER_FAHRENHEIT, end_of_day_micros
 from tempatlas.operators.joins import join_dimension
@@ -134,9 +134,17 @@ def longest_reporting_gaps(readings: DataFrame) -> DataFrame:
         *KEY, "g.gap_start", "g.gap_end", (-F.col("g.neg")).alias("gap_days"), "gap_count")
 
 
+def simple_upper(text: Column) -> Column:
+    """Upper case, character by character: one whose upper case is longer, as in ``ß``, stays as it is."""
+    def upper(c: Column) -> Column:
+        return F.when(F.char_length(F.upper(c)) == 1, F.upper(c)).when(F.char_length(F.initcap(c)) == 1, F.initcap(c)).otherwise(c)
+
+    return F.array_join(F.transform(F.split(text, ""), upper), "")
+
+
 def normal_key_part(col: str):
     """Trimmed, upper-cased, without leading zeros ('0' kept for an all-zero part)."""
-    text = F.upper(F.trim(F.col(col)))
+    text = simple_upper(F.trim(F.col(col)))
     return F.when(text.rlike(r"^0+\z"), F.lit("0")).otherwise(F.regexp_replace(text, r"^0+", ""))
 
 

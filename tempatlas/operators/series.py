@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tempatlas.operators.locate import POSITION
+from tempatlas.session import materialize
 
 HEAT_WAVE_CELSIUS = 32.0
 HEAT_WAVE_MIN_DAYS = 3
@@ -112,6 +113,7 @@ def seasonal_cycle_fit(daily: DataFrame, min_days: int = SEASONAL_MIN_DAYS) -> D
     solved in Arrow batches, and the residuals are summed by a second Spark
     aggregation against the fitted coefficients.
     """
+    daily = materialize(daily)
     x = _design()
     y = F.col("avg_temperature")
     xtx = [F.sum(x[i] * x[j]) for i in range(4) for j in range(4)]

@@ -16,7 +16,7 @@ from tempatlas.functions.parsing import report_round, utc_date
 from tempatlas.operators.locate import located_query, report_round_sql
 from tempatlas.plans import inputs
 from tempatlas.plans.report import FIRST_YEAR, LAST_YEAR, REPORT_COLUMNS, annual_report
-from tempatlas.session import work_folder
+from tempatlas.session import materialize, work_folder
 from tempatlas.sources.tables import read_reading_lines, read_station_lines, year_file_names
 
 POSITION = ["latitude", "longitude"]
@@ -113,65 +113,42 @@ def read_merged_table(spark: SparkSession, table_path: str) -> DataFrame | None:
 
 
 def merge_annual_batches(spark: SparkSession, table_path: str, deltas: DataFrame) -> DataFrame:
-    """Merge per-batch deltas into the stored table, keyed by year and position.
-
-    Batches already recorded in the table are skipped, so re-running a batch
-    leaves the table unchanged. New keys are inserted; existing keys have
-    their sum and count increased and ``last_batch`` moved to the latest batch
-    that changed them. Each merge writes a new version folder and then
-    appends its number to the version log.
+    """Merge batches of readings into the stored table, keyed by year and position.
+
+    ``deltas`` holds, for each batch it names, the sums and counts of all its
+    readings so far (see ``annual_batch_deltas``). The table keeps what every
+    batch has contributed, and a batch that is merged again replaces its earlier
+    contribution. Merging it unchanged therefore leaves the table as it is, and
+    a month merged while its lines still arrive is completed by a later merge.
+    Each merge writes a new version folder and then appends its number to the
+    version log. Without any readings the table is empty.
     """
     version = _latest_version(spark, table_path)
-    deltas = deltas.withColumn("batch_key", _batch_key(F.col("batch")))
-    if version is None:
-        current, applied = None, None
-        fresh = deltas
-    else:
-        current = spark.read.parquet(f"{table_path}/v{version}/rows")
-        applied = spark.read.parquet(f"{table_path}/v{version}/batches")
-        fresh = deltas.join(applied, "batch_key", "left_anti")
-    if fresh.isEmpty():
-        return current
-    new = fresh.groupBy(*TABLE_KEY).agg(
-        F.sum("temperature_sum").alias("new_sum"), F.sum("reading_count").alias("new_count"),
-        F.max("batch").alias("new_batch"))
-    if current is None:
-        merged = new.select(*TABLE_KEY, F.col("new_sum").alias("temperature_sum"),
-                            F.col("new_count").alias("reading_count"),
-                            F.col("new_batch").alias("last_batch"))
-    else:
-        joined = current.join(new, TABLE_KEY, "full_outer")
-        merged = joined.select(
-            *TABLE_KEY,
-            F.when(F.col("new_sum").isNull(), F.col("temperature_sum")).when(
-                F.col("temperature_sum").isNull(), F.col("new_sum")).otherwise(
-                F.col("temperature_sum") + F.col("new_sum")).alias("temperature_sum"),
-            (F.coalesce(F.col("reading_count"), F.lit(0))
-             + F.coalesce(F.col("new_count"), F.lit(0))).alias("reading_count"),
-            F.greatest(F.col("last_batch"), F.col("new_batch")).alias("last_batch"))
-    merged = merged.select(*TABLE_KEY, "temperature_sum", "reading_count",
-                           report_round(F.col("temperature_sum") / F.col("reading_count"))
-                           .alias("avg_temperature"), "last_batch")
-    next_version = 0 if version is None else version + 1
-    merged.write.mode("overwrite").parquet(f"{table_path}/v{next_version}/rows")
-    batches = fresh.select("batch_key").distinct()
-    if applied is not None:
-        batches = batches.unionByName(applied)
-    batches.write.mode("overwrite").parquet(f"{table_path}/v{next_version}/batches")
-    spark.createDataFrame([(next_version,)], "version int").write.mode("append").parquet(
+    parts = deltas.select(_batch_key(F.col("batch")).alias("batch_key"), "batch", *TABLE_KEY, "temperature_sum", "reading_count")
+    if version is not None:
+        stored = spark.read.schema(parts.schema).parquet(f"{table_path}/v{version}/parts")
+        parts = stored.join(parts.select("batch_key").distinct(), "batch_key", "left_anti").unionByName(parts)
+    folder = f"{table_path}/v{0 if version is None else version + 1}"
+    parts.write.parquet(f"{folder}/parts")
+    rows = spark.read.schema(parts.schema).parquet(f"{folder}/parts").groupBy(*TABLE_KEY).agg(
+        F.sum("temperature_sum").alias("temperature_sum"), F.sum("reading_count").alias("reading_count"),
+        F.max("batch").alias("last_batch"))
+    rows = rows.select(*TABLE_KEY, "temperature_sum", "reading_count",
+                       report_round(F.col("temperature_sum") / F.col("reading_count")).alias("avg_temperature"), "last_batch")
+    rows.write.parquet(f"{folder}/rows")
+    spark.createDataFrame([(0 if version is None else version + 1,)], "version int").write.mode("append").parquet(
         f"{table_path}/_versions")
-    return spark.read.parquet(f"{table_path}/v{next_version}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def incremental_annual_merge(spark: SparkSession, tables_dir: str, table_path: str) -> DataFrame:
     """Merge every arrival batch of located readings into the stored annual table.
 
-    The archive batch (lines without an arrival time) is merged first, then
-    all monthly batches in one merge: since a merge only adds sums and counts
-    and keeps the latest batch, folding the months one at a time gives the
-    same table, and the batch log keeps any re-run from counting twice.
+    The readings are reduced once. The archive batch (lines without an arrival
+    time) is merged first, then the monthly batches together, which gives the
+    same table as month after month because each keeps its own contribution.
     """
-    deltas = annual_batch_deltas(inputs.located(spark, tables_dir))
+    deltas = materialize(annual_batch_deltas(inputs.located(spark, tables_dir)))
     merge_annual_batches(spark, table_path, deltas.where(F.col("batch").isNull()))
     return merge_annual_batches(spark, table_path, deltas.where(F.col("batch").isNotNull()))
 

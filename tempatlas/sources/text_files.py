@@ -15,10 +15,13 @@ from tempatlas.sources.tables import STATION_FILE, year_file_names
 
 
 def scan_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Every line of the given text files: ``line_id``, ``file_name``, ``line``."""
+    """Every line of the given text files: ``line_id``, ``file_name``, ``line``.
+
+    A file may also be a folder of part files; its lines carry the folder's name.
+    """
     return spark.read.text(paths).select(
         F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_name").alias("file_name"),
+        F.regexp_extract("_metadata.file_path", r"([^/]+\.csv)(?:/[^/]*)?$", 1).alias("file_name"),
         F.col("value").alias("line"),
     )
 

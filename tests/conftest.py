@@ -18,7 +18,7 @@ RAW_TABLES = ["station_lines", "reading_lines", "station_revisions"]
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
+        pytest.fail("set TEST_DATA_DIR to the folder of the test tables")
     return root
 
 

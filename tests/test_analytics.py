@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -107,18 +108,23 @@ def test_seasonal_fit_matches_numpy_least_squares(spark, sf001):
 def test_forecast_matches_polyfit(spark, sf001):
     annual = climate.annual_means(spark, sf001)
     pdf = annual.toPandas()
-    for r in models.forecast_next_year(annual).collect():
+    rows = models.forecast_next_year(annual).collect()
+    assert len(rows) == len(pdf[["latitude", "longitude"]].drop_duplicates())
+    for r in rows:
         g = pdf[(pdf.latitude == r.latitude) & (pdf.longitude == r.longitude)]
+        if len(g) < 5:
+            assert r.forecast is None and r.slope_per_decade is None and r.year_count == len(g)
+            continue
         slope, intercept = np.polyfit(g.year.astype(float), g.avg_temperature, 1)
         assert r.forecast_year == g.year.max() + 1 and r.year_count == len(g) >= 5
         assert math.isclose(r.forecast, intercept + slope * r.forecast_year, rel_tol=1e-6, abs_tol=1e-6)
 
 
-def test_climate_zones_cover_every_complete_profile(spark, sf001):
+def test_climate_zones_cover_every_position(spark, sf001):
     located = inputs.located(spark, sf001)
     profiles = models.seasonal_profiles(located).count()
     zones = models.climate_zone_clusters(located, zones=3).toPandas()
-    assert len(zones) == profiles and set(zones.zone) <= {0, 1, 2}
+    assert len(zones) == profiles and set(zones.zone.dropna()) <= {0, 1, 2}
     means = zones.groupby("zone").annual_mean.mean()
     assert list(means.index) == sorted(means.index)
 
@@ -134,3 +140,31 @@ def test_hottest_ranks_keep_ties(spark):
 def test_climate_zones_of_an_empty_record_are_empty(spark, sf001):
     located = inputs.located(spark, sf001).where("false")
     assert models.climate_zone_clusters(located).count() == 0
+
+
+def test_forecast_keeps_a_position_with_a_short_record(spark):
+    annual = spark.createDataFrame([(2000 + i, 1.0, 2.0, 10.0 + i) for i in range(3)],
+                                   "year int, latitude double, longitude double, avg_temperature double")
+    row = models.forecast_next_year(annual).first()
+    assert (row.forecast_year, row.forecast, row.year_count, row.history_mean) == (2003, None, 3, 11.0)
+
+
+def test_heat_waves_are_runs_of_three_hot_days(spark):
+    temperatures = [31.9, 32.0, 33.0, 34.5, 20.0, 35.0, 36.0, 20.0]
+    daily = spark.createDataFrame([(dt.date(2001, 7, 1 + i), 1.0, 2.0, t) for i, t in enumerate(temperatures)],
+                                  "date date, latitude double, longitude double, avg_temperature double")
+    rows = series.heat_wave_runs(daily).select("start_date", "end_date", "days", "peak_mean").collect()
+    assert [tuple(r) for r in rows] == [(dt.date(2001, 7, 2), dt.date(2001, 7, 4), 3, 34.5)]
+
+
+def test_stations_without_readings_are_listed(spark):
+    kept = spark.createDataFrame([("1", ""), ("2", "7"), ("2", "7"), ("3", "")], "stn string, wban string")
+    readings = spark.createDataFrame([("1", ""), ("1", ""), ("3", "9")], "stn string, wban string")
+    rows = quality.stations_without_readings(kept, readings).collect()
+    assert sorted(tuple(r) for r in rows) == [("2", "7", 2), ("3", "", 1)]
+
+
+def test_key_case_is_mapped_character_by_character(spark):
+    keys = spark.createDataFrame([("straße",), ("STRASSE",), ("é",), ("É",), ("ᾳ",), ("ᾼ",), (" 00ab ",)], "k string")
+    found = [r[0] for r in keys.select(quality.normal_key_part("k")).collect()]
+    assert found == ["STRAßE", "STRASSE", "É", "É", "ᾼ", "ᾼ", "AB"]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
@@ -102,3 +104,18 @@ def test_refresh_empties_a_year_that_lost_its_located_readings(spark, tmp_path):
     got = tables.refresh_annual_means_table(spark, new_root, path, 2000, 2001).collect()
     assert [(r.year, r.temperatura_promedio) for r in got] == [(2000, 5.0)]
     assert [r.year for r in spark.read.parquet(path).collect()] == [2000]
+
+
+def test_a_month_merged_again_replaces_its_readings(spark, tmp_path):
+    columns = "batch date, year int, latitude double, longitude double, temperature_sum double, reading_count long"
+    july = dt.date(2016, 7, 1)
+    first = spark.createDataFrame([(None, 2015, 1.0, 2.0, 30.0, 3), (july, 2016, 1.0, 2.0, 10.0, 1)], columns)
+    later = spark.createDataFrame([(july, 2016, 1.0, 2.0, 60.0, 3), (july, 2016, 5.0, 6.0, 7.0, 1)], columns)
+    path = str(tmp_path / "merged")
+    empty = tables.merge_annual_batches(spark, path, first.where("false"))
+    assert empty.count() == 0 and "avg_temperature" in empty.columns
+    tables.merge_annual_batches(spark, path, first)
+    for _ in range(2):
+        rows = tables.merge_annual_batches(spark, path, later).orderBy("year", "latitude").collect()
+        assert [(r.year, r.latitude, r.reading_count, r.avg_temperature, r.last_batch) for r in rows] == [
+            (2015, 1.0, 3, 10.0, None), (2016, 1.0, 3, 20.0, july), (2016, 5.0, 1, 7.0, july)]
