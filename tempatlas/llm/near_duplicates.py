@@ -34,6 +34,8 @@ COUNTERS_PER_ROW = 1 << 12
 SKETCH_BITS = 2048
 # Lists longer than this are compared in chunks, each pair of chunks by a task of its own.
 LIST_CHUNK = 4096
+# So many document ids, of eight bytes each, are broadcast at most.
+BROADCAST_IDS = 1_000_000
 
 
 def counter_of(shingles: np.ndarray) -> np.ndarray:
@@ -235,7 +237,9 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, shingle: int, percent: int,
                 keep.append(100 * both >= percent * (len(one) + len(two) - both))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    members = pairs.select(F.col("a").alias("doc_id")).unionAll(pairs.select("b")).distinct()
+    members = materialize(pairs.select(F.col("a").alias("doc_id")).unionAll(pairs.select("b")).distinct())
+    if members.count() <= BROADCAST_IDS:  # else both sides are shuffled, all texts included
+        members = F.broadcast(members)
     texts = materialize(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(members, "doc_id"))
     both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
         texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
