@@ -13,7 +13,7 @@ import re
 import tempfile
 import uuid
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -28,20 +28,24 @@ from tempatlas.llm.lexicon import Lexicon, write_lexicon
 
 TOKENIZER = "byte_bpe_50k.json"
 LEXICON_WORDS = 40_000
-# Texts are handed back in batches of about so many characters.
+# Texts are encoded and handed back in batches of about so many characters.
 BATCH_CHARS = 1 << 21
-# Words encoded lately are kept by each worker, up to so many.
-RECENT_WORDS = 500_000
+# Each worker keeps the words encoded lately while they take about so many bytes.
+RECENT_BYTES = 100_000_000
+WORD_BYTES = 250
 
 # How byte-level BPE splits a text into pieces; no merge crosses from one to the next.
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# Byte-level BPE never merges across a blank that starts a word, so texts are cut there.
+WORD_START = re.compile(r" (?=\S)")
+BEFORE_WORD = re.compile(r"(?= \S)")
+OTHER_BLANK = re.compile(r" (?:\s|\Z)")
 # Byte-level vocabularies write each byte as one character: printable ones as themselves, the rest from U+0100 on.
 PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 BYTE_OF = {chr(b): b for b in PRINTABLE} | {
     chr(0x100 + n): b for n, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
 
-
 CHARACTER_OF = {b: c for c, b in BYTE_OF.items()}
 
 
@@ -49,26 +53,9 @@ def as_bytes(piece: str) -> bytes:
     return bytes(map(BYTE_OF.__getitem__, piece))
 
 
-class BlankRun(Exception):
-    """A blank that does not start a word."""
-
-
-class WordsAfterBlank(dict):
-    """Packed ids of what stands between two blanks, the first one included; computed when first asked for."""
-
-    def __init__(self, codec: ByteBpe):
-        super().__init__()
-        self.codec = codec
-
-    def __missing__(self, word: str) -> bytes:
-        if not word or word[0].isspace():
-            raise BlankRun
-        packed = b"".join(map(self.codec.piece_ids, self.codec.split(" " + word)))
-        if len(self) >= RECENT_WORDS:
-            self.clear()
-        if len(word) < 64:
-            self[word] = packed
-        return packed
+def words_of(text: str) -> list[str]:
+    """The text cut at every blank that starts a word, without these blanks."""
+    return WORD_START.split(text) if OTHER_BLANK.search(text) else text.split(" ")
 
 
 class ByteBpe:
@@ -76,60 +63,107 @@ class ByteBpe:
 
     def __init__(self, tokenizer_path: str, lexicon_path: str | None = None):
         with open(tokenizer_path, encoding="utf-8") as file:
-            content = file.read()
-        spec = json.loads(content)
-        tokenizer = Tokenizer.from_str(content)
-        self.exact_split = tokenizer.pre_tokenizer.pre_tokenize_str
-        self.merge_characters = tokenizer.model.tokenize
-        self.agreed: set[str] = set()
+            spec = json.load(file)
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         names = sorted(self.special, key=len, reverse=True)
         self.special_split = re.compile("(" + "|".join(map(re.escape, names)) + ")") if names else None
-        texts = {i: as_bytes(piece) for piece, i in spec["model"]["vocab"].items()} | {i: s.encode() for s, i in self.special.items()}
+        texts = {i: as_bytes(piece) for piece, i in spec["model"]["vocab"].items() if piece not in self.special}
+        texts |= {i: s.encode() for s, i in self.special.items()}
         values = [texts.get(i, b"") for i in range(max(texts) + 1)]
         self.sizes = np.array([len(v) for v in values], np.int64)
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.data = np.frombuffer(b"".join(values), np.uint8)
+        tokenizer = Tokenizer.from_str(json.dumps(spec))
+        self.exact_split = tokenizer.pre_tokenizer.pre_tokenize_str
+        self.merge_characters = tokenizer.model.tokenize
+        self.agreed: set[str] = set()
+        self.disputed: set[str] = set()
         self.lexicon = Lexicon(lexicon_path) if lexicon_path else None
-        self.after_blank = WordsAfterBlank(self)
+        self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
 
     def split(self, text: str) -> list[str]:
         """The text's pieces.
 
         Unicode versions differ in which of the newest characters are letters.
-        A text with one that the pattern here and the tokenizer's own splitter
+        A word with one that the pattern here and the tokenizer's own splitter
         treat differently goes through the latter, which is much slower.
         """
-        for c in set(text) - self.agreed:
+        for c in set(text) - self.agreed - self.disputed:
             probe = f"a{c}a {c} 1{c}"
-            if PIECES.findall(probe) != [probe[a:b] for _, (a, b) in self.exact_split(probe)]:
-                return [text[a:b] for _, (a, b) in self.exact_split(text)]
-            self.agreed.add(c)
-        return PIECES.findall(text)
-
-    def merge(self, piece: str) -> list[int]:
-        """The ids of one piece, merged by the tokenizer's rules."""
-        return [token.id for token in self.merge_characters(piece.encode().decode("latin-1").translate(CHARACTER_OF))]
-
-    def piece_ids(self, piece: str) -> bytes:
-        """The ids of one piece as packed integers, from the lexicon or by merging."""
-        ids = self.lexicon.get(piece.encode()) if self.lexicon else None
-        return array("i", self.merge(piece) if ids is None else ids).tobytes()
-
-    def encode(self, text: str) -> np.ndarray:
-        """The text's ids. Where every blank starts a word, no merge crosses a blank, and words are looked up whole."""
+            same = PIECES.findall(probe) == [probe[a:b] for _, (a, b) in self.exact_split(probe)]
+            (self.agreed if same else self.disputed).add(c)
+        if not self.disputed or self.disputed.isdisjoint(text):
+            return PIECES.findall(text)
+        return [piece for word in BEFORE_WORD.split(text) for piece in (
+            PIECES.findall(word) if self.disputed.isdisjoint(word) else [word[a:b] for _, (a, b) in self.exact_split(word)])]
+
+    def merge_piece(self, piece: str) -> bytes:
+        """The packed ids of one piece, merged by the tokenizer's rules."""
+        characters = piece.encode().decode("latin-1").translate(CHARACTER_OF)
+        return array("i", [token.id for token in self.merge_characters(characters)]).tobytes()
+
+    def merge(self, text: str) -> np.ndarray:
+        """The ids of a text without special tokens; each distinct piece is merged once."""
+        pieces = self.split(text)
+        ids = {piece: self.merge_piece(piece) for piece in set(pieces)}
+        return np.frombuffer(b"".join(map(ids.__getitem__, pieces)), np.int32)
+
+    def merge_words(self, words: list[str]) -> Iterator[bytes]:
+        """The packed ids of each word as it stands after a blank; many words are merged in one go."""
+        done = 0
+        while done < len(words):
+            stop = done + 1
+            chars = len(words[done])
+            while stop < len(words) and chars + len(words[stop]) < BATCH_CHARS // 4:
+                chars += len(words[stop])
+                stop += 1
+            some = words[done:stop]
+            ids = self.merge(" " + " ".join(some))
+            # A token belongs to the word in which its bytes end.
+            word_ends = np.cumsum([len(word.encode()) + 1 for word in some])
+            cuts = 4 * np.searchsorted(np.cumsum(self.sizes[ids]), word_ends, side="right")
+            packed, begin = ids.tobytes(), 0
+            for end in cuts.tolist():
+                yield packed[begin:end]
+                begin = end
+            done = stop
+
+    def learn(self, words: Iterable[str]) -> None:
+        """Find the ids of words that follow a blank: those of frequent words in the lexicon, others by merging."""
+        words = set(words)
+        if self.known_bytes > RECENT_BYTES:
+            self.known.clear()
+            self.known_bytes = 0
+        new = list(words.difference(self.known))
+        self.known_bytes += sum(map(len, new)) + WORD_BYTES * len(new)
+        if self.lexicon:
+            found = self.lexicon.find([word.encode() for word in new])
+            self.known.update((word, ids) for word, ids in zip(new, found) if ids is not None)
+            new = [word for word, ids in zip(new, found) if ids is None]
+        self.known.update(zip(new, self.merge_words(new)))
+
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        parts = [[[part] if part in self.special else words_of(part)
+                  for part in (self.special_split.split(text) if self.special_split else [text])] for text in texts]
+        words: set[str] = set()
+        for text in parts:
+            for first, *rest in text:
+                words.update(rest)
+        self.learn(words)
         found = []
-        for part in self.special_split.split(text) if self.special_split else [text]:
-            if part in self.special:
-                found.append(array("i", [self.special[part]]).tobytes())
-                continue
-            first, *words = part.split(" ")
-            try:
-                known = list(map(self.after_blank.__getitem__, words))
-                found += [*map(self.piece_ids, self.split(first)), *known]
-            except BlankRun:
-                found += map(self.piece_ids, self.split(part))
-        return np.frombuffer(b"".join(found), np.int32)
+        for text in parts:
+            packed: list[bytes] = []
+            for first, *rest in text:
+                packed.append(self.first_ids(first))
+                packed += map(self.known.__getitem__, rest)
+            found.append(np.frombuffer(b"".join(packed), np.int32))
+        return found
+
+    def first_ids(self, word: str) -> bytes:
+        """The packed ids of a special token or of what stands before the first word after a blank."""
+        return np.int32(self.special[word]).tobytes() if word in self.special else self.merge(word).tobytes() if word else b""
 
     def token_bytes(self, ids: np.ndarray) -> np.ndarray:
         """The bytes that the tokens stand for, one after the other."""
@@ -154,19 +188,18 @@ def ship(spark: SparkSession, path: str) -> str:
 
 
 def frequent_words(docs: DataFrame, limit: int = LEXICON_WORDS) -> list[str]:
-    """The most frequent runs of letters, counted over all whole texts."""
-    words = docs.select(F.explode(F.split("text", r"[^\p{L}]+")).alias("word")).where("word <> ''")
+    """What stands most often between two blanks, counted over all whole texts."""
+    words = docs.select(F.explode(F.split("text", " ")).alias("word")).where(r"word rlike '^\\S'")
     top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(limit)
     return [row.word for row in top.collect()]
 
 
 def ship_lexicon(docs: DataFrame, tokenizer_path: str) -> str:
-    """Compile the frequent words, as they stand after a blank, and send the file to the executors."""
-    codec = ByteBpe(tokenizer_path)
-    words = [" " + word for word in frequent_words(docs)]
-    entries = {word.encode(): codec.merge(word) for word in words if len(codec.split(word)) == 1}
+    """Compile the frequent words, with their ids after a blank, and send the file to the executors."""
+    words = [word for word in frequent_words(docs) if not word[0].isspace()]
+    ids = ByteBpe(tokenizer_path).merge_words(words)
     path = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="lexicon-")), f"words-{uuid.uuid4().hex}.lexicon")
-    write_lexicon(path, entries or {b" ": codec.merge(" ")})
+    write_lexicon(path, {word.encode(): np.frombuffer(packed, np.int32).tolist() for word, packed in zip(words, ids)})
     return ship(docs.sparkSession, path)
 
 
@@ -189,7 +222,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         codec = shipped_codec(tokenizer, lexicon)
         for batch in batches:
             for part in text_slices(batch, 1):
-                ids = [codec.encode(text or "") for text in part.column(1).to_pylist()]
+                ids = codec.encode_all([text or "" for text in part.column(1).to_pylist()])
                 offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))], names=["doc_id", "ids"])

@@ -13,6 +13,8 @@ from collections.abc import Mapping
 
 import numpy as np
 
+NO_KEY = np.iinfo(np.int32).max
+
 
 def minimal_automaton(words: list[bytes]) -> list[tuple[bool, list[tuple[int, int]]]]:
     """States ``(ends a word, arcs (byte, state))`` for sorted distinct words; the last state is the start."""
@@ -51,45 +53,53 @@ def write_lexicon(path: str, entries: Mapping[bytes, list[int]]) -> None:
     """Compile non-empty byte strings with their token ids into the file ``path``."""
     words = sorted(entries)
     states = minimal_automaton(words)
-    below, first, target, skip, labels = [], [0], [], [], bytearray()
-    for ends, arcs in states:  # a state comes after those it leads to
+    below, keys, target, skip = [], [], [], []
+    for number, (ends, arcs) in enumerate(states):  # a state comes after those it leads to
         count = int(ends)
         for label, state in arcs:
-            labels.append(label)
+            keys.append(number << 8 | label)
             target.append(state)
             skip.append(count)
             count += below[state]
         below.append(count)
-        first.append(len(target))
     starts = np.cumsum([0, *(len(entries[w]) for w in words)])
-    arrays = [first, target, skip, [ends for ends, _ in states], starts, [i for w in words for i in entries[w]]]
+    # A last key above all others keeps every search inside the table.
+    arrays = [[*keys, NO_KEY], target, skip, [ends for ends, _ in states], starts, [i for w in words for i in entries[w]]]
     with open(path, "wb") as file:
-        np.array([len(a) for a in arrays], np.int32).tofile(file)
-        for array in arrays:
+        for array in [[len(a) for a in arrays], *arrays]:
             np.array(array, np.int32).tofile(file)
-        file.write(labels)
 
 
 class Lexicon:
-    """Looks up the ids of a byte string in a lexicon file."""
+    """Looks up the ids of byte strings in a lexicon file."""
 
     def __init__(self, path: str):
         with open(path, "rb") as file:
-            self.file = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
-        sizes = np.frombuffer(self.file, np.int32, 6).tolist()
-        bounds = np.cumsum([6, *sizes]).tolist()
-        parts = [memoryview(self.file)[4 * a:4 * b].cast("i") for a, b in zip(bounds, bounds[1:])]
-        self.first, self.target, self.skip, self.ends, self.starts, self.ids = parts
-        self.labels = 4 * bounds[-1]
-        self.start = sizes[3] - 1
-
-    def get(self, word: bytes) -> list[int] | None:
-        """The word's ids, or nothing when the lexicon does not hold it."""
-        state, number = self.start, 0
-        for at in range(len(word)):
-            arc = self.file.find(word[at:at + 1], self.labels + self.first[state], self.labels + self.first[state + 1])
-            if arc < 0:
-                return None
-            number += self.skip[arc - self.labels]
-            state = self.target[arc - self.labels]
-        return self.ids[self.starts[number]:self.starts[number + 1]].tolist() if self.ends[state] else None
+            numbers = np.frombuffer(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ), np.int32)
+        self.keys, self.target, self.skip, self.ends, self.starts, self.ids = np.split(
+            numbers[6:], np.cumsum(numbers[:5]))
+
+    def find(self, words: list[bytes]) -> list[bytes | None]:
+        """Each word's ids as packed integers, or nothing when the lexicon does not hold it.
+
+        All words go through the automaton together, one byte at a time, and
+        drop out where no arc leads on.
+        """
+        sizes = np.array([len(word) for word in words], np.int64)
+        begins, data = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(words), np.uint8)
+        states, numbers = np.full(len(words), len(self.ends) - 1, np.int32), np.zeros(len(words), np.int64)
+        found: list[bytes | None] = [None] * len(words)
+        going, depth = np.arange(len(words)), 0
+        while len(going):
+            ended = sizes[going] == depth
+            for word in going[ended & (self.ends[states[going]] == 1)].tolist():
+                found[word] = self.ids[self.starts[numbers[word]]:self.starts[numbers[word] + 1]].tobytes()
+            going = going[~ended]
+            keys = states[going] << 8 | data[begins[going] + depth]
+            arcs = np.searchsorted(self.keys, keys)
+            leads_on = self.keys[arcs] == keys
+            going, arcs = going[leads_on], arcs[leads_on]
+            numbers[going] += self.skip[arcs]
+            states[going] = self.target[arcs]
+            depth += 1
+        return found

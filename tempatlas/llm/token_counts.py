@@ -19,10 +19,10 @@ from tempatlas.llm.bpe import TOKENIZER, ByteBpe, ship, ship_lexicon, shipped_co
 COLUMNS = ["doc_id", "section", "first_char", "n_chars", "n_tokens", "n_crossing"]
 
 
-def section_counts(codec: ByteBpe, text: str) -> np.ndarray:
+def section_counts(codec: ByteBpe, text: str, ids: np.ndarray) -> np.ndarray:
     """A row per line of the text (with its line end): the columns after ``doc_id``."""
     data = np.frombuffer(text.encode(), np.uint8)
-    ends = np.cumsum(codec.sizes[codec.encode(text)])
+    ends = np.cumsum(codec.sizes[ids])
     begins = np.concatenate([np.zeros(min(1, len(ends)), np.int64), ends[:-1]])
     starts = np.concatenate([[0], np.flatnonzero(data == 0x0A) + 1])
     starts = starts[starts < len(data)]
@@ -46,7 +46,8 @@ def section_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         codec = shipped_codec(tokenizer, lexicon)
         for batch in batches:
             for part in text_slices(batch, 1):
-                rows = [section_counts(codec, text or "") for text in part.column(1).to_pylist()]
+                texts = [text or "" for text in part.column(1).to_pylist()]
+                rows = [section_counts(codec, text, ids) for text, ids in zip(texts, codec.encode_all(texts))]
                 ids = part.column(0).take(pa.array(np.repeat(np.arange(len(rows)), [len(r) for r in rows])))
                 yield pa.RecordBatch.from_arrays([ids, *map(pa.array, np.concatenate(rows).T.astype(np.int64))], names=COLUMNS)
 
