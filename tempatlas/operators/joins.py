@@ -3,22 +3,21 @@
 The station catalogue grows with the data, so it is broadcast only after a
 cheap aggregate over its (already projected) rows proves it small. Beyond the
 limit the join shuffles, and a key holding a large share of the fact rows (a
-station that reports many times a day) must not land in one task: the fact
-rows are spread over ``SALT_BUCKETS`` buckets by a hash of their content
-(deterministic, so a retried task sees the same buckets), and every dimension
-row is copied into each bucket. Adaptive execution may split skewed
-partitions further.
+station that reports many times a day) must not land in one task. Each key's
+share is measured: a key with the rows of ``n`` average partitions is spread
+over ``n`` buckets by a hash of the rows' content (deterministic, so a retried
+task sees the same buckets), and only such a key's dimension rows are copied.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
+
+from tempatlas.session import materialize
 
 # Largest dimension broadcast to every executor: rows and estimated bytes.
 BROADCAST_ROW_LIMIT = 2_000_000
 BROADCAST_BYTE_LIMIT = 128 * 1024 * 1024
-# Buckets a hot join key is spread over when the dimension cannot be broadcast.
-SALT_BUCKETS = 16
 
 
 def estimated_bytes(df: DataFrame) -> tuple[int, int]:
@@ -37,30 +36,40 @@ def is_broadcastable(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT,
     return n <= row_limit and size <= byte_limit
 
 
-def join_dimension(fact: DataFrame, dim: DataFrame, on: list[str] | Column,
+def join_dimension(fact: DataFrame, dim: DataFrame, on: list[str],
                    how: str = "inner", row_limit: int = BROADCAST_ROW_LIMIT,
                    byte_limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
     """Join ``fact`` to ``dim``, broadcasting ``dim`` only when it is measured small.
 
-    Otherwise an equi-join on column names is salted (see the module notes);
-    a join on a general condition is left to adaptive skew handling.
+    Otherwise the join is salted (see the module notes).
     """
     if is_broadcastable(dim, row_limit, byte_limit):
         return fact.join(F.broadcast(dim), on, how)
-    if isinstance(on, list) and how in ("inner", "left", "left_outer", "left_semi", "left_anti"):
-        return salted_join(fact, dim, on, how)
-    return fact.join(dim, on, how)
+    return salted_join(fact, dim, on, how)
+
+
+def hot_keys(fact: DataFrame, on: list[str]) -> DataFrame:
+    """Keys with more rows than an average shuffle partition, and the ``_buckets`` each is spread over.
+
+    At most as many keys as there are shuffle partitions can be that frequent.
+    """
+    counts = materialize(fact.groupBy(*on).agg(F.count(F.lit(1)).alias("_n")))
+    rows = counts.agg(F.sum("_n")).first()[0] or 0
+    share = F.col("_n") * int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return counts.where(share > rows).select(*on, F.ceil(share / F.lit(max(rows, 1))).alias("_buckets"))
 
 
-def salted_join(fact: DataFrame, dim: DataFrame, on: list[str], how: str = "inner",
-                buckets: int = SALT_BUCKETS) -> DataFrame:
-    """Equi-join with each fact key spread over ``buckets`` shuffle partitions.
+def salted_join(fact: DataFrame, dim: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Equi-join with the rows of each hot fact key spread over several buckets.
 
-    Each fact row goes to the bucket given by a hash of its content; each
-    dimension row is copied to every bucket, so every fact row still meets
-    all dimension rows of its key, exactly once.
+    Each fact row goes to the bucket given by a hash of its content; a hot
+    key's dimension rows are copied to each of its buckets, so every fact row
+    still meets all dimension rows of its key, exactly once.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(buckets))
-    salted_fact = fact.withColumn("_salt", salt)
-    salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))))
+    hot = F.broadcast(hot_keys(fact, on))
+    buckets = F.coalesce("_buckets", F.lit(1))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), buckets)
+    salted_fact = fact.join(hot, on, "left").withColumn("_salt", salt).drop("_buckets")
+    salted_dim = dim.join(hot, on, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0).cast("long"), buckets - 1))).drop("_buckets")
     return salted_fact.join(salted_dim, [*on, "_salt"], how).drop("_salt")

@@ -12,6 +12,7 @@ import math
 from pyspark.sql import DataFrame, functions as F
 
 from tempatlas.functions.geo import EARTH_RADIUS_KM, cube_side, haversine_km, home_cube, neighbour_cubes
+from tempatlas.operators.components import smallest_reachable
 from tempatlas.operators.joins import join_dimension
 from tempatlas.session import materialize
 
@@ -103,41 +104,16 @@ def results_union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Connected components: each node labelled with its component's smallest node.
-
-    Min-label propagation with pointer jumping: each round a node takes the
-    smallest label among itself and its neighbours, then the label of its
-    label. Rounds stop when no label changes; each round's labels are
-    checkpointed, so lineage stays short.
-    """
-    node = F.struct(*POSITION)
-    labels = materialize(nodes.select(node.alias("node"), node.alias("label")))
-    first = F.struct(F.col("latitude1").alias("latitude"), F.col("longitude1").alias("longitude"))
-    second = F.struct(F.col("latitude2").alias("latitude"), F.col("longitude2").alias("longitude"))
-    both = edges.select(first.alias("a"), second.alias("b"))
-    both = materialize(both.unionByName(both.select(F.col("b").alias("a"), F.col("a").alias("b"))))
-    while True:
-        proposals = both.join(labels.withColumnRenamed("node", "a"), "a").select(
-            F.col("b").alias("node"), "label")
-        spread = labels.unionByName(proposals).groupBy("node").agg(F.min("label").alias("label"))
-        parent = spread.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = spread.join(parent, "label", "left").select(
-            "node", F.least("label", F.coalesce("grand", "label")).alias("label"))
-        jumped = materialize(jumped)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels
-
-
 def proximity_groups(positions: DataFrame, km: float = 25.0) -> DataFrame:
     """Positions grouped by chains of neighbours within ``km``; group named by its smallest position."""
-    edges = positions_within_radius(positions, km)
-    labels = connected_groups(positions, edges)
+    position = F.struct(*POSITION)
+    links = positions_within_radius(positions, km).select(
+        F.struct(F.col("latitude1").alias("latitude"), F.col("longitude1").alias("longitude")).alias("a"),
+        F.struct(F.col("latitude2").alias("latitude"), F.col("longitude2").alias("longitude")).alias("b"))
+    labels = materialize(positions.select(position.alias("node")).join(smallest_reachable(links), "node", "left").select(
+        "node", F.coalesce("label", "node").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(
+    return join_dimension(labels, sizes, ["label"]).select(
         F.col("node.latitude").alias("latitude"), F.col("node.longitude").alias("longitude"),
         F.col("label.latitude").alias("group_latitude"), F.col("label.longitude").alias("group_longitude"),
         "group_size")
