@@ -15,6 +15,7 @@ import uuid
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,7 @@ BYTE_OF = {chr(b): b for b in PRINTABLE} | {
     chr(0x100 + n): b for n, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
 
 CHARACTER_OF = {b: c for c, b in BYTE_OF.items()}
+TOKEN_ID = attrgetter("id")
 
 
 def as_bytes(piece: str) -> bytes:
@@ -98,15 +100,13 @@ class ByteBpe:
         return [piece for word in BEFORE_WORD.split(text) for piece in (
             PIECES.findall(word) if self.disputed.isdisjoint(word) else [word[a:b] for _, (a, b) in self.exact_split(word)])]
 
-    def merge_piece(self, piece: str) -> bytes:
-        """The packed ids of one piece, merged by the tokenizer's rules."""
-        characters = piece.encode().decode("latin-1").translate(CHARACTER_OF)
-        return array("i", [token.id for token in self.merge_characters(characters)]).tobytes()
-
     def merge(self, text: str) -> np.ndarray:
-        """The ids of a text without special tokens; each distinct piece is merged once."""
+        """The ids of a text without special tokens, by the tokenizer's merge rules; each distinct piece is merged once."""
         pieces = self.split(text)
-        ids = {piece: self.merge_piece(piece) for piece in set(pieces)}
+        distinct = list(set(pieces))
+        # No UTF-8 text holds the byte FF, so it can part the pieces while all are rewritten together.
+        characters = b"\xff".join(map(str.encode, distinct)).decode("latin-1").translate(CHARACTER_OF).split(CHARACTER_OF[0xFF])
+        ids = {piece: array("i", map(TOKEN_ID, self.merge_characters(c))).tobytes() for piece, c in zip(distinct, characters)}
         return np.frombuffer(b"".join(map(ids.__getitem__, pieces)), np.int32)
 
     def merge_words(self, words: list[str]) -> Iterator[bytes]:
