@@ -1,8 +1,10 @@
 """Aggregations of located readings per year, month, date and rounded position.
 
-All of them are hash aggregations with map-side partial aggregation, so a
-position (or station) holding a large share of the readings becomes one partial
-row per task before the shuffle. Window functions only ever run over series
+Means start from ``totals``: sums and counts per station key and period, which
+are made before the readings are located (see ``locate_totals``). All are hash
+aggregations with map-side partial aggregation, so a position (or station)
+holding a large share of the readings becomes one partial row per task before
+the shuffle. Window functions only ever run over series
 that were aggregated first (one row per position and year, or per position and
 date), so no window partition grows with the number of readings.
 """
@@ -23,63 +25,77 @@ def _year(col: str = "date"):
     return F.year(col).cast("int")
 
 
-def annual_sums(located: DataFrame) -> DataFrame:
+def _mean():
+    return F.sum("temperature_sum") / F.sum("reading_count")
+
+
+def annual_sums(totals: DataFrame) -> DataFrame:
     """Per year and position: unrounded mean, sum and count of temperature_c."""
-    return located.groupBy(_year().alias("year"), *POSITION).agg(
-        F.sum("temperature_c").alias("temperature_sum"),
-        F.count(F.lit(1)).alias("reading_count"),
+    return totals.groupBy(_year().alias("year"), *POSITION).agg(
+        F.sum("temperature_sum").alias("temperature_sum"),
+        F.sum("reading_count").alias("reading_count"),
     ).withColumn("annual_mean", F.col("temperature_sum") / F.col("reading_count"))
 
 
-def annual_means(located: DataFrame) -> DataFrame:
+def annual_means(totals: DataFrame) -> DataFrame:
     """``year, latitude, longitude, avg_temperature, reading_count``, mean report-rounded."""
-    return annual_sums(located).select(
+    return annual_sums(totals).select(
         "year", *POSITION, report_round(F.col("annual_mean")).alias("avg_temperature"),
         "reading_count")
 
 
-def annual_location_means(located: DataFrame) -> DataFrame:
+def annual_location_means(totals: DataFrame) -> DataFrame:
     """``year, location struct<latitude, longitude>, avg_temperature``."""
-    return with_location_struct(annual_means(located).drop("reading_count")).select(
+    return with_location_struct(annual_means(totals).drop("reading_count")).select(
         "year", "location", "avg_temperature")
 
 
-def decadal_means(located: DataFrame) -> DataFrame:
+def decadal_means(totals: DataFrame) -> DataFrame:
     """Mean per decade and position over all located readings of the decade.
 
     Built from the annual sums, so the decade grouping runs over one row per
     year and position; ``year_count`` counts the years with data.
     """
-    sums = annual_sums(located)
+    sums = annual_sums(totals)
     return sums.groupBy((F.floor(F.col("year") / 10) * 10).cast("int").alias("decade"), *POSITION).agg(
-        report_round(F.sum("temperature_sum") / F.sum("reading_count")).alias("avg_temperature"),
+        report_round(_mean()).alias("avg_temperature"),
         F.sum("reading_count").alias("reading_count"),
         F.count(F.lit(1)).alias("year_count"),
     )
 
 
-def monthly_location_means(located: DataFrame) -> DataFrame:
+def monthly_location_means(totals: DataFrame) -> DataFrame:
     """Report-rounded mean and count per year, month and position."""
-    return located.groupBy(_year().alias("year"), F.month("date").alias("month"), *POSITION).agg(
-        report_round(F.avg("temperature_c")).alias("avg_temperature"),
-        F.count(F.lit(1)).alias("reading_count"),
+    return totals.groupBy(_year().alias("year"), F.month("date").alias("month"), *POSITION).agg(
+        report_round(_mean()).alias("avg_temperature"),
+        F.sum("reading_count").alias("reading_count"),
     )
 
 
-def monthly_means(located: DataFrame) -> DataFrame:
+def monthly_means(totals: DataFrame) -> DataFrame:
     """Unrounded monthly means: ``year, month, latitude, longitude, monthly_mean``."""
-    return located.groupBy(_year().alias("year"), F.month("date").alias("month"), *POSITION).agg(
-        F.avg("temperature_c").alias("monthly_mean"))
+    return totals.groupBy(_year().alias("year"), F.month("date").alias("month"), *POSITION).agg(
+        _mean().alias("monthly_mean"))
 
 
-def daily_location_means(located: DataFrame) -> DataFrame:
+def daily_location_means(totals: DataFrame) -> DataFrame:
     """``date, latitude, longitude, avg_temperature, reading_count``, unrounded."""
-    return located.groupBy("date", *POSITION).agg(
-        F.avg("temperature_c").alias("avg_temperature"),
-        F.count(F.lit(1)).alias("reading_count"),
+    return totals.groupBy("date", *POSITION).agg(
+        _mean().alias("avg_temperature"),
+        F.sum("reading_count").alias("reading_count"),
     )
 
 
+def first_dates(readings: DataFrame) -> DataFrame:
+    """The earliest reading of each distinct temperature per station key and year."""
+    return readings.groupBy("stn", "wban", _year().alias("year"), "temperature_c").agg(F.min("date").alias("date")).drop("year")
+
+
+def daily_highs(readings: DataFrame) -> DataFrame:
+    """The highest temperature per station key and date."""
+    return readings.groupBy("stn", "wban", "date").agg(F.max("temperature_c").alias("temperature_c"))
+
+
 def annual_extremes(located: DataFrame) -> DataFrame:
     """Lowest and highest reading per year and position, each with its earliest date.
 
@@ -98,9 +114,9 @@ def annual_extremes(located: DataFrame) -> DataFrame:
         (-F.col("hi.t")).alias("max_temperature"), F.col("hi.d").alias("max_date"))
 
 
-def annual_means_day_weighted(located: DataFrame) -> DataFrame:
+def annual_means_day_weighted(totals: DataFrame) -> DataFrame:
     """Mean of daily means per year and position, so every day weighs the same."""
-    daily = daily_location_means(located)
+    daily = daily_location_means(totals)
     return daily.groupBy(_year().alias("year"), *POSITION).agg(
         report_round(F.avg("avg_temperature")).alias("avg_temperature"),
         F.count(F.lit(1)).alias("day_count"),
@@ -117,13 +133,13 @@ def latitude_band(col: str = "latitude"):
     return (F.floor(F.col(col) / 10) * 10).cast("int")
 
 
-def _band_totals(located: DataFrame, with_longitude: bool) -> DataFrame:
+def _band_totals(totals: DataFrame, with_longitude: bool) -> DataFrame:
     """Sums and counts per year and band, the fine level the rollup and cube start from."""
     bands = [latitude_band().alias("lat_band")]
     if with_longitude:
         bands.append(latitude_band("longitude").alias("lon_band"))
-    return located.groupBy(_year().alias("year"), *bands).agg(
-        F.sum("temperature_c").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    return totals.groupBy(_year().alias("year"), *bands).agg(
+        F.sum("temperature_sum").alias("_sum"), F.sum("reading_count").alias("_n"))
 
 
 def _grouped_means(grouped) -> DataFrame:
@@ -133,43 +149,48 @@ def _grouped_means(grouped) -> DataFrame:
     )
 
 
-def latitude_band_rollup(located: DataFrame) -> DataFrame:
+def latitude_band_rollup(totals: DataFrame) -> DataFrame:
     """Means per (year, 10-degree band), per year, and overall (ROLLUP).
 
     The readings are first reduced to sums and counts per year and band, so
     the rollup's row expansion works on that small table, not on readings.
     """
-    return _grouped_means(_band_totals(located, False).rollup("year", "lat_band"))
+    return _grouped_means(_band_totals(totals, False).rollup("year", "lat_band"))
 
 
-def grid_cell_cube(located: DataFrame) -> DataFrame:
+def grid_cell_cube(totals: DataFrame) -> DataFrame:
     """Counts and means over every grouping of year, latitude band and longitude band (CUBE).
 
     As for the rollup, the eight-way expansion runs over per-cell sums and
     counts rather than over the readings.
     """
-    return _grouped_means(_band_totals(located, True).cube("year", "lat_band", "lon_band"))
+    return _grouped_means(_band_totals(totals, True).cube("year", "lat_band", "lon_band"))
 
 
-def monthly_normals(located: DataFrame, first_year: int = BASELINE_FIRST,
+def monthly_normals(totals: DataFrame, first_year: int = BASELINE_FIRST,
                     last_year: int = BASELINE_LAST, min_years: int = BASELINE_MIN_YEARS) -> DataFrame:
     """Mean of monthly means per position and calendar month over a base period."""
-    monthly = monthly_means(located.where(F.year("date").between(first_year, last_year)))
+    monthly = monthly_means(totals.where(F.year("date").between(first_year, last_year)))
     return monthly.groupBy(*POSITION, "month").agg(
         F.avg("monthly_mean").alias("normal"), F.count(F.lit(1)).alias("year_count"),
     ).where(F.col("year_count") >= min_years).select(
         *POSITION, "month", report_round(F.col("normal")).alias("normal"), "year_count")
 
 
-def monthly_anomalies(located: DataFrame, first_year: int = BASELINE_FIRST,
-                      last_year: int = BASELINE_LAST, min_years: int = BASELINE_MIN_YEARS) -> DataFrame:
+def monthly_anomalies(totals: DataFrame) -> DataFrame:
+    """Each monthly mean minus its position's normal for that calendar month."""
+    return anomalies_of_monthly_means(monthly_means(totals))
+
+
+def anomalies_of_monthly_means(monthly: DataFrame, first_year: int = BASELINE_FIRST,
+                               last_year: int = BASELINE_LAST, min_years: int = BASELINE_MIN_YEARS) -> DataFrame:
     """Each monthly mean minus its position's normal for that calendar month.
 
     Normals are the unrounded base-period means of monthly means (positions
     and months with fewer than ``min_years`` base years have none, and no
     anomalies). Both sides are aggregates, so the join is between small tables.
     """
-    monthly = materialize(monthly_means(located))
+    monthly = materialize(monthly)
     normals = monthly.where(F.col("year").between(first_year, last_year)).groupBy(*POSITION, "month").agg(
         F.avg("monthly_mean").alias("normal"), F.count(F.lit(1)).alias("years"),
     ).where(F.col("years") >= min_years).drop("years")
@@ -178,9 +199,9 @@ def monthly_anomalies(located: DataFrame, first_year: int = BASELINE_FIRST,
         (F.col("monthly_mean") - F.col("normal")).alias("anomaly"))
 
 
-def annual_seasonal_amplitude(located: DataFrame) -> DataFrame:
+def annual_seasonal_amplitude(totals: DataFrame) -> DataFrame:
     """Warmest minus coldest monthly mean per year and position with all twelve months."""
-    monthly = monthly_means(located)
+    monthly = monthly_means(totals)
     warm = F.max(F.struct(F.col("monthly_mean").alias("m"), (-F.col("month")).alias("neg_month")))
     cold = F.min(F.struct(F.col("monthly_mean").alias("m"), F.col("month").alias("month")))
     return monthly.groupBy("year", *POSITION).agg(
@@ -192,10 +213,9 @@ def annual_seasonal_amplitude(located: DataFrame) -> DataFrame:
         F.col("c.month").alias("coldest_month"))
 
 
-def pooled_position_disagreement(located: DataFrame) -> DataFrame:
+def pooled_position_disagreement(totals: DataFrame) -> DataFrame:
     """Spread of the per-key annual means at positions shared by several keys."""
-    per_key = located.groupBy(_year().alias("year"), *POSITION, "stn", "wban").agg(
-        F.avg("temperature_c").alias("key_mean"))
+    per_key = totals.groupBy(_year().alias("year"), *POSITION, "stn", "wban").agg(_mean().alias("key_mean"))
     return per_key.groupBy("year", *POSITION).agg(
         F.count(F.lit(1)).alias("key_count"),
         report_round(F.max("key_mean") - F.min("key_mean")).alias("spread"),

@@ -24,6 +24,20 @@ def locate_readings(readings: DataFrame, stations: DataFrame) -> DataFrame:
     return join_dimension(readings, dim, KEY)
 
 
+def locate_totals(readings: DataFrame, stations: DataFrame, period: str) -> DataFrame:
+    """Sums and counts of temperature_c per station key and period, joined to kept stations.
+
+    ``period`` is ``day``, ``month`` or ``year``. The readings are summed up
+    before the join, so it meets one row per key and period however often a
+    station reports. Columns: ``stn, wban, date`` (the period's first day),
+    ``temperature_sum, reading_count`` and the position.
+    """
+    date = F.col("date") if period == "day" else F.trunc("date", period)
+    totals = readings.groupBy(*KEY, date.alias("date")).agg(
+        F.sum("temperature_c").alias("temperature_sum"), F.count(F.lit(1)).alias("reading_count"))
+    return locate_readings(totals, stations)
+
+
 def located_view(located: DataFrame) -> DataFrame:
     """The public shape of located readings: ``date, latitude, longitude, temperature_c``."""
     return located.select("date", *POSITION, "temperature_c")

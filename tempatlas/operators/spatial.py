@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tempatlas.functions.geo import EARTH_RADIUS_KM, cube_side, haversine_km, home_cube, neighbour_cubes
 from tempatlas.operators.components import smallest_reachable
@@ -22,10 +22,14 @@ HALF_CIRCUMFERENCE_KM = 20_015.1
 GRID_STEP_DEG = 5.0
 
 
+def in_range() -> Column:
+    """True for a position that exists on the globe."""
+    return F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
+
+
 def valid_positions(kept: DataFrame) -> DataFrame:
     """Distinct rounded positions of kept lines, with latitude and longitude in range."""
-    return kept.select(*POSITION).where(
-        F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)).distinct()
+    return kept.select(*POSITION).where(in_range()).distinct()
 
 
 def close_pairs(left: DataFrame, right: DataFrame, km: float) -> DataFrame:

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tempatlas.operators import aggregates as agg
-from tempatlas.operators import models, series
-from tempatlas.operators.locate import located_query, locate_readings, report_round_sql
+from tempatlas.operators import departures, models, series
+from tempatlas.operators.locate import located_query, locate_readings, locate_totals, report_round_sql
 from tempatlas.operators.outliers import flag_outlier_readings as flag_outliers
 from tempatlas.operators.readings import parse_reading_lines, valid_readings
 from tempatlas.plans import inputs
@@ -23,43 +23,44 @@ def annual_location_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean °C per year and rounded position over every file (invalid lines skipped), the
     position kept as a nested record; the means feed the annual report and the trend jobs.
     """
-    return agg.annual_location_means(inputs.located(spark, tables_dir))
+    return agg.annual_location_means(inputs.located_totals(spark, tables_dir, "year"))
 
 
 def annual_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Annual means with their reading counts, flat position columns."""
-    return agg.annual_means(inputs.located(spark, tables_dir))
+    return agg.annual_means(inputs.located_totals(spark, tables_dir, "year"))
 
 
 def decadal_location_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean °C per decade and rounded position, with the readings and years behind it."""
-    return agg.decadal_means(inputs.located(spark, tables_dir))
+    return agg.decadal_means(inputs.located_totals(spark, tables_dir, "year"))
 
 
 def monthly_location_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean °C and reading count per year, month and rounded position, for seasonal views."""
-    return agg.monthly_location_means(inputs.located(spark, tables_dir))
+    return agg.monthly_location_means(inputs.located_totals(spark, tables_dir, "month"))
 
 
 def daily_location_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unrounded mean °C and reading count per date and rounded position; the daily series the
     series analytics start from.
     """
-    return agg.daily_location_means(inputs.located(spark, tables_dir))
+    return agg.daily_location_means(inputs.located_totals(spark, tables_dir, "day"))
 
 
 def annual_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lowest and highest reading per year and rounded position with the earliest date each
     occurs; placeholders included, so they show up here.
     """
-    return agg.annual_extremes(inputs.located(spark, tables_dir))
+    rd = agg.first_dates(inputs.readings(spark, tables_dir))
+    return agg.annual_extremes(locate_readings(rd, inputs.stations(spark, tables_dir)))
 
 
 def annual_means_day_weighted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Annual means that weigh each day equally (mean of daily means), so stations reporting
     many times a day do not dominate.
     """
-    return agg.annual_means_day_weighted(inputs.located(spark, tables_dir))
+    return agg.annual_means_day_weighted(inputs.located_totals(spark, tables_dir, "day"))
 
 
 def annual_means_without_placeholders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,7 +68,7 @@ def annual_means_without_placeholders(spark: SparkSession, tables_dir: str) -> D
     locating.
     """
     rd = agg.without_placeholders(inputs.readings(spark, tables_dir))
-    return agg.annual_means(locate_readings(rd, inputs.stations(spark, tables_dir)))
+    return agg.annual_means(locate_totals(rd, inputs.stations(spark, tables_dir), "year"))
 
 
 def annual_means_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,42 +76,42 @@ def annual_means_deduplicated(spark: SparkSession, tables_dir: str) -> DataFrame
     lines = read_reading_lines(spark, tables_dir).dropDuplicates(["file_name", "line"])
     rd = valid_readings(parse_reading_lines(lines))
     st = inputs.stations(spark, tables_dir).select("stn", "wban", "latitude", "longitude").distinct()
-    return agg.annual_means(locate_readings(rd, st))
+    return agg.annual_means(locate_totals(rd, st, "year"))
 
 
 def latitude_band_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Means and counts per year and 10-degree latitude band, with yearly subtotals and a grand
     total.
     """
-    return agg.latitude_band_rollup(inputs.located(spark, tables_dir))
+    return agg.latitude_band_rollup(inputs.located_totals(spark, tables_dir, "year"))
 
 
 def grid_cell_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Means and counts over every combination of year, latitude band and longitude band (null
     meaning all).
     """
-    return agg.grid_cell_cube(inputs.located(spark, tables_dir))
+    return agg.grid_cell_cube(inputs.located_totals(spark, tables_dir, "year"))
 
 
 def monthly_normals_1981_2010(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly climate normals per position: the mean of the 1981-2010 monthly means, where at
     least 20 years exist.
     """
-    return agg.monthly_normals(inputs.located(spark, tables_dir))
+    return agg.monthly_normals(inputs.located_totals(spark, tables_dir, "month"))
 
 
 def annual_seasonal_amplitude(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Warmest minus coldest monthly mean per year and position with all twelve months, and
     where each falls.
     """
-    return agg.annual_seasonal_amplitude(inputs.located(spark, tables_dir))
+    return agg.annual_seasonal_amplitude(inputs.located_totals(spark, tables_dir, "month"))
 
 
 def pooled_position_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far the annual means of the station keys pooled at one position differ (max minus
     min).
     """
-    return agg.pooled_position_disagreement(inputs.located(spark, tables_dir))
+    return agg.pooled_position_disagreement(inputs.located_totals(spark, tables_dir, "year"))
 
 
 def hottest_locations_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,7 +126,7 @@ def coldest_locations_per_year(spark: SparkSession, tables_dir: str) -> DataFram
 
 def monthly_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each position's monthly means against its 1981-2010 normal for the calendar month."""
-    return agg.monthly_anomalies(inputs.located(spark, tables_dir))
+    return agg.monthly_anomalies(inputs.located_totals(spark, tables_dir, "month"))
 
 
 def year_over_year_change(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,7 +145,7 @@ def annual_anomaly_vs_baseline(spark: SparkSession, tables_dir: str) -> DataFram
     """Each annual mean minus its position's 1981-2010 baseline, for positions with at least 20
     base years.
     """
-    return agg.anomaly_vs_baseline(agg.annual_sums(inputs.located(spark, tables_dir)))
+    return agg.anomaly_vs_baseline(agg.annual_sums(inputs.located_totals(spark, tables_dir, "year")))
 
 
 def approx_median_by_position(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,7 +159,7 @@ def approx_temperature_quantiles_by_year(spark: SparkSession, tables_dir: str) -
 
 
 def _daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return agg.daily_location_means(inputs.located(spark, tables_dir))
+    return agg.daily_location_means(inputs.located_totals(spark, tables_dir, "day"))
 
 
 def degree_days(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -187,7 +188,8 @@ def rolling_7day_means(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def record_high_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dates whose highest reading beats every earlier date at the position."""
-    return series.record_high_days(inputs.located(spark, tables_dir))
+    rd = agg.daily_highs(inputs.readings(spark, tables_dir))
+    return series.record_high_days(locate_readings(rd, inputs.stations(spark, tables_dir)))
 
 
 def gap_fill_daily_means(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -210,7 +212,7 @@ def flag_outlier_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def climate_zone_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positions clustered into climate zones by their twelve monthly normals."""
-    return models.climate_zone_clusters(inputs.located(spark, tables_dir))
+    return models.climate_zone_clusters(inputs.located_totals(spark, tables_dir, "month"))
 
 
 def forecast_next_year_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -218,6 +220,20 @@ def forecast_next_year_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.forecast_next_year(annual_means(spark, tables_dir))
 
 
+def monthly_means_without_placeholders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unrounded monthly mean per position, the 9999.9 °F placeholder readings left out."""
+    rd = agg.without_placeholders(inputs.readings(spark, tables_dir))
+    return agg.monthly_means(locate_totals(rd, inputs.stations(spark, tables_dir), "month"))
+
+
+def station_series_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The year in which each position's series most likely jumps, as after a station move or a
+    sensor change.
+    """
+    return departures.series_breaks(departures.monthly_departures(
+        monthly_means_without_placeholders(spark, tables_dir)))
+
+
 # DuckDB statements of the same results, over views named after the raw tables;
 # the tests run them as an independent check of the Spark plans.
 _R = report_round_sql
@@ -410,3 +426,32 @@ SELECT CAST(floor(year(date) / 10) * 10 AS INTEGER) AS decade, latitude, longitu
        {_R('avg(temperature_c)')} AS avg_temperature, count(*) AS reading_count,
        count(DISTINCT year(date)) AS year_count
 FROM located GROUP BY ALL""")
+
+# Monthly departures of every position, from readings that are not placeholders.
+DEPARTURES_SQL = """
+monthly AS (
+  SELECT CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month, latitude, longitude,
+         avg(temperature_c) AS mm
+  FROM located WHERE temperature_f <> 9999.9 GROUP BY ALL),
+departures AS (
+  SELECT m.year, m.month, m.latitude, m.longitude, m.mm - c.usual AS departure
+  FROM monthly m JOIN (SELECT latitude, longitude, month, avg(mm) AS usual FROM monthly GROUP BY ALL) c
+    ON m.latitude = c.latitude AND m.longitude = c.longitude AND m.month = c.month)"""
+
+STATION_SERIES_BREAKS_SQL = located_query("""
+SELECT latitude, longitude, arg_min(break_year, k) AS break_year, max(t) AS statistic, arg_min(shift, k) AS shift, max(n) AS year_count
+FROM (SELECT *, max(round(t, 9)) OVER (PARTITION BY latitude, longitude) AS top
+      FROM (SELECT a.latitude, a.longitude, a.k, a.n, min(b.year) FILTER (WHERE b.k > a.k) AS break_year,
+                   avg(b.v) FILTER (WHERE b.k > a.k) - avg(b.v) FILTER (WHERE b.k <= a.k) AS shift,
+                   a.k * pow(avg(b.z) FILTER (WHERE b.k <= a.k), 2)
+                     + (a.n - a.k) * pow(avg(b.z) FILTER (WHERE b.k > a.k), 2) AS t
+            FROM series a JOIN series b ON a.latitude = b.latitude AND a.longitude = b.longitude
+            WHERE a.k < a.n GROUP BY a.latitude, a.longitude, a.k, a.n))
+WHERE round(t, 9) = top GROUP BY latitude, longitude""", after=DEPARTURES_SQL.strip() + """,
+annual AS (SELECT latitude, longitude, year, avg(departure) AS v FROM departures GROUP BY ALL),
+series AS (
+  SELECT *, (v - avg(v) OVER p) / stddev_samp(v) OVER p AS z, row_number() OVER (p ORDER BY year) AS k, count(*) OVER p AS n
+  FROM annual
+  WHERE (latitude, longitude) IN (SELECT (latitude, longitude) FROM annual GROUP BY latitude, longitude
+                                  HAVING count(*) >= 10 AND max(v) > min(v))
+  WINDOW p AS (PARTITION BY latitude, longitude))""")

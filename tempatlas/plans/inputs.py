@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tempatlas.operators.locate import locate_readings
+from tempatlas.operators.locate import locate_readings, locate_totals
 from tempatlas.operators.readings import parse_reading_lines, valid_readings
 from tempatlas.operators.stations import kept_stations, parse_station_lines
 from tempatlas.sources.tables import read_reading_lines, read_station_lines
@@ -43,3 +43,8 @@ def located(spark: SparkSession, tables_dir: str, reading_filter=None) -> DataFr
     if reading_filter is not None:
         rd = rd.where(reading_filter)
     return locate_readings(rd, stations(spark, tables_dir))
+
+
+def located_totals(spark: SparkSession, tables_dir: str, period: str) -> DataFrame:
+    """Located sums and counts per station key and ``day``, ``month`` or ``year``, over every file."""
+    return locate_totals(readings(spark, tables_dir), stations(spark, tables_dir), period)

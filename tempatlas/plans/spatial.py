@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tempatlas.operators import spatial as sp
-from tempatlas.operators.aggregates import annual_means
+from tempatlas.operators import departures as dep
+from tempatlas.operators.aggregates import annual_means, anomalies_of_monthly_means
 from tempatlas.operators.locate import located_query, report_round_sql
 from tempatlas.plans import inputs
+from tempatlas.plans.climate import DEPARTURES_SQL, monthly_means_without_placeholders
+from tempatlas.session import materialize
 
 
 def _positions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,10 +34,27 @@ def station_proximity_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def idw_grid_annual_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Annual means interpolated onto the 5-degree grid from positions within 500 km."""
-    annual = annual_means(inputs.located(spark, tables_dir))
+    annual = annual_means(inputs.located_totals(spark, tables_dir, "year"))
     return sp.idw_grid(annual, _positions(spark, tables_dir), sp.grid_centres(spark), 500.0)
 
 
+def global_monthly_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Global mean temperature anomaly per month against 1981-2010, weighted by area so that dense
+    station networks do not dominate.
+    """
+    monthly = monthly_means_without_placeholders(spark, tables_dir).where(sp.in_range())
+    return dep.global_monthly_anomaly(anomalies_of_monthly_means(monthly))
+
+
+def neighbour_departure_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each position's monthly departure against the median of its neighbours' within 1200 km, to
+    expose faulty sensors and wrong catalogue positions.
+    """
+    monthly = monthly_means_without_placeholders(spark, tables_dir).where(sp.in_range())
+    departures = materialize(dep.monthly_departures(monthly))
+    return dep.neighbour_differences(departures, departures.select("latitude", "longitude").distinct())
+
+
 # DuckDB statements of the same results by brute force over all pairs, over
 # views named after the raw tables (fine for test-sized catalogues).
 _POSITIONS_SQL = """(SELECT DISTINCT latitude, longitude FROM kept_stations
@@ -98,3 +118,31 @@ reach(a_lat, a_lon, b_lat, b_lon) AS (
   WHERE a.latitude = r.b_lat AND a.longitude = r.b_lon
     AND (a.latitude <> b.latitude OR a.longitude <> b.longitude)
     AND {_distance_sql('a', 'b')} <= 25)""".strip())
+
+GLOBAL_MONTHLY_ANOMALY_SQL = located_query(f"""
+SELECT year, month, {report_round_sql('sum(a * w) / sum(w)')} AS anomaly, count(*) AS cell_count,
+       CAST(sum(n) AS BIGINT) AS position_count
+FROM (SELECT year, month, south, west, avg(anomaly) AS a, count(*) AS n,
+             sin(radians(south + 5)) - sin(radians(south)) AS w
+      FROM (SELECT m.year, m.month, m.mm - b.normal AS anomaly,
+                   CASE WHEN m.latitude = 90 THEN 85 ELSE floor(m.latitude / 5) * 5 END AS south,
+                   CASE WHEN m.longitude = 180 THEN -180 ELSE floor(m.longitude / 5) * 5 END AS west
+            FROM monthly m
+            JOIN (SELECT latitude, longitude, month, avg(mm) AS normal FROM monthly
+                  WHERE year BETWEEN 1981 AND 2010 GROUP BY ALL HAVING count(*) >= 20) b
+              ON m.latitude = b.latitude AND m.longitude = b.longitude AND m.month = b.month
+            WHERE m.latitude BETWEEN -90 AND 90 AND m.longitude BETWEEN -180 AND 180)
+      GROUP BY year, month, south, west)
+GROUP BY year, month""", after=DEPARTURES_SQL.strip())
+
+NEIGHBOUR_DEPARTURE_CHECK_SQL = located_query(f"""
+SELECT d.latitude, d.longitude, d.year, d.month, {report_round_sql('any_value(d.departure)')} AS departure,
+       {report_round_sql('median(o.departure)')} AS neighbour_median,
+       {report_round_sql('any_value(d.departure) - median(o.departure)')} AS difference, count(*) AS neighbour_count
+FROM departures d
+JOIN (SELECT a.latitude AS lat1, a.longitude AS lon1, b.latitude AS lat2, b.longitude AS lon2
+      FROM {_POSITIONS_SQL} a, {_POSITIONS_SQL} b
+      WHERE (a.latitude <> b.latitude OR a.longitude <> b.longitude) AND {_distance_sql('a', 'b')} <= 1200) p
+  ON p.lat1 = d.latitude AND p.lon1 = d.longitude
+JOIN departures o ON o.latitude = p.lat2 AND o.longitude = p.lon2 AND o.year = d.year AND o.month = d.month
+GROUP BY d.latitude, d.longitude, d.year, d.month""", after=DEPARTURES_SQL.strip())

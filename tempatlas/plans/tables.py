@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tempatlas.functions.parsing import report_round, utc_date
-from tempatlas.operators.locate import located_query, report_round_sql
+from tempatlas.operators.locate import locate_readings, located_query, report_round_sql
 from tempatlas.plans import inputs
 from tempatlas.plans.report import FIRST_YEAR, LAST_YEAR, REPORT_COLUMNS, annual_report
 from tempatlas.session import materialize, work_folder
@@ -81,12 +81,16 @@ def arrival_batch(received_at) -> F.Column:
     return F.trunc(utc_date(received_at), "month")
 
 
-def annual_batch_deltas(located: DataFrame) -> DataFrame:
-    """Per arrival batch, year and position: sum and count of located readings."""
-    return located.groupBy(arrival_batch(F.col("received_at")).alias("batch"),
-                           F.year("date").cast("int").alias("year"), *POSITION).agg(
-        F.sum("temperature_c").alias("temperature_sum"),
-        F.count(F.lit(1)).alias("reading_count"))
+def annual_batch_deltas(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per arrival batch, year and position: sum and count of located readings.
+
+    The readings are summed up per station key before they are located.
+    """
+    totals = readings.groupBy("stn", "wban", arrival_batch(F.col("received_at")).alias("batch"),
+                              F.year("date").cast("int").alias("year")).agg(
+        F.sum("temperature_c").alias("temperature_sum"), F.count(F.lit(1)).alias("reading_count"))
+    return locate_readings(totals, stations).groupBy("batch", "year", *POSITION).agg(
+        F.sum("temperature_sum").alias("temperature_sum"), F.sum("reading_count").alias("reading_count"))
 
 
 def _batch_key(batch_col) -> F.Column:
@@ -148,7 +152,7 @@ def incremental_annual_merge(spark: SparkSession, tables_dir: str, table_path: s
     time) is merged first, then the monthly batches together, which gives the
     same table as month after month because each keeps its own contribution.
     """
-    deltas = materialize(annual_batch_deltas(inputs.located(spark, tables_dir)))
+    deltas = materialize(annual_batch_deltas(inputs.readings(spark, tables_dir), inputs.stations(spark, tables_dir)))
     merge_annual_batches(spark, table_path, deltas.where(F.col("batch").isNull()))
     return merge_annual_batches(spark, table_path, deltas.where(F.col("batch").isNotNull()))
 

@@ -121,9 +121,9 @@ def test_forecast_matches_polyfit(spark, sf001):
 
 
 def test_climate_zones_cover_every_position(spark, sf001):
-    located = inputs.located(spark, sf001)
-    profiles = models.seasonal_profiles(located).count()
-    zones = models.climate_zone_clusters(located, zones=3).toPandas()
+    totals = inputs.located_totals(spark, sf001, "month")
+    profiles = models.seasonal_profiles(totals).count()
+    zones = models.climate_zone_clusters(totals, zones=3).toPandas()
     assert len(zones) == profiles and set(zones.zone.dropna()) <= {0, 1, 2}
     means = zones.groupby("zone").annual_mean.mean()
     assert list(means.index) == sorted(means.index)
@@ -138,8 +138,8 @@ def test_hottest_ranks_keep_ties(spark):
 
 
 def test_climate_zones_of_an_empty_record_are_empty(spark, sf001):
-    located = inputs.located(spark, sf001).where("false")
-    assert models.climate_zone_clusters(located).count() == 0
+    totals = inputs.located_totals(spark, sf001, "month").where("false")
+    assert models.climate_zone_clusters(totals).count() == 0
 
 
 def test_forecast_keeps_a_position_with_a_short_record(spark):

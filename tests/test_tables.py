@@ -25,7 +25,7 @@ def test_refresh_replaces_only_years_in_range(spark, tmp_path, sf001):
 
 
 def test_merge_by_batches_equals_merge_at_once_and_reruns_are_no_ops(spark, tmp_path, sf001):
-    deltas = tables.annual_batch_deltas(inputs.located(spark, sf001)).cache()
+    deltas = tables.annual_batch_deltas(inputs.readings(spark, sf001), inputs.stations(spark, sf001)).cache()
     at_once = tables.merge_annual_batches(spark, str(tmp_path / "a"), deltas).collect()
     path = str(tmp_path / "b")
     months = [r.batch for r in deltas.select("batch").distinct().orderBy("batch").collect()]
@@ -80,12 +80,12 @@ def test_quarantine_report_writes_every_invalid_line_and_counts(spark, tmp_path,
 
 def test_operators_run_on_the_ingested_typed_table(spark, tmp_path, sf001):
     from tempatlas.operators.aggregates import annual_means
-    from tempatlas.operators.locate import locate_readings
+    from tempatlas.operators.locate import locate_totals
     from tempatlas.plans import ingest
     from tempatlas.sources.tables import read_reading_lines
 
     typed = ingest.ingest_readings(spark, read_reading_lines(spark, sf001), str(tmp_path / "typed"))
-    from_typed = annual_means(locate_readings(typed, inputs.stations(spark, sf001)))
+    from_typed = annual_means(locate_totals(typed, inputs.stations(spark, sf001), "year"))
     assert_same_rows(from_typed.collect(), climate.annual_means(spark, sf001).collect())
 
 

@@ -11,7 +11,7 @@ from tempatlas.streaming import jobs as streaming
 
 
 def batch_annual(spark, sf001):
-    return tables.annual_batch_deltas(inputs.located(spark, sf001))
+    return tables.annual_batch_deltas(inputs.readings(spark, sf001), inputs.stations(spark, sf001))
 
 
 @pytest.mark.parametrize("job", [
@@ -34,10 +34,10 @@ def test_session_time_zone_does_not_change_results(spark, sf001, job):
 
 def test_annual_means_do_not_depend_on_the_time_zone(spark, sf001):
     before = spark.conf.get("spark.sql.session.timeZone")
-    utc = annual_means(inputs.located(spark, sf001)).collect()
+    utc = annual_means(inputs.located_totals(spark, sf001, "year")).collect()
     try:
         spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
-        shifted = annual_means(inputs.located(spark, sf001)).collect()
+        shifted = annual_means(inputs.located_totals(spark, sf001, "year")).collect()
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert_same_rows(shifted, utc)
