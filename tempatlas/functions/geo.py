@@ -47,14 +47,14 @@ def unit_xyz(lat: Column, lon: Column) -> list[Column]:
     return [F.cos(phi) * F.cos(lmb), F.cos(phi) * F.sin(lmb), F.sin(phi)]
 
 
-def home_cube(lat: Column, lon: Column, side: float) -> Column:
+def home_cube(lat: Column, lon: Column, side: float | Column) -> Column:
     """The cube holding a position, as a struct of three integer indices."""
     x, y, z = unit_xyz(lat, lon)
     s = F.lit(side)
     return F.struct(F.floor(x / s).alias("cx"), F.floor(y / s).alias("cy"), F.floor(z / s).alias("cz"))
 
 
-def neighbour_cubes(lat: Column, lon: Column, side: float) -> Column:
+def neighbour_cubes(lat: Column, lon: Column, side: float | Column) -> Column:
     """The 27 cubes around a position's cube (its own included), as an array of structs."""
     home = home_cube(lat, lon, side)
     offsets = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]

@@ -11,14 +11,16 @@ import math
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tempatlas.functions.geo import EARTH_RADIUS_KM, cube_side, haversine_km, home_cube, neighbour_cubes
+from tempatlas.functions.geo import cube_side, haversine_km, home_cube, neighbour_cubes
 from tempatlas.operators.components import smallest_reachable
 from tempatlas.operators.joins import join_dimension
 from tempatlas.session import materialize
 
 POSITION = ["latitude", "longitude"]
-NEAREST_START_KM = 50.0
-HALF_CIRCUMFERENCE_KM = 20_015.1
+# Cube sides on the unit sphere, halved from level to level.
+LARGEST_CUBE, CUBE_LEVELS = 2.0, 14
+# No two points of a cube are farther apart than this many sides (widened against rounding).
+DIAGONAL = math.sqrt(3) * (1 + 1e-6)
 GRID_STEP_DEG = 5.0
 
 
@@ -57,55 +59,49 @@ def positions_within_radius(positions: DataFrame, km: float = 50.0) -> DataFrame
     return pairs.where(first)
 
 
-def density_radius_km(n_positions: int) -> float:
-    """Half the spacing of ``n`` evenly spread positions: about one other position per search disc."""
-    area = 4 * math.pi * EARTH_RADIUS_KM ** 2
-    return 0.5 * math.sqrt(area / max(n_positions, 1))
+def cube_sides() -> Column:
+    """One row for each cube side."""
+    return F.explode(F.array(*(F.lit(LARGEST_CUBE / 2 ** level) for level in range(CUBE_LEVELS))))
 
 
-def nearest_position(positions: DataFrame, start_km: float | None = None) -> DataFrame:
+def search_sides(positions: DataFrame) -> DataFrame:
+    """Each position with ``side``, the side of the smallest cube around it that holds another position.
+
+    Cubes are halved from one that spans an octant of the globe down to about
+    1.5 km. A position that is alone in its octant gets the largest side.
+    """
+    cubes = positions.select(*POSITION, cube_sides().alias("side")).withColumn(
+        "cube", home_cube(F.col("latitude"), F.col("longitude"), F.col("side")))
+    shared = cubes.groupBy("side", "cube").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    smallest = join_dimension(cubes, shared, ["side", "cube"]).groupBy(*POSITION).agg(F.min("side").alias("side"))
+    return positions.join(smallest, POSITION, "left").select(*POSITION, F.coalesce("side", F.lit(LARGEST_CUBE)).alias("side"))
+
+
+def nearest_position(positions: DataFrame) -> DataFrame:
     """For each position, the nearest other position (ties: smaller latitude, then longitude).
 
-    Searches radii ``start_km, 2*start_km, ...``; by default the first radius
-    follows from the number of positions, so an evenly spread catalogue
-    resolves most positions in the first round with about one candidate each. Every position within radius
-    r is among the candidates of that round, so a position with any candidate
-    is resolved exactly; only positions without one go on to the next, wider
-    round. The last round spans half the globe, so every position with any
-    other position is resolved.
+    How far to search follows from how dense the surroundings are: the smallest
+    cube that holds another position bounds the distance to the nearest one by
+    its diagonal. One join over cubes of that size then finds it, with few
+    candidates in a dense network and in an empty ocean alike. A position
+    without any other has no row.
     """
     positions = materialize(positions)
-    if start_km is None:
-        start_km = max(NEAREST_START_KM, density_radius_km(positions.count()))
-    pending = positions
-    parts = []
-    km = start_km
-    while True:
-        pairs = close_pairs(pending, positions, km).where(
-            (F.col("latitude1") != F.col("latitude2")) | (F.col("longitude1") != F.col("longitude2")))
-        best = pairs.groupBy("latitude1", "longitude1").agg(
-            F.min(F.struct("distance_km", "latitude2", "longitude2")).alias("b"))
-        found = materialize(best.select(
-            F.col("latitude1").alias("latitude"), F.col("longitude1").alias("longitude"),
-            F.col("b.latitude2").alias("nearest_latitude"),
-            F.col("b.longitude2").alias("nearest_longitude"),
-            F.col("b.distance_km").alias("distance_km")))
-        parts.append(found)
-        if km >= HALF_CIRCUMFERENCE_KM:
-            break
-        pending = materialize(pending.join(found.select(*POSITION), POSITION, "left_anti"))
-        if pending.isEmpty():
-            break
-        km = min(km * 2, HALF_CIRCUMFERENCE_KM)
-    return results_union(parts)
-
-
-def results_union(parts: list[DataFrame]) -> DataFrame:
-    """Union by name of one or more DataFrames with the same columns."""
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    searches = materialize(search_sides(positions))
+    reach = F.col("side") * DIAGONAL
+    left = searches.select(
+        F.col("latitude").alias("latitude1"), F.col("longitude").alias("longitude1"), "side",
+        F.explode(neighbour_cubes(F.col("latitude"), F.col("longitude"), reach)).alias("cube"))
+    right = positions.withColumn("side", cube_sides()).select(
+        F.col("latitude").alias("latitude2"), F.col("longitude").alias("longitude2"), "side",
+        home_cube(F.col("latitude"), F.col("longitude"), reach).alias("cube"))
+    other = (F.col("latitude1") != F.col("latitude2")) | (F.col("longitude1") != F.col("longitude2"))
+    distance = haversine_km(F.col("latitude1"), F.col("longitude1"), F.col("latitude2"), F.col("longitude2"))
+    return join_dimension(right, left, ["side", "cube"]).where(other).groupBy("latitude1", "longitude1").agg(
+        F.min(F.struct(distance.alias("distance_km"), "latitude2", "longitude2")).alias("b")).select(
+        F.col("latitude1").alias("latitude"), F.col("longitude1").alias("longitude"),
+        F.col("b.latitude2").alias("nearest_latitude"), F.col("b.longitude2").alias("nearest_longitude"),
+        F.col("b.distance_km").alias("distance_km"))
 
 
 def proximity_groups(positions: DataFrame, km: float = 25.0) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from tempatlas.operators import spatial
 
 R = 6371.0
@@ -29,14 +31,21 @@ def positions_df(spark):
     return spark.createDataFrame(POSITIONS, "latitude double, longitude double")
 
 
-def test_nearest_position_matches_brute_force(spark):
-    got = {(r.latitude, r.longitude): (r.nearest_latitude, r.nearest_longitude, r.distance_km)
-           for r in spatial.nearest_position(positions_df(spark), start_km=20.0).collect()}
-    assert len(got) == len(POSITIONS)
-    for p in POSITIONS:
-        best = min((haversine(p, q), q[0], q[1]) for q in POSITIONS if q != p)
+# A dense network, one position per hundredth of a degree, with a lone one beside it.
+DENSE = [(round(50 + i / 100, 2), round(8 + j / 100, 2)) for i in range(15) for j in range(15)] + [(50.6, 8.0)]
+
+
+@pytest.mark.parametrize("rows", [POSITIONS, DENSE, POSITIONS + DENSE, [(1.0, 2.0), (-1.0, -178.0)], [(1.0, 2.0)]])
+def test_nearest_position_matches_brute_force(spark, rows):
+    found = spatial.nearest_position(spark.createDataFrame(rows, "latitude double, longitude double"))
+    got = {(r.latitude, r.longitude): (r.nearest_latitude, r.nearest_longitude, r.distance_km) for r in found.collect()}
+    assert len(got) == (len(rows) if len(rows) > 1 else 0)
+    for p in got:
         lat, lon, d = got[p]
-        assert (lat, lon) == (best[1], best[2]) and math.isclose(d, best[0], rel_tol=1e-9)
+        nearest = min(haversine(p, q) for q in rows if q != p)
+        assert math.isclose(d, nearest, rel_tol=1e-9) and math.isclose(haversine(p, (lat, lon)), nearest, rel_tol=1e-9)
+        if rows is POSITIONS:
+            assert (lat, lon) == min((haversine(p, q), q[0], q[1]) for q in rows if q != p)[1:]
 
 
 def test_pairs_within_radius_match_brute_force(spark):
