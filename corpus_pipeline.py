@@ -37,7 +37,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each document as a count, with digests of them and of the text decoded from them."""
+    """The token ids of each document and their count, with digests of them and of the text decoded from them."""
     return bpe.encoded_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER))
 
 

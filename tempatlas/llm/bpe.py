@@ -248,15 +248,15 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 def encoded_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Token counts and digests of every document's ids and of the text decoded from them."""
+    """Every document's token ids and their count, with digests of the ids and of the text decoded from them."""
     decoded = decode_ids(encode_texts(docs, tokenizer_path), tokenizer_path)
     return decoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document encoded and decoded with the tokenizer in the folder ``TOKENIZER_DIR``."""
+    """Token counts and digests of every document, with the tokenizer in the folder ``TOKENIZER_DIR``."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return encoded_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    return encoded_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)).drop("ids")

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tempatlas.llm import (
     bpe, decontamination, licenses, main_text, near_duplicates, page_nodes, pseudonyms, quality_model, quality_rules, sharding, token_counts)
 
@@ -116,7 +117,7 @@ def test_similar_documents_match_all_pairs(docs, shingle, percent):
     assert near_duplicates.similar_documents(docs.where("false"), shingle, percent).count() == 0
 
 
-def test_bpe_equals_the_tokenizer_and_sections_add_up(docs, tokenizer_path):
+def test_bpe_equals_the_tokenizer_and_sections_add_up(spark, docs, tokenizer_path):
     tokenizer = Tokenizer.from_file(tokenizer_path)
     rows = {r.doc_id: r for r in bpe.decode_ids(bpe.encode_texts(docs, tokenizer_path), tokenizer_path).collect()}
     sections = token_counts.section_tokens(docs, tokenizer_path).groupBy("doc_id").sum("n_tokens", "n_chars").collect()
@@ -125,7 +126,8 @@ def test_bpe_equals_the_tokenizer_and_sections_add_up(docs, tokenizer_path):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids
         assert (rows[i].ids, rows[i].text) == (ids, text or "")
         assert totals.get(i, (0, 0)) == (len(ids), len(text or ""))
-    digest = {r.doc_id: r for r in bpe.encoded_documents(docs, tokenizer_path).collect()}
+    digest = {r.doc_id: r for r in corpus_pipeline.encode(spark, docs, "").collect()}
+    assert all((digest[i].ids, digest[i].n_tokens) == (rows[i].ids, len(rows[i].ids)) for i in range(len(TEXTS)))
     assert digest[0].ids_sha256 == digest[1].decoded_sha256 == hashlib.sha256(b"").hexdigest()
 
 
