@@ -29,15 +29,22 @@ FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).too
 
 EMAIL = re.compile(r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+")
 SECRET = re.compile(r"(?i)\b((?:token|secret|password|passwd|api[_-]?key|access[_-]?key)\b[\"']?\s*[=:]\s*[\"']?)([A-Za-z0-9+/_=-]{12,})")
-NUMBER = re.compile(r"""(?<![\w.+])(?:
-    (?P<ip>\d{1,3}(?:\.\d{1,3}){3})(?![\w]|\.\d)
-  | (?P<ymd>\d{4}(?P<s1>[-/.])\d{1,2}(?P=s1)\d{1,2})(?!\w|[-/.]\d)
-  | (?P<dmy>\d{1,2}(?P<s2>[-/.])\d{1,2}(?P=s2)\d{4})(?!\w|[-/.]\d)
-  | (?P<ssn>\d{3}-\d{2}-\d{4})(?!\w|-\d)
-  | (?P<iban>[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?)(?!\w)
-  | (?P<card>\d(?:[ -]?\d){12,18})(?!\w|-\d)
-  | (?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}|\+\d{8,15})(?!\w|[-.]\d)
+IBAN = r"[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?"
+NUMBER = re.compile(rf"""(?<![\w.+])(?:
+    (?P<ip>\d{{1,3}}(?:\.\d{{1,3}}){{3}})(?![\w]|\.\d)
+  | (?P<ymd>\d{{4}}(?P<s1>[-/.])\d{{1,2}}(?P=s1)\d{{1,2}})(?!\w|[-/.]\d)
+  | (?P<dmy>\d{{1,2}}(?P<s2>[-/.])\d{{1,2}}(?P=s2)\d{{4}})(?!\w|[-/.]\d)
+  | (?P<ssn>\d{{3}}-\d{{2}}-\d{{4}})(?!\w|-\d)
+  | (?P<iban>{IBAN})(?!\w)
+  | (?P<card>\d(?:[ -]?\d){{12,18}})(?!\w|-\d)
+  | (?P<phone>(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{2,4}}\)[ .-]?|\d{{2,4}}[ .-])\d{{3,4}}[ .-]?\d{{3,4}}|\+\d{{8,15}})(?!\w|[-.]\d)
 )""", re.VERBOSE)
+# Numbers that show by their groups where they end, so that other digits may stand next to them.
+GROUPED = re.compile(rf"""(?<![\w.+])(?:
+    (?P<iban>{IBAN})(?!\w)
+  | (?P<card>(?<![A-Z]{{2}}\d\d[ ])[2-6](?:\d{{12,18}}|\d{{3}}(?P<s>[ -])(?:\d{{4}}(?P=s)\d{{4}}(?P=s)\d{{4}}|\d{{6}}(?P=s)\d{{4,5}})))(?!\w)
+)""", re.VERBOSE)
+GROUP_START = re.compile(r"(?<=[ .-])[\w+(]")
 
 
 def permute(values: list[int], sizes: list[int], key: bytes, kind: str) -> list[int]:
@@ -163,19 +170,46 @@ def phone(text: str, key: bytes) -> str | None:
 
 VALIDATED: dict[str, Callable[[str, bytes], str | None]] = {
     "ip": ip, "ymd": date, "dmy": date, "ssn": ssn, "iban": iban, "card": card, "phone": phone}
+# The kinds that may end at any separator; the groups of a card number tell its end.
+SHORTENED = {"iban", "phone"}
+
+
+def readings(text: str, match: re.Match) -> Iterator[tuple[str, int, int]]:
+    """The numbers that a match of ``NUMBER`` may hold, as kind, start and end, the likeliest first.
+
+    Digits or capitals beside a number can look like a part of it, so a
+    number may also end at an earlier separator or begin after one.
+    """
+    start, end = match.span()
+    first = GROUPED.match(text, start)
+    inner = (GROUPED.match(text, place.start()) for place in GROUP_START.finditer(text, start + 1, end))
+    for found in (first, match, *filter(None, inner)):
+        if found:
+            kind, begin = found.lastgroup, found.start()
+            yield kind, begin, found.end()
+            if kind in SHORTENED:
+                yield from ((kind, begin, i) for i in range(found.end() - 1, begin, -1) if text[i] in " .-")
+
+
+def pseudonymise_numbers(text: str, key: bytes) -> tuple[str, int]:
+    """The text with its valid numbers and dates replaced, and how many those were."""
+    pieces, done, at, count = [], 0, 0, 0
+    while match := NUMBER.search(text, at):
+        at = match.end()
+        for kind, start, end in readings(text, match):
+            new = VALIDATED[kind](text[start:end], key)
+            if new is not None:
+                pieces += text[done:start], new
+                done = at = end
+                count += 1
+                break
+    return "".join([*pieces, text[done:]]), count
 
 
 def pseudonymise_text(text: str | None, key: bytes) -> tuple[str | None, int]:
     """The text with its personal data replaced, and how many values that were."""
     count = 0
 
-    def number(match: re.Match) -> str:
-        nonlocal count
-        kind = next(k for k in VALIDATED if match[k] is not None)
-        new = VALIDATED[kind](match[0], key)
-        count += new is not None
-        return match[0] if new is None else new
-
     def email(match: re.Match) -> str:
         nonlocal count
         count += 1
@@ -195,7 +229,8 @@ def pseudonymise_text(text: str | None, key: bytes) -> tuple[str | None, int]:
     if "@" in text:
         text = EMAIL.sub(email, text)
     if re.search("[0-9]", text):
-        text = NUMBER.sub(number, text)
+        text, numbers = pseudonymise_numbers(text, key)
+        count += numbers
     return text, count
 
 

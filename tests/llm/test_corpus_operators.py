@@ -147,6 +147,19 @@ def test_pseudonyms_keep_the_format(spark):
     assert (rows[1].text, rows[2].text, rows[3].n, rows[3].replaced) == (None, "", 5, "z")
 
 
+@pytest.mark.parametrize(("text", "value"), [
+    # Made-up account numbers beside other digits and capitals.
+    ("4111 1111 1111 1111 12/27", "4111 1111 1111 1111"), ("4111111111111111 123", "4111111111111111"),
+    ("no. 12 4111-1111-1111-1111 1", "4111-1111-1111-1111"), ("1234 4111 1111 1111 1111", "4111 1111 1111 1111"),
+    ("BE68 5390 0754 7034 BIC", "BE68 5390 0754 7034"), ("BE68539007547034 NOTE", "BE68539007547034")])
+def test_account_numbers_beside_other_text(text, value):
+    key = b"k" * 32
+    alone, _ = pseudonyms.pseudonymise_text(value, key)
+    assert alone != value and pseudonyms.pseudonymise_text(text, key) == (text.replace(value, alone), 1)
+    wrong = text.replace(value, value[:-1] + str((int(value[-1]) + 1) % 10))
+    assert pseudonyms.pseudonymise_text(wrong, key) == (wrong, 0)
+
+
 def test_quality_model_learns_from_other_documents(spark):
     texts = [(i, f"{PROSE} {i}" if i % 2 else f"$$ win {i} ## " * 40, i % 2) for i in range(240)]
     docs = spark.createDataFrame([t[:2] for t in texts] + [(900, None), (901, "")], "doc_id long, text string")
