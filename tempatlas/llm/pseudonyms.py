@@ -30,19 +30,28 @@ FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).too
 EMAIL = re.compile(r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+")
 SECRET = re.compile(r"(?i)\b((?:token|secret|password|passwd|api[_-]?key|access[_-]?key)\b[\"']?\s*[=:]\s*[\"']?)([A-Za-z0-9+/_=-]{12,})")
 IBAN = r"[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?"
+# French and Spanish numbers written in pairs.
+PAIRS = r"""(?:(?:\+|00)33[ .-]?(?:\(0\)[ .-]?)?|0)[1-9](?:[ .-]\d\d){4}
+  | (?:(?:\+|00)34[ .-]?)?(?:[6-9]\d\d(?:[ .-]\d\d){3}|[89]\d[ -]\d{3}(?:[ -]\d\d){2})"""
+LONG_GROUPS = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}"
+# Groups of any length, which a country code or a leading 0 must introduce.
+ANY_GROUPS = r"""\+\d{1,7}(?:[ .-]?\(\d{1,4}\)[ .-]?\d{1,10})?(?:[ .-]\d{1,10})*
+  | \(0\d{1,4}\)(?:[ .-]?\d{1,8})(?:[ .-]\d{1,8})*
+  | 0\d{1,4}(?P<s3>[ .-])\d{1,8}(?:(?P=s3)\d{1,8})+"""
 NUMBER = re.compile(rf"""(?<![\w.+])(?:
     (?P<ip>\d{{1,3}}(?:\.\d{{1,3}}){{3}})(?![\w]|\.\d)
   | (?P<ymd>\d{{4}}(?P<s1>[-/.])\d{{1,2}}(?P=s1)\d{{1,2}})(?!\w|[-/.]\d)
   | (?P<dmy>\d{{1,2}}(?P<s2>[-/.])\d{{1,2}}(?P=s2)\d{{4}})(?!\w|[-/.]\d)
   | (?P<ssn>\d{{3}}-\d{{2}}-\d{{4}})(?!\w|-\d)
   | (?P<iban>{IBAN})(?!\w)
-  | (?P<card>\d(?:[ -]?\d){{12,18}})(?!\w|-\d)
-  | (?P<phone>(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{2,4}}\)[ .-]?|\d{{2,4}}[ .-])\d{{3,4}}[ .-]?\d{{3,4}}|\+\d{{8,15}})(?!\w|[-.]\d)
+  | (?P<card>(?:[1-9]|0(?=\d{{12}}|\d{{3}}(?:[ -]\d{{4}}){{3}}))(?:[ -]?\d){{12,18}})(?!\w|-\d)
+  | (?P<phone>{PAIRS}|{LONG_GROUPS}(?![ .-]\d\d(?!\d))|\+\d{{8,15}}|{ANY_GROUPS}|{LONG_GROUPS})(?!\w|[-.]\d)
 )""", re.VERBOSE)
 # Numbers that show by their groups where they end, so that other digits may stand next to them.
 GROUPED = re.compile(rf"""(?<![\w.+])(?:
     (?P<iban>{IBAN})(?!\w)
   | (?P<card>(?<![A-Z]{{2}}\d\d[ ])[2-6](?:\d{{12,18}}|\d{{3}}(?P<s>[ -])(?:\d{{4}}(?P=s)\d{{4}}(?P=s)\d{{4}}|\d{{6}}(?P=s)\d{{4,5}})))(?!\w)
+  | (?P<phone>{PAIRS})(?!\w|[-.]\d)
 )""", re.VERBOSE)
 GROUP_START = re.compile(r"(?<=[ .-])[\w+(]")
 
@@ -163,7 +172,7 @@ def date(text: str, key: bytes) -> str | None:
 def phone(text: str, key: bytes) -> str | None:
     if not 9 <= sum(c.isdigit() for c in text) <= 15:
         return None
-    country = re.match(r"\+\d{1,3}(?=[ .(-])|\+\d", text)
+    country = re.match(r"\+\d{1,3}(?=[ .(-])|\+\d|00?", text)
     kept = country.end() if country else 0
     return text[:kept] + permute_text(text[kept:], key, "phone")
 

@@ -160,6 +160,26 @@ def test_account_numbers_beside_other_text(text, value):
     assert pseudonyms.pseudonymise_text(wrong, key) == (wrong, 0)
 
 
+@pytest.mark.parametrize("number", [
+    # Made-up telephone numbers.
+    "06 12 34 56 78", "06.12.34.56.78", "+33 6 12 34 56 78", "+33 (0)6 12 34 56 78", "0033 6 12 34 56 78", "+34 612 34 56 78",
+    "612 34 56 78", "91 234 56 78", "+41 79 123 45 67", "0171 234 56 78", "+49 30 123 456 78", "+34 612345678", "+1 (017) 555-7713",
+    "+49 (0)30 1234 5678", "020 7946 0958"])
+def test_telephone_numbers_in_groups_of_any_length(number):
+    key = b"k" * 32
+    new, count = pseudonyms.pseudonymise_text(f"Tel. {number}, or", key)
+    changed = [a != b for a, b in zip(f"Tel. {number}, or", new)]
+    assert count == 1 and re.sub("[0-9]", "0", new) == re.sub("[0-9]", "0", f"Tel. {number}, or") and sum(changed) >= 5
+    assert not number[-4:] in new
+    if re.fullmatch(r"0\d([ .]\d\d){4}|[+]33 6.*", number):
+        assert pseudonyms.pseudonymise_text(f"{number} 2024", key) == (f"{new[5:-4]} 2024", 1)
+
+
+def test_other_digits_are_no_telephone_numbers():
+    for text in ("0.25 0.50 0.75", "09.30 10.30 11.30", "+5 +10 +15", "0123 4567 8901 2345", "007 12 3"):
+        assert pseudonyms.pseudonymise_text(text, b"k" * 32) == (text, 0)
+
+
 def test_quality_model_learns_from_other_documents(spark):
     texts = [(i, f"{PROSE} {i}" if i % 2 else f"$$ win {i} ## " * 40, i % 2) for i in range(240)]
     docs = spark.createDataFrame([t[:2] for t in texts] + [(900, None), (901, "")], "doc_id long, text string")
