@@ -28,7 +28,9 @@ HEX = [dict.fromkeys(a, a) for a in ("0123456789abcdef", "0123456789ABCDEF")]
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
 
 EMAIL = re.compile(r"(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+")
-SECRET = re.compile(r"(?i)\b((?:token|secret|password|passwd|api[_-]?key|access[_-]?key)\b[\"']?\s*[=:]\s*[\"']?)([A-Za-z0-9+/_=-]{12,})")
+# The keyword may be any part of a name such as AWS_SECRET_ACCESS_KEY or clientSecret.
+SECRET = re.compile(r"""((?i:token|secret|password|passwd|api[_-]?key|access[_-]?key)(?:(?=[\d_-]|[A-Z][a-z])[A-Za-z0-9_-]{1,64})?
+    ["']?\s*[=:]\s*["']?)([A-Za-z0-9+/_=-]{12,})""", re.VERBOSE)
 IBAN = r"[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?"
 # French and Spanish numbers written in pairs.
 PAIRS = r"""(?:(?:\+|00)33[ .-]?(?:\(0\)[ .-]?)?|0)[1-9](?:[ .-]\d\d){4}

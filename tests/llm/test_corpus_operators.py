@@ -180,6 +180,15 @@ def test_other_digits_are_no_telephone_numbers():
         assert pseudonyms.pseudonymise_text(text, b"k" * 32) == (text, 0)
 
 
+@pytest.mark.parametrize("name", [
+    "token=", "access_token=", "client_secret: ", "AWS_SECRET_ACCESS_KEY=", '"clientSecret": "', "secretKey = '", "my-api-key: ", "DB_PASSWORD_2="])
+def test_secrets_under_compound_names(name):
+    value = "q7Zp0LmX2vRt9KsA"  # made up
+    new, count = pseudonyms.pseudonymise_text(f"set {name}{value} now", b"k" * 32)
+    assert count == 1 and new.startswith(f"set {name}") and new.endswith(" now") and value not in new
+    assert pseudonyms.pseudonymise_text("tokenization: segmentation of words", b"k" * 32)[1] == 0
+
+
 def test_quality_model_learns_from_other_documents(spark):
     texts = [(i, f"{PROSE} {i}" if i % 2 else f"$$ win {i} ## " * 40, i % 2) for i in range(240)]
     docs = spark.createDataFrame([t[:2] for t in texts] + [(900, None), (901, "")], "doc_id long, text string")
