@@ -4,12 +4,13 @@ All rolling 3-word hashes of the documents are joined with the positions at
 which licence templates hold them. Matches with the same offset between
 document and template lie on one diagonal and vote for it; neighbouring
 diagonals (a word added or left out) are merged, and a span counts when enough
-of the template is found close together. Short phrases must be found whole.
+of the template is found close together and its words include those that tell
+the licence from others of similar wording. Short phrases must be found whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, Window
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, Window
 
 from tempatlas.llm.words import bare_words, run_hash, word_positions
 
@@ -36,6 +37,19 @@ NOTICES = {
     "licensed under a Creative Commons Attribution-ShareAlike": "cc-by-sa",
     "This Source Code Form is subject to the terms of the Mozilla Public License": "mpl",
 }
+# What the words of a span must match, each followed by a blank, where licences share most of a notice.
+CC_PARTS = "(?:(?:by|and|no|derivatives|derivs|noderivatives|noderivs|non|commercial|noncommercial|share|alike|sharealike) )*"
+TELLING = {
+    "mit": "^(?!.* deal with )",
+    "apache-2": " apache org licenses license 2 ",
+    "gpl-3": r" gnu general (?:(?!\S*\d|versions? )\S+ )*(?:versions? (?:2 (?:or|and) )?3|(?:gpl ?)?v ?3|3 0) ",
+    "gpl": " gnu general ",
+    "cc-by-nc": f" attribution {CC_PARTS}non ?commercial ",
+    "cc-by-sa": f" attribution {CC_PARTS}share ?alike ",
+    "mpl": " mozilla public ",
+}
+# How many words after a notice's length may still hold them.
+TAIL_WORDS = 16
 # The share of a notice's word triples that a span must hold.
 NOTICE_SHARE = 0.6
 # How many words may be added or missing between neighbouring diagonals of one span.
@@ -67,14 +81,25 @@ def license_spans(matches: DataFrame) -> DataFrame:
     # Placed by document once, so that none of the steps below moves the rows again.
     matches = matches.repartition("doc_id", "text_hash")
     diagonals = matches.groupBy(*document, *template, (F.col("at") - F.col("place")).alias("diagonal")).agg(
-        F.count(F.lit(1)).alias("votes"))
+        F.count(F.lit(1)).alias("votes"), F.max("told").alias("told"))
     order = Window.partitionBy("doc_id", "text_hash", "template").orderBy("diagonal")
     apart = F.col("is_phrase") | F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > DRIFT, F.lit(True))
     spans = diagonals.withColumn("new", apart.cast("int")).withColumn("span", F.sum("new").over(order)).groupBy(
-        *document, *template, "span").agg(F.min("diagonal").alias("start"), F.sum("votes").alias("votes"))
+        *document, *template, "span").agg(F.min("diagonal").alias("start"), F.sum("votes").alias("votes"), F.max("told").alias("told"))
     share = F.least(F.col("votes") / F.col("n_grams"), F.lit(1.0))
     needed = F.when(F.col("is_phrase"), F.lit(1.0)).otherwise(F.lit(NOTICE_SHARE))
-    return spans.withColumn("share", share).where(F.col("template").isNull() | (F.col("share") >= needed))
+    return spans.withColumn("share", share).where(
+        F.col("template").isNull() | ((F.col("share") >= needed) & F.col("told"))).drop("told")
+
+
+def tells_licence() -> Column:
+    """Whether the words where a matched template stands include those that tell its licence from others."""
+    start = F.greatest(F.col("at") - F.col("place"), F.lit(1)) + 1
+    words = F.concat(F.lit(" "), F.array_join(F.slice("words", start, F.col("n_grams") + GRAM_WORDS - 1 + TAIL_WORDS), " "), F.lit(" "))
+    told = F.lit(True)
+    for label, pattern in TELLING.items():
+        told = F.when(~F.col("is_phrase") & (F.col("label") == label), words.rlike(pattern)).otherwise(told)
+    return told
 
 
 def license_scan(docs: DataFrame) -> DataFrame:
@@ -95,7 +120,7 @@ def license_scan(docs: DataFrame) -> DataFrame:
     matches = word_positions(docs, [GRAM_WORDS], MARKER).join(
         F.broadcast(templates.unionAll(marker)), "run_hash").where(same).select(
         "doc_id", "text_hash", (F.size("words") - 1).cast("long").alias("n_words"),
-        "template", "label", "is_phrase", "n_grams", (F.col("at") - 1).alias("at"), "place")
+        "template", "label", "is_phrase", "n_grams", (F.col("at") - 1).alias("at"), "place", tells_licence().alias("told"))
     phrase = F.col("is_phrase")
     return license_spans(matches).groupBy("doc_id", "text_hash").agg(
         F.max("n_words").alias("n_words"), F.count(F.when(phrase, F.lit(1))).alias("n_base"),

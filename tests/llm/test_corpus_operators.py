@@ -100,6 +100,27 @@ def test_license_phrases_and_notices(spark, docs):
     assert licenses.license_scan(spark.createDataFrame([(1, notice)], "doc_id long, text string")).first().labels == ["bsd"]
 
 
+def test_licences_of_similar_wording_are_told_apart(spark):
+    cases = {
+        "licensed under a Creative Commons Attribution 4.0 licence": [],
+        "licensed under a Creative Commons Attribution-NonCommercial 4.0": ["cc-by-nc"],
+        "licensed under a Creative Commons Attribution Non-Commercial": ["cc-by-nc"],
+        "licensed under a Creative Commons Attribution-ShareAlike 4.0": ["cc-by-sa"],
+        "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike": ["cc-by-nc", "cc-by-sa"],
+        "licensed under the GNU General Public License, version 2": [],
+        "licensed under the GNU General Public License, version 3": ["gpl-3"],
+        "is licensed under the GNU General Public License v3.0": ["gpl-3"],
+        "licensed under the GNU General Public License as published by the Free Software Foundation, version 3": ["gpl", "gpl-3"],
+        "licensed under the GNU Lesser General Public License, version 3": [],
+        "it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation": [],
+        "it under the terms of the GNU General Public License as published by the Free Software Foundation": ["gpl"],
+        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-1.1": [],
+    }
+    cases |= {text: [label] for text, label in licenses.NOTICES.items()}
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in licenses.license_scan(docs).collect()} == dict(enumerate(cases.values()))
+
+
 @pytest.mark.parametrize(("shingle", "percent"), [(3, 90), (5, 80)])
 def test_similar_documents_match_all_pairs(docs, shingle, percent):
     sets = []
