@@ -219,6 +219,11 @@ def test_quality_model_learns_from_other_documents(spark):
     assert 0 <= scores[900] <= 1 and scores[900] == scores[901]
 
 
+def test_an_empty_icon_does_not_hide_the_text_after_it():
+    page = "<article><p>One <svg class='a > b' width=9 />two</p><SVG/><p>three <svg><title>x</title><path d='M0'/></svg>four</p></article>"
+    assert [text for _, text in page_nodes.parse_page(page)[1]] == ["One two", "three four"]
+
+
 def test_main_text_of_unseen_layouts(spark):
     lines = [f"Paragraph {i}, with {i * 3} words & signs. It goes on, for a while." for i in range(8)]
     rng = np.random.default_rng(5)
