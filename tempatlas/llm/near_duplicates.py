@@ -1,13 +1,12 @@
-"""Exact Jaccard join of documents on word n-grams, as a T-occurrence search.
+"""Exact Jaccard join of documents on word n-grams, as a prefix-filter join.
 
 Two texts whose shingle sets reach the required similarity share at least T
-shingles. Following DivideSkip, a document's inverted lists are split by
-length: the T - 1 longest are set aside, so a partner must appear in at least
-one of the short ones that remain. Only these short lists are built and merged,
-by a shuffle on the shingle; the long ones are never merged, but probed by
-binary search for the pairs that remain.
+shingles. A document's T - 1 most frequent shingles are set aside, so a partner
+must share at least one of the rarer ones that remain. Only the inverted lists
+of these are built, by a shuffle on the shingle; the pairs they give are then
+checked by comparing the whole shingle sets of both texts.
 
-Between merging and probing, a parity sketch of each set (one bit per hash
+Before that check, a parity sketch of each set (one bit per hash
 bucket) gives a lower bound on how many shingles two sets do not share, which
 rules out nearly every false pair. Texts with the same shingle set are one node
 from the start, and a list of thousands of near copies is first linked to
