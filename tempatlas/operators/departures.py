@@ -72,16 +72,24 @@ def neighbour_differences(departures: DataFrame, positions: DataFrame, km: float
         report_round(F.col("departure") - F.col("median")).alias("difference"), "neighbour_count")
 
 
-def global_monthly_anomaly(anomalies: DataFrame) -> DataFrame:
-    """The anomaly of each month over all positions, averaged by 5-degree cell and weighted by area.
+def cell_anomalies(anomalies: DataFrame) -> DataFrame:
+    """Mean anomaly per month and 5-degree cell: ``year, month, south, west, anomaly, positions``.
 
     The North Pole belongs to the cell below it, and longitude 180 is -180.
     """
     south = F.least(F.floor(F.col("latitude") / CELL_DEG) * CELL_DEG, F.lit(90 - CELL_DEG))
     longitude = F.when(F.col("longitude") == 180, F.lit(-180.0)).otherwise(F.col("longitude"))
-    cells = anomalies.groupBy("year", "month", south.alias("south"), F.floor(longitude / CELL_DEG).alias("column")).agg(
+    return anomalies.groupBy("year", "month", south.alias("south"), (F.floor(longitude / CELL_DEG) * CELL_DEG).alias("west")).agg(
         F.avg("anomaly").alias("anomaly"), F.count(F.lit(1)).alias("positions"))
-    area = F.sin(F.radians(F.col("south") + CELL_DEG)) - F.sin(F.radians(F.col("south")))
-    return cells.groupBy("year", "month").agg(
-        report_round(F.sum(F.col("anomaly") * area) / F.sum(area)).alias("anomaly"),
+
+
+def cell_area():
+    """A cell's share of the globe, up to a factor common to all."""
+    return F.sin(F.radians(F.col("south") + CELL_DEG)) - F.sin(F.radians(F.col("south")))
+
+
+def global_monthly_anomaly(anomalies: DataFrame) -> DataFrame:
+    """The anomaly of each month over all positions, averaged by cell and weighted by area."""
+    return cell_anomalies(anomalies).groupBy("year", "month").agg(
+        report_round(F.sum(F.col("anomaly") * cell_area()) / F.sum(cell_area())).alias("anomaly"),
         F.count(F.lit(1)).alias("cell_count"), F.sum("positions").alias("position_count"))

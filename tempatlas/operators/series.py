@@ -105,15 +105,20 @@ def _design(date_col: str = "date"):
             (F.year(date_col) - F.lit(TREND_ORIGIN_YEAR)).cast("double")]
 
 
-def seasonal_cycle_fit(daily: DataFrame, min_days: int = SEASONAL_MIN_DAYS) -> DataFrame:
-    """Least-squares fit of mean = a + b cos + c sin (annual cycle) + e (year - 1995).
+def cycle_value(date_col: str = "date"):
+    """The fitted cycle on a date, from the coefficient columns ``a``, ``b``, ``c`` and ``e``."""
+    x = _design(date_col)
+    return F.col("a") * x[0] + F.col("b") * x[1] + F.col("c") * x[2] + F.col("e") * x[3]
+
 
-    The normal equations are summed by Spark per position (ten cross products
-    and four right-hand sides, partially aggregated), the 4x4 systems are
-    solved in Arrow batches, and the residuals are summed by a second Spark
-    aggregation against the fitted coefficients.
+def cycle_coefficients(daily: DataFrame, min_days: int = SEASONAL_MIN_DAYS) -> DataFrame:
+    """The least-squares coefficients of each position's seasonal cycle and trend.
+
+    Positions with fewer than ``min_days`` dates or without a unique solution
+    have no row. The normal equations are summed by Spark per position (ten
+    cross products and four right-hand sides, partially aggregated), and the
+    4x4 systems are solved in Arrow batches.
     """
-    daily = materialize(daily)
     x = _design()
     y = F.col("avg_temperature")
     xtx = [F.sum(x[i] * x[j]) for i in range(4) for j in range(4)]
@@ -135,11 +140,20 @@ def seasonal_cycle_fit(daily: DataFrame, min_days: int = SEASONAL_MIN_DAYS) -> D
                 out.append((row.latitude, row.longitude, *beta.tolist(), row.day_count))
             yield pd.DataFrame(out, columns=["latitude", "longitude", "a", "b", "c", "e", "day_count"])
 
-    coef = sums.mapInPandas(
+    return sums.mapInPandas(
         solve,
         "latitude double, longitude double, a double, b double, c double, e double, day_count long")
+
+
+def seasonal_cycle_fit(daily: DataFrame, min_days: int = SEASONAL_MIN_DAYS) -> DataFrame:
+    """Least-squares fit of mean = a + b cos + c sin (annual cycle) + e (year - 1995).
+
+    The residuals are summed by a second Spark aggregation against the fitted coefficients.
+    """
+    daily = materialize(daily)
+    coef = cycle_coefficients(daily, min_days)
     fitted = daily.join(coef, POSITION)
-    resid = y - (F.col("a") * x[0] + F.col("b") * x[1] + F.col("c") * x[2] + F.col("e") * x[3])
+    resid = F.col("avg_temperature") - cycle_value()
     sse = fitted.groupBy(*POSITION).agg(F.sum(resid * resid).alias("sse"))
     return coef.join(sse, POSITION).select(
         *POSITION, "a", "b", "c", "e", F.sqrt(F.col("sse") / F.col("day_count")).alias("rmse"),

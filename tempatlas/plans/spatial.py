@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tempatlas.operators import spatial as sp
 from tempatlas.operators import departures as dep
-from tempatlas.operators.aggregates import annual_means, anomalies_of_monthly_means
-from tempatlas.operators.locate import located_query, report_round_sql
+from tempatlas.operators.aggregates import annual_means, annual_sums, anomalies_of_monthly_means, without_placeholders
+from tempatlas.operators.grids import adaptive_cells, adaptive_grid_means
+from tempatlas.operators.locate import locate_totals, located_query, report_round_sql
 from tempatlas.plans import inputs
 from tempatlas.plans.climate import DEPARTURES_SQL, monthly_means_without_placeholders
 from tempatlas.session import materialize
@@ -55,6 +56,15 @@ def neighbour_departure_check(spark: SparkSession, tables_dir: str) -> DataFrame
     return dep.neighbour_differences(departures, departures.select("latitude", "longitude").distinct())
 
 
+def adaptive_grid_annual_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Annual means averaged over map cells that are small where stations are dense and large where
+    they are sparse, so every cell rests on a similar number of positions.
+    """
+    stations = inputs.stations(spark, tables_dir)
+    rd = without_placeholders(inputs.readings(spark, tables_dir))
+    return adaptive_grid_means(annual_sums(locate_totals(rd, stations, "year")), adaptive_cells(sp.valid_positions(stations)))
+
+
 # DuckDB statements of the same results by brute force over all pairs, over
 # views named after the raw tables (fine for test-sized catalogues).
 _POSITIONS_SQL = """(SELECT DISTINCT latitude, longitude FROM kept_stations
@@ -146,3 +156,17 @@ JOIN (SELECT a.latitude AS lat1, a.longitude AS lon1, b.latitude AS lat2, b.long
   ON p.lat1 = d.latitude AND p.lon1 = d.longitude
 JOIN departures o ON o.latitude = p.lat2 AND o.longitude = p.lon2 AND o.year = d.year AND o.month = d.month
 GROUP BY d.latitude, d.longitude, d.year, d.month""", after=DEPARTURES_SQL.strip())
+
+ADAPTIVE_GRID_ANNUAL_MEANS_SQL = located_query(f"""
+SELECT year, row * 180 / across - 90 AS south, "column" * 360 / across - 180 AS west, depth,
+       {report_round_sql('avg(annual_mean)')} AS avg_temperature, count(*) AS position_count
+FROM (SELECT *, row_number() OVER (PARTITION BY latitude, longitude ORDER BY depth) AS choice
+      FROM (SELECT *, count(*) OVER (PARTITION BY depth, row, "column") AS n FROM cells) WHERE n <= 16) c
+JOIN (SELECT CAST(year(date) AS INTEGER) AS year, latitude, longitude, avg(temperature_c) AS annual_mean
+      FROM located WHERE temperature_f <> 9999.9 GROUP BY ALL) m USING (latitude, longitude)
+WHERE choice = 1 GROUP BY year, depth, across, row, "column\"""", after=f"""
+cells AS (
+  SELECT latitude, longitude, CAST(depth AS INTEGER) AS depth, CAST(pow(2, depth) AS DOUBLE) AS across,
+         least(floor((round(latitude * 100) + 9000) * pow(2, depth) / 18000), pow(2, depth) - 1) AS row,
+         floor((CASE WHEN longitude = 180 THEN 0 ELSE round(longitude * 100) + 18000 END) * pow(2, depth) / 36000) AS "column"
+  FROM {_POSITIONS_SQL}, range(14) t(depth))""".strip())
