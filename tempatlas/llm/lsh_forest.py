@@ -35,8 +35,8 @@ FIRST_TREES = 6
 LEAST_LEVELS = 3
 # How many places apart candidates may stand in a tree, in the first and in the second round.
 FIRST_REACH, REACH = 1, 8
-# Signatures estimate the similarity with a standard error of 0.03; pairs this far below the limit are dropped.
-ESTIMATE_SLACK = 0.15
+# Signatures estimate the similarity with a standard error of 0.028; pairs this far below the limit are dropped.
+ESTIMATE_SLACK = 0.12
 # So many shingles are hashed together.
 SLICE_SHINGLES = 1 << 18
 
@@ -90,64 +90,74 @@ def forest_profiles(docs: DataFrame, shingle: int) -> DataFrame:
 def prefix_neighbours(places: DataFrame, reach: int, percent: int) -> DataFrame:
     """Pairs ``a, b`` of documents that stand at most ``reach`` places apart in a tree and share enough levels.
 
-    Pairs of one group, or of sets too different in size, are left out. The
-    trees are sorted over many tasks, wherever that parts a region; the first
-    and last places of every task are compared once more across the cuts.
+    Pairs of one group, or of sets too different in size, are left out. Where
+    the places come with the documents' whole signatures, the share of equal
+    bytes (``alike``) estimates the similarity, and pairs far below the
+    required one are left out too. The trees are sorted over many tasks, which
+    may cut a region in two; the first and last places of every task are
+    compared once more across the cuts.
     """
     limit = np.uint64(1 << 8 * (LEVELS - LEAST_LEVELS))
+    signed = "labels" in places.columns
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, begun = None, False
+        last = None
         for batch in batches:
             if not len(batch):
                 continue
-            if not begun:
-                yield border(pa.Table.from_batches([batch]).slice(0, reach))
-            begun = True
-            rows = pa.Table.from_batches([batch]) if last is None else pa.concat_tables([last, pa.Table.from_batches([batch])])
-            tree, label, _, doc, size, group = (c.to_numpy() for c in rows.columns)
+            rows = pa.Table.from_batches([batch])
+            if last is None:
+                yield border(rows.slice(0, reach))
+            else:
+                rows = pa.concat_tables([last, rows])
+            tree, label, _, doc, size, group = (c.to_numpy() for c in rows.columns[:6])
+            signatures = rows["labels"].combine_chunks().flatten().to_numpy().reshape(-1, TREES) if signed else None
             for apart in range(1, min(reach, len(rows) - 1) + 1):
                 one, two = slice(None, -apart), slice(apart, None)
-                fits = ((tree[one] == tree[two]) & ((label[one] ^ label[two]).view(np.uint64) < limit) & (group[one] != group[two])
-                        & (100 * np.minimum(size[one], size[two]) >= percent * np.maximum(size[one], size[two])))
-                ends = np.stack([doc[one][fits], doc[two][fits]])
+                fits = np.flatnonzero(
+                    (tree[one] == tree[two]) & ((label[one] ^ label[two]).view(np.uint64) < limit) & (group[one] != group[two])
+                    & (100 * np.minimum(size[one], size[two]) >= percent * np.maximum(size[one], size[two])))
+                alike = np.ones(len(fits))
+                if signed:
+                    equal = (signatures[fits] ^ signatures[fits + apart]).view(np.uint8).reshape(-1, FUNCTIONS) == 0
+                    alike = np.count_nonzero(equal, axis=1) / FUNCTIONS
+                    fits, alike = fits[alike >= percent / 100 - ESTIMATE_SLACK], alike[alike >= percent / 100 - ESTIMATE_SLACK]
+                ends = np.stack([doc[fits], doc[fits + apart]])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ends.min(axis=0)), pa.array(ends.max(axis=0)), *(pa.nulls(ends.shape[1], f.type) for f in rows.schema)],
-                    names=["a", "b", *rows.schema.names])
+                    [pa.array(ends.min(axis=0)), pa.array(ends.max(axis=0)), pa.array(alike), *(pa.nulls(len(fits), f.type) for f in rows.schema)],
+                    names=["a", "b", "alike", *rows.schema.names])
             last = rows.slice(max(0, len(rows) - reach))
-        if begun:
+        if last is not None:
             yield border(last)
 
     def border(rows: pa.Table) -> pa.RecordBatch:
-        nothing = pa.nulls(len(rows), pa.int64())
-        return pa.RecordBatch.from_arrays([nothing, nothing, *(c.combine_chunks() for c in rows.columns)], names=["a", "b", *rows.schema.names])
+        nothing = [pa.nulls(len(rows), kind) for kind in (pa.int64(), pa.int64(), pa.float64())]
+        return pa.RecordBatch.from_arrays([*nothing, *(c.combine_chunks() for c in rows.columns)], names=["a", "b", "alike", *rows.schema.names])
 
-    schema = f"a long, b long, {PLACE}"
+    schema = f"a long, b long, alike double, {PLACE}" + signed * ", labels array<long>"
     sorted_places = places.repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
-    found = materialize(sorted_places.mapInArrow(compare, schema).dropDuplicates())
-    borders = found.where("a IS NULL").drop("a", "b").repartition("tree").sortWithinPartitions(*ORDER)
-    return found.select("a", "b").unionAll(borders.mapInArrow(compare, schema).select("a", "b")).where("a < b").distinct()
+    found = materialize(sorted_places.mapInArrow(compare, schema))
+    borders = found.where("a IS NULL").drop("a", "b", "alike").repartition("tree").sortWithinPartitions(*ORDER)
+    pairs = found.select("a", "b", "alike").unionAll(borders.mapInArrow(compare, schema).select("a", "b", "alike"))
+    return pairs.where("a < b").distinct()
 
 
-def promising_pairs(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """The pairs with their share of equal signature bytes (``alike``), where it allows the required similarity."""
-    def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            one, two = (batch.column(c).flatten().to_numpy().reshape(-1, TREES) for c in (2, 3))
-            alike = np.count_nonzero((one ^ two).view(np.uint8).reshape(len(batch), FUNCTIONS) == 0, axis=1) / FUNCTIONS
-            rows = pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(alike)], names=["a", "b", "alike"])
-            yield rows.filter(pa.array(alike >= percent / 100 - ESTIMATE_SLACK))
+def tree_places(classes: DataFrame, trees: int, signed: bool = False) -> DataFrame:
+    """One row per document and tree; equal labels are ordered differently in every tree."""
+    whole = ["labels"] if signed else []
+    placed = classes.select("doc_id", "n_shingles", "group_id", *whole, F.posexplode(F.slice("labels", 1, trees)).alias("tree", "label"))
+    return placed.select("tree", "label", F.xxhash64("doc_id", "tree").alias("tie"), "doc_id", "n_shingles", "group_id", *whole)
 
-    signatures = classes.select("doc_id", "labels")
-    both = pairs.join(signatures.select(F.col("doc_id").alias("a"), F.col("labels").alias("labels_a")), "a").join(
-        signatures.select(F.col("doc_id").alias("b"), F.col("labels").alias("labels_b")), "b")
-    return both.select("a", "b", "labels_a", "labels_b").mapInArrow(estimate, "a long, b long, alike double")
 
+def promising_pairs(classes: DataFrame, trees: int, reach: int, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of neighbours in different groups whose signatures are ``alike`` enough.
 
-def tree_places(classes: DataFrame, trees: int) -> DataFrame:
-    """One row per document and tree; equal labels are ordered differently in every tree."""
-    placed = classes.select("doc_id", "n_shingles", "group_id", F.posexplode(F.slice("labels", 1, trees)).alias("tree", "label"))
-    return placed.select("tree", "label", F.xxhash64("doc_id", "tree").alias("tie"), "doc_id", "n_shingles", "group_id")
+    Most documents have no neighbour with a common prefix. The others are
+    sorted once more, now with their whole signatures.
+    """
+    near = prefix_neighbours(tree_places(classes, trees), reach, percent)
+    some = near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    return materialize(prefix_neighbours(tree_places(classes.join(some, "doc_id", "left_semi"), trees, signed=True), reach, percent))
 
 
 def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 85) -> DataFrame:
@@ -166,14 +176,14 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 85) -> DataFra
         F.min("doc_id").alias("doc_id"), F.first("labels").alias("labels")))
     alone = classes.withColumn("group_id", F.col("doc_id"))
 
-    near = promising_pairs(prefix_neighbours(tree_places(alone, FIRST_TREES), FIRST_REACH, percent), classes, percent)
+    near = promising_pairs(alone, FIRST_TREES, FIRST_REACH, percent)
     best = materialize(near.groupBy("b").agg(F.max_by("a", F.struct("alike", "a")).alias("a")).select("a", "b"))
     links = materialize(similar_pairs(docs, best, shingle, percent, "blank"))
     groups = smallest_reachable(links).withColumnRenamed("node", "doc_id")
 
     grouped = materialize(classes.join(groups, "doc_id", "left").withColumn("group_id", F.coalesce("label", "doc_id")).drop("label"))
-    others = prefix_neighbours(tree_places(grouped, TREES), REACH, percent).join(best, ["a", "b"], "left_anti")
-    more = materialize(similar_pairs(docs, materialize(promising_pairs(others, classes, percent)).select("a", "b"), shingle, percent, "blank"))
+    others = promising_pairs(grouped, TREES, REACH, percent).select("a", "b").join(best, ["a", "b"], "left_anti")
+    more = materialize(similar_pairs(docs, materialize(others), shingle, percent, "blank"))
     if not more.isEmpty():
         groups = smallest_reachable(links.unionAll(more)).withColumnRenamed("node", "doc_id")
 
