@@ -8,11 +8,10 @@ with a common prefix are candidates. How long that prefix must be follows from
 the region: where few documents lie, three levels are enough, and where many
 do, only those with the longest common prefixes stand next to each other.
 
-Candidates are links only if their whole shingle sets say so. The first round
-takes each document's most promising neighbour. It joins a group of thousands
-of near copies with about as many comparisons, so that the second round, which
-looks at more neighbours in all trees, only has to compare documents that are
-still in different groups.
+Candidates are links only if their whole shingle sets say so. Each document is
+first compared with its most promising neighbour. That joins a group of
+thousands of near copies with about as many comparisons, and afterwards only
+neighbours that are still in different groups have to be compared.
 """
 
 from __future__ import annotations
@@ -160,6 +159,20 @@ def promising_pairs(classes: DataFrame, trees: int, reach: int, percent: int) ->
     return materialize(prefix_neighbours(tree_places(classes.join(some, "doc_id", "left_semi"), trees, signed=True), reach, percent))
 
 
+def with_groups(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs with the groups of both documents, ``group_a`` and ``group_b``."""
+    for end in ("a", "b"):
+        pairs = pairs.join(classes.select(F.col("doc_id").alias(end), F.col("group_id").alias(f"group_{end}")), end)
+    return pairs
+
+
+def joined_groups(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """The documents with groups that are linked made one, under the smallest id among them."""
+    between = with_groups(links, classes).select(F.col("group_a").alias("a"), F.col("group_b").alias("b")).where("a <> b").distinct()
+    groups = smallest_reachable(between).withColumnRenamed("node", "group_id")
+    return materialize(classes.join(groups, "group_id", "left").withColumn("group_id", F.coalesce("label", "group_id")).drop("label"))
+
+
 def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 85) -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept``.
 
@@ -174,20 +187,15 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 85) -> DataFra
     # Documents with the same set are one from the start.
     classes = materialize(profiles.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*SET_KEY).agg(
         F.min("doc_id").alias("doc_id"), F.first("labels").alias("labels")))
-    alone = classes.withColumn("group_id", F.col("doc_id"))
-
-    near = promising_pairs(alone, FIRST_TREES, FIRST_REACH, percent)
-    best = materialize(near.groupBy("b").agg(F.max_by("a", F.struct("alike", "a")).alias("a")).select("a", "b"))
-    links = materialize(similar_pairs(docs, best, shingle, percent, "blank"))
-    groups = smallest_reachable(links).withColumnRenamed("node", "doc_id")
-
-    grouped = materialize(classes.join(groups, "doc_id", "left").withColumn("group_id", F.coalesce("label", "doc_id")).drop("label"))
-    others = promising_pairs(grouped, TREES, REACH, percent).select("a", "b").join(best, ["a", "b"], "left_anti")
-    more = materialize(similar_pairs(docs, materialize(others), shingle, percent, "blank"))
-    if not more.isEmpty():
-        groups = smallest_reachable(links.unionAll(more)).withColumnRenamed("node", "doc_id")
-
-    found = classes.join(groups, "doc_id", "left").select(*SET_KEY, F.coalesce("label", "doc_id").alias("class_id"))
+    classes = classes.withColumn("group_id", F.col("doc_id"))
+    for trees, reach in ((FIRST_TREES, FIRST_REACH), (TREES, REACH)):
+        pairs = promising_pairs(classes, trees, reach, percent)
+        best = materialize(pairs.groupBy("b").agg(F.max_by("a", F.struct("alike", "a")).alias("a")).select("a", "b"))
+        classes = joined_groups(classes, similar_pairs(docs, best, shingle, percent, "blank"))
+    apart = with_groups(pairs.join(best, ["a", "b"], "left_anti"), classes).where("group_a <> group_b").select("a", "b")
+    classes = joined_groups(classes, similar_pairs(docs, materialize(apart), shingle, percent, "blank"))
+
+    found = classes.select(*SET_KEY, F.col("group_id").alias("class_id"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("class_id", "doc_id"))
     return profiles.drop("labels").join(found, SET_KEY, "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
