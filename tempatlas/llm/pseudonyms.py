@@ -37,16 +37,16 @@ PAIRS = r"""(?:(?:\+|00)33[ .-]?(?:\(0\)[ .-]?)?|0)[1-9](?:[ .-]\d\d){4}
   | (?:(?:\+|00)34[ .-]?)?(?:[6-9]\d\d(?:[ .-]\d\d){3}|[89]\d[ -]\d{3}(?:[ -]\d\d){2})"""
 LONG_GROUPS = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}"
 # Groups of any length, which a country code or a leading 0 must introduce.
-ANY_GROUPS = r"""\+\d{1,7}(?:[ .-]?\(\d{1,4}\)[ .-]?\d{1,10})?(?:[ .-]\d{1,10})*
-  | \(0\d{1,4}\)(?:[ .-]?\d{1,8})(?:[ .-]\d{1,8})*
-  | 0\d{1,4}(?P<s3>[ .-])\d{1,8}(?:(?P=s3)\d{1,8})+"""
+ANY_GROUPS = r"""\+\d{1,7}(?:[ .-]?\(\d{1,4}\)[ .-]?\d{1,10})?(?:[ .-]\d{1,10}){0,12}
+  | \(0\d{1,4}\)(?:[ .-]?\d{1,8})(?:[ .-]\d{1,8}){0,12}
+  | 0\d{1,4}(?P<s3>[ .-])\d{1,8}(?:(?P=s3)\d{1,8}){1,12}"""
 NUMBER = re.compile(rf"""(?<![\w.+])(?:
     (?P<ip>\d{{1,3}}(?:\.\d{{1,3}}){{3}})(?![\w]|\.\d)
   | (?P<ymd>\d{{4}}(?P<s1>[-/.])\d{{1,2}}(?P=s1)\d{{1,2}})(?!\w|[-/.]\d)
   | (?P<dmy>\d{{1,2}}(?P<s2>[-/.])\d{{1,2}}(?P=s2)\d{{4}})(?!\w|[-/.]\d)
   | (?P<ssn>\d{{3}}-\d{{2}}-\d{{4}})(?!\w|-\d)
   | (?P<iban>{IBAN})(?!\w)
-  | (?P<card>(?:[1-9]|0(?=\d{{12}}|\d{{3}}(?:[ -]\d{{4}}){{3}}))(?:[ -]?\d){{12,18}})(?!\w|-\d)
+  | (?P<card>\d{{13,19}}|\d{{4}}(?P<s4>[ -])(?:\d{{4}}(?P=s4)\d{{4}}(?P=s4)\d{{4}}(?:(?P=s4)?\d{{1,3}})?|\d{{6}}(?P=s4)\d{{4,5}}))(?!\w|-\d)
   | (?P<phone>{PAIRS}|{LONG_GROUPS}(?![ .-]\d\d(?!\d))|\+\d{{8,15}}|{ANY_GROUPS}|{LONG_GROUPS})(?!\w|[-.]\d)
 )""", re.VERBOSE)
 # Numbers that show by their groups where they end, so that other digits may stand next to them.
@@ -183,6 +183,33 @@ VALIDATED: dict[str, Callable[[str, bytes], str | None]] = {
     "ip": ip, "ymd": date, "dmy": date, "ssn": ssn, "iban": iban, "card": card, "phone": phone}
 # The kinds that may end at any separator; the groups of a card number tell its end.
 SHORTENED = {"iban", "phone"}
+# No number with its separators is longer.
+LONGEST = 45
+# Words that announce a telephone number, and what may stand between them and it.
+PHONE_WORD = re.compile(r"(?i)(?:tel|t[ée]l[ée]|phone|fon|fax|mobil|m[óo]vil|cell|call|handy|whatsapp|sms)[^\d]{0,20}\Z")
+# More digits in a row, parted by single separators, are a table of numbers.
+TABLE_DIGITS = 20
+
+
+def stands_in_table(text: str, start: int, end: int) -> bool:
+    """Whether the number is a part of a long row of numbers."""
+    digits = 0
+    for around in (text[start:end + LONGEST], text[max(0, start - LONGEST):start][::-1]):
+        after_digit = True
+        for c in around:
+            if c.isdigit():
+                digits += 1
+            elif c not in " .-+()" or not after_digit:
+                break
+            after_digit = c.isdigit()
+    return digits > TABLE_DIGITS
+
+
+def is_announced(text: str, start: int, end: int) -> bool:
+    """Whether a country code, a leading 0 or bracket, or a word before it makes the number a telephone number."""
+    if text[start] == "+" or PHONE_WORD.search(text, max(0, start - 32), start):
+        return True
+    return text[start] in "(0" and not stands_in_table(text, start, end)
 
 
 def readings(text: str, match: re.Match) -> Iterator[tuple[str, int, int]]:
@@ -199,7 +226,7 @@ def readings(text: str, match: re.Match) -> Iterator[tuple[str, int, int]]:
             kind, begin = found.lastgroup, found.start()
             yield kind, begin, found.end()
             if kind in SHORTENED:
-                yield from ((kind, begin, i) for i in range(found.end() - 1, begin, -1) if text[i] in " .-")
+                yield from ((kind, begin, i) for i in range(min(found.end() - 1, begin + LONGEST), begin, -1) if text[i] in " .-")
 
 
 def pseudonymise_numbers(text: str, key: bytes) -> tuple[str, int]:
@@ -207,7 +234,12 @@ def pseudonymise_numbers(text: str, key: bytes) -> tuple[str, int]:
     pieces, done, at, count = [], 0, 0, 0
     while match := NUMBER.search(text, at):
         at = match.end()
+        if match.lastgroup in ("phone", "card") and not (
+                match[0].isdigit() or is_announced(text, *match.span())) and stands_in_table(text, *match.span()):
+            continue
         for kind, start, end in readings(text, match):
+            if kind == "phone" and not is_announced(text, start, end):
+                continue
             new = VALIDATED[kind](text[start:end], key)
             if new is not None:
                 pieces += text[done:start], new
