@@ -84,7 +84,7 @@ def training_rows(page_id: int | None, page: str) -> Iterator[tuple[list[float],
     nodes, runs = parse_page(page)
     inside = known_parts(nodes)
     lines = [text for at, text in runs if inside[at] == 1] or [text for _, text in runs]
-    layouts = [parse_page(lay_out(lines, rng))[0] for _ in range(LAYOUTS_PER_PAGE)] if lines else []
+    layouts = [parse_page(lay_out(lines, rng), marked=True)[0] for _ in range(LAYOUTS_PER_PAGE)] if lines else []
     for tree in (nodes, *layouts):
         labels = known_parts(tree)
         for row, label in zip(node_features(tree), labels):

@@ -10,8 +10,8 @@ import numpy as np
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<svg\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*/>"  # of the raw elements, only svg can close itself
-    r"|<(?P<raw>script|style|noscript|template|title|textarea|svg|iframe|select|button)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<svg(?=[\s/>])(?:\"[^\"]*\"|'[^']*'|[^'\">])*/>"  # of the raw elements, only svg can close itself
+    r"|<(?P<raw>script|style|noscript|template|title|textarea|svg|iframe|select|button)(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][\w:-]*)(?P<attrs>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>"
     r"|<[!?][^>]*>", re.DOTALL | re.IGNORECASE)
 ATTRIBUTE = re.compile(r"([\w:-]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))")
@@ -56,9 +56,10 @@ class Node:
     marks: int = 0
 
 
-def parse_page(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
+def parse_page(page: str, marked: bool = False) -> tuple[list[Node], list[tuple[int, str]]]:
     """The page's block elements, parents first, and its text runs as (element, text) in page order.
 
+    ``marked`` is for layouts written for training, whose elements say in ``data-main`` what they hold.
     Comments, scripts, styles and form controls have no text. Character
     references are decoded and white space inside a run becomes one space.
     """
@@ -109,12 +110,12 @@ def parse_page(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
                 at = nodes[at].parent
             node = Node(tag, at, nodes[at].depth + 1)
             for name, *values in ATTRIBUTE.findall(token["attrs"]) if token["attrs"] else ():
-                value = "".join(values)
+                name, value = name.lower(), "".join(values)
                 if name in ("class", "id", "role"):
                     words = {w.lower() for w in SPLIT_NAME.findall(value)}
                     node.furniture += len(words & FURNITURE_WORDS)
                     node.content += len(words & CONTENT_WORDS)
-                elif name == "data-main":
+                elif marked and name == "data-main":
                     node.mark = value
             nodes[at].children.append(len(nodes))
             nodes.append(node)

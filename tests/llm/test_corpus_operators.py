@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -201,6 +202,23 @@ def test_other_digits_are_no_telephone_numbers():
         assert pseudonyms.pseudonymise_text(text, b"k" * 32) == (text, 0)
 
 
+def test_numbers_of_pages_rooms_and_tables_stay():
+    key = b"k" * 32
+    for text in ("room 101 202 3033", "pages 120-125-1300", "1990 1991 1992 1993 1994 1995 1996", "01 02 03 04 05 06 07 08 09 10 11 12 13",
+                 "12 15 18 21 24 27 30 33 36 39 42 45", "2,5 30 212 555 0143 17", " ".join(map(str, range(100, 400)))):
+        assert pseudonyms.pseudonymise_text(text, key) == (text, 0), text
+    # The same digits after a word that announces them (made up).
+    assert pseudonyms.pseudonymise_text("call me: 212 555 0143", key)[1] == 1
+
+
+@pytest.mark.parametrize("number", ["{} ", "0{} ", "{}-", "{}.", "+{} ", "1{:06d} ", "0{:02d} "])
+def test_long_tables_of_numbers_take_little_time(number):
+    text = "".join(number.format(i % 1000) for i in range(100_000))
+    start = time.process_time()
+    pseudonyms.pseudonymise_text(text, b"k" * 32)
+    assert time.process_time() - start < 2
+
+
 @pytest.mark.parametrize("name", [
     "token=", "access_token=", "client_secret: ", "AWS_SECRET_ACCESS_KEY=", '"clientSecret": "', "secretKey = '", "my-api-key: ", "DB_PASSWORD_2="])
 def test_secrets_under_compound_names(name):
@@ -224,6 +242,29 @@ def test_an_empty_icon_does_not_hide_the_text_after_it():
     assert [text for _, text in page_nodes.parse_page(page)[1]] == ["One two", "three four"]
 
 
+@pytest.mark.parametrize("tag", ["svg-icon", "button-group", "title-bar", "select-menu", "template-card", "style-guide"])
+def test_custom_elements_do_not_hide_the_text_after_them(tag):
+    page = f"<article><p>One <{tag} name=x>two</{tag}> three</p><{tag}></{tag}><p>four</p></article>"
+    assert [text for _, text in page_nodes.parse_page(page)[1]] == ["One two three", "four"]
+
+
+def test_attributes_of_pages():
+    nodes, _ = page_nodes.parse_page("<DIV CLASS='sidebar' data-main='app'>a</DIV><div Id=content data-main=1>b</div>")
+    assert [(n.furniture, n.content, n.mark) for n in nodes[1:]] == [(1, 0, None), (0, 1, None)]
+    assert len(list(main_text.training_rows(1, "<article data-main='app'><p>Some text.</p></article>"))) > 0
+
+
+def test_main_text_of_a_page_written_by_hand(spark):
+    lines = [f"Paragraph {i}, with {i * 3} words & signs. It goes on, for a while." for i in range(8)]
+    rng = np.random.default_rng(6)
+    pages = spark.createDataFrame([(i, "u", main_text.lay_out(lines, rng)) for i in range(120)], "page_id long, url string, html string")
+    page = """<html><body><nav class="menu"><ul><li><a href="/">Home</a></li><li><a href="/news">News</a></li></ul></nav>
+    <article data-main="app"><h1>Rain &amp; wind</h1><p>It rained, <b>all</b>\n day. Then it stopped, at last.</p><svg-icon></svg-icon>
+    <p>The wind, however, went on for days. Nobody slept.</p></article><footer CLASS="footer"><p>Copyright, all rights reserved.</p></footer></body></html>"""
+    found = main_text.main_texts(spark.createDataFrame([(1, "u", page)], pages.schema), main_text.fit_trees(pages)).first()
+    assert found.text == "Rain & wind\nIt rained, all day. Then it stopped, at last.\nThe wind, however, went on for days. Nobody slept."
+
+
 def test_main_text_of_unseen_layouts(spark):
     lines = [f"Paragraph {i}, with {i * 3} words & signs. It goes on, for a while." for i in range(8)]
     rng = np.random.default_rng(5)
@@ -232,7 +273,7 @@ def test_main_text_of_unseen_layouts(spark):
     found = {r.page_id: r.text for r in main_text.main_texts(spark.createDataFrame(pages, "page_id long, url string, html string"), trees).collect()}
     right = 0
     for i, _, html in pages[140:160]:
-        nodes, runs = page_nodes.parse_page(html)
+        nodes, runs = page_nodes.parse_page(html, marked=True)
         inside = main_text.known_parts(nodes)
         right += found[i] == "\n".join(text for at, text in runs if inside[at] == 1)
     assert right >= 18 and found[900] == found[901] == ""
