@@ -29,10 +29,13 @@ from tempatlas.llm.lexicon import Lexicon, write_lexicon
 
 TOKENIZER = "byte_bpe_50k.json"
 LEXICON_WORDS = 40_000
+# Words that occur less than once in so many documents aren't worth a place in the lexicon. How many
+# are left depends on the language and the documents' length, not on their number.
+RARE_DOCUMENTS = 10_000
 # Texts are encoded and handed back in batches of about so many characters.
 BATCH_CHARS = 1 << 21
-# Each worker keeps the words encoded lately while they take about so many bytes.
-RECENT_BYTES = 100_000_000
+# A task keeps the words encoded lately while they take about so many bytes.
+RECENT_BYTES = 32_000_000
 WORD_BYTES = 250
 
 # How byte-level BPE splits a text into pieces; no merge crosses from one to the next.
@@ -60,27 +63,46 @@ def words_of(text: str) -> list[str]:
     return WORD_START.split(text) if OTHER_BLANK.search(text) else text.split(" ")
 
 
-class ByteBpe:
-    """Encodes and decodes as the tokenizer file says, its special tokens included."""
+class TokenTable:
+    """The bytes that a tokenizer file's tokens stand for."""
 
-    def __init__(self, tokenizer_path: str, lexicon_path: str | None = None):
-        with open(tokenizer_path, encoding="utf-8") as file:
-            spec = json.load(file)
+    def __init__(self, spec: dict):
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        names = sorted(self.special, key=len, reverse=True)
-        self.special_split = re.compile("(" + "|".join(map(re.escape, names)) + ")") if names else None
         texts = {i: as_bytes(piece) for piece, i in spec["model"]["vocab"].items() if piece not in self.special}
         texts |= {i: s.encode() for s, i in self.special.items()}
         values = [texts.get(i, b"") for i in range(max(texts) + 1)]
         self.sizes = np.array([len(v) for v in values], np.int64)
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.data = np.frombuffer(b"".join(values), np.uint8)
+
+    def token_bytes(self, ids: np.ndarray) -> np.ndarray:
+        """The bytes that the tokens stand for, one after the other."""
+        sizes = self.sizes[ids]
+        ends = np.cumsum(sizes)
+        return self.data[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.starts[ids] - ends + sizes, sizes)]
+
+    def decode(self, ids: np.ndarray) -> str:
+        return self.token_bytes(ids).tobytes().decode("utf-8", errors="replace")
+
+
+class ByteBpe(TokenTable):
+    """Encodes and decodes as the tokenizer file says, its special tokens included."""
+
+    def __init__(self, tokenizer_path: str):
+        spec = read_tokenizer(tokenizer_path)
+        super().__init__(spec)
+        names = sorted(self.special, key=len, reverse=True)
+        self.special_split = re.compile("(" + "|".join(map(re.escape, names)) + ")") if names else None
         tokenizer = Tokenizer.from_str(json.dumps(spec))
         self.exact_split = tokenizer.pre_tokenizer.pre_tokenize_str
         self.merge_characters = tokenizer.model.tokenize
         self.agreed: set[str] = set()
         self.disputed: set[str] = set()
-        self.lexicon = Lexicon(lexicon_path) if lexicon_path else None
+        self.begin(None)
+
+    def begin(self, lexicon: Lexicon | None) -> None:
+        """Forget the words encoded so far, and look frequent ones up in this lexicon from now on."""
+        self.lexicon = lexicon
         self.known: dict[str, bytes] = {}
         self.known_bytes = 0
 
@@ -165,20 +187,29 @@ class ByteBpe:
         """The packed ids of a special token or of what stands before the first word after a blank."""
         return np.int32(self.special[word]).tobytes() if word in self.special else self.merge(word).tobytes() if word else b""
 
-    def token_bytes(self, ids: np.ndarray) -> np.ndarray:
-        """The bytes that the tokens stand for, one after the other."""
-        sizes = self.sizes[ids]
-        ends = np.cumsum(sizes)
-        return self.data[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.starts[ids] - ends + sizes, sizes)]
 
-    def decode(self, ids: np.ndarray) -> str:
-        return self.token_bytes(ids).tobytes().decode("utf-8", errors="replace")
+def read_tokenizer(path: str) -> dict:
+    with open(path, encoding="utf-8") as file:
+        return json.load(file)
+
+
+@lru_cache(maxsize=1)
+def shipped_codec(tokenizer: str) -> ByteBpe:
+    """The one codec of a worker process, from a file sent to its executor."""
+    return ByteBpe(SparkFiles.get(tokenizer))
+
+
+def task_codec(tokenizer: str, lexicon: str) -> ByteBpe:
+    """The process's codec with a lexicon sent to its executor, for one task; end with ``begin(None)``."""
+    codec = shipped_codec(tokenizer)
+    codec.begin(Lexicon(SparkFiles.get(lexicon)))
+    return codec
 
 
-@lru_cache(maxsize=2)
-def shipped_codec(tokenizer: str, lexicon: str | None) -> ByteBpe:
-    """The codec of a worker process, from files sent to its executor."""
-    return ByteBpe(SparkFiles.get(tokenizer), SparkFiles.get(lexicon) if lexicon else None)
+@lru_cache(maxsize=1)
+def shipped_table(tokenizer: str) -> TokenTable:
+    """What a worker process needs to decode."""
+    return TokenTable(read_tokenizer(SparkFiles.get(tokenizer)))
 
 
 def ship(spark: SparkSession, path: str) -> str:
@@ -190,7 +221,8 @@ def ship(spark: SparkSession, path: str) -> str:
 def frequent_words(docs: DataFrame, limit: int = LEXICON_WORDS) -> list[str]:
     """What stands most often between two blanks, counted over all whole texts."""
     words = docs.select(F.explode(F.split("text", " ")).alias("word")).where(r"word rlike '^\\S'")
-    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(limit)
+    frequent = words.groupBy("word").count().where(F.col("count") > docs.count() // RARE_DOCUMENTS)
+    top = frequent.orderBy(F.desc("count"), "word").limit(limit)
     return [row.word for row in top.collect()]
 
 
@@ -219,13 +251,14 @@ def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     tokenizer, lexicon = ship(docs.sparkSession, tokenizer_path), ship_lexicon(docs, tokenizer_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = shipped_codec(tokenizer, lexicon)
+        codec = task_codec(tokenizer, lexicon)
         for batch in batches:
             for part in text_slices(batch, 1):
                 ids = codec.encode_all([text or "" for text in part.column(1).to_pylist()])
                 offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))], names=["doc_id", "ids"])
+        codec.begin(None)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids array<int>")
 
@@ -235,13 +268,13 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     tokenizer = ship(encoded.sparkSession, tokenizer_path)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = shipped_codec(tokenizer, None)
+        table = shipped_table(tokenizer)
         for batch in batches:
             for start in range(0, len(batch), 256):
                 part = batch.slice(start, 256)
                 column = part.column(1)
                 values, ends = column.flatten().to_numpy(), np.cumsum(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-                texts = [codec.decode(ids) for ids in np.split(values, ends[:-1])]
+                texts = [table.decode(ids) for ids in np.split(values, ends[:-1])]
                 yield pa.RecordBatch.from_arrays([part.column(0), column, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tempatlas.llm.bpe import TOKENIZER, ByteBpe, ship, ship_lexicon, shipped_codec, text_slices
+from tempatlas.llm.bpe import TOKENIZER, ByteBpe, ship, ship_lexicon, task_codec, text_slices
 
 COLUMNS = ["doc_id", "section", "first_char", "n_chars", "n_tokens", "n_crossing"]
 
@@ -43,13 +43,14 @@ def section_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     tokenizer, lexicon = ship(docs.sparkSession, tokenizer_path), ship_lexicon(docs, tokenizer_path)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = shipped_codec(tokenizer, lexicon)
+        codec = task_codec(tokenizer, lexicon)
         for batch in batches:
             for part in text_slices(batch, 1):
                 texts = [text or "" for text in part.column(1).to_pylist()]
                 rows = [section_counts(codec, text, ids) for text, ids in zip(texts, codec.encode_all(texts))]
                 ids = part.column(0).take(pa.array(np.repeat(np.arange(len(rows)), [len(r) for r in rows])))
                 yield pa.RecordBatch.from_arrays([ids, *map(pa.array, np.concatenate(rows).T.astype(np.int64))], names=COLUMNS)
+        codec.begin(None)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(count, ", ".join(f"{c} long" for c in COLUMNS))
 
