@@ -92,7 +92,8 @@ def prefix_neighbours(places: DataFrame, reach: int, percent: int) -> DataFrame:
     Pairs of one group, or of sets too different in size, are left out. Where
     the places come with the documents' whole signatures, the share of equal
     bytes (``alike``) estimates the similarity, and pairs far below the
-    required one are left out too. The trees are sorted over many tasks, which
+    required one are left out too. Without signatures only the documents that
+    have such a neighbour are returned, each as ``a`` and ``b``. The trees are sorted over many tasks, which
     may cut a region in two; the first and last places of every task are
     compared once more across the cuts.
     """
@@ -111,24 +112,31 @@ def prefix_neighbours(places: DataFrame, reach: int, percent: int) -> DataFrame:
                 rows = pa.concat_tables([last, rows])
             tree, label, _, doc, size, group = (c.to_numpy() for c in rows.columns[:6])
             signatures = rows["labels"].combine_chunks().flatten().to_numpy().reshape(-1, TREES) if signed else None
+            met = []
             for apart in range(1, min(reach, len(rows) - 1) + 1):
                 one, two = slice(None, -apart), slice(apart, None)
                 fits = np.flatnonzero(
                     (tree[one] == tree[two]) & ((label[one] ^ label[two]).view(np.uint64) < limit) & (group[one] != group[two])
                     & (100 * np.minimum(size[one], size[two]) >= percent * np.maximum(size[one], size[two])))
-                alike = np.ones(len(fits))
                 if signed:
                     equal = (signatures[fits] ^ signatures[fits + apart]).view(np.uint8).reshape(-1, FUNCTIONS) == 0
                     alike = np.count_nonzero(equal, axis=1) / FUNCTIONS
                     fits, alike = fits[alike >= percent / 100 - ESTIMATE_SLACK], alike[alike >= percent / 100 - ESTIMATE_SLACK]
-                ends = np.stack([doc[fits], doc[fits + apart]])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ends.min(axis=0)), pa.array(ends.max(axis=0)), pa.array(alike), *(pa.nulls(len(fits), f.type) for f in rows.schema)],
-                    names=["a", "b", "alike", *rows.schema.names])
+                    yield found_pairs(np.stack([doc[fits], doc[fits + apart]]), alike, rows.schema)
+                else:
+                    met += doc[fits], doc[fits + apart]
+            if met:
+                docs = np.unique(np.concatenate(met))
+                yield found_pairs(np.stack([docs, docs]), np.ones(len(docs)), rows.schema)
             last = rows.slice(max(0, len(rows) - reach))
         if last is not None:
             yield border(last)
 
+    def found_pairs(ends: np.ndarray, alike: np.ndarray, schema: pa.Schema) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(ends.min(axis=0)), pa.array(ends.max(axis=0)), pa.array(alike), *(pa.nulls(len(alike), f.type) for f in schema)],
+            names=["a", "b", "alike", *schema.names])
+
     def border(rows: pa.Table) -> pa.RecordBatch:
         nothing = [pa.nulls(len(rows), kind) for kind in (pa.int64(), pa.int64(), pa.float64())]
         return pa.RecordBatch.from_arrays([*nothing, *(c.combine_chunks() for c in rows.columns)], names=["a", "b", "alike", *rows.schema.names])
@@ -138,7 +146,7 @@ def prefix_neighbours(places: DataFrame, reach: int, percent: int) -> DataFrame:
     found = materialize(sorted_places.mapInArrow(compare, schema))
     borders = found.where("a IS NULL").drop("a", "b", "alike").repartition("tree").sortWithinPartitions(*ORDER)
     pairs = found.select("a", "b", "alike").unionAll(borders.mapInArrow(compare, schema).select("a", "b", "alike"))
-    return pairs.where("a < b").distinct()
+    return pairs.where("a IS NOT NULL").distinct()
 
 
 def tree_places(classes: DataFrame, trees: int, signed: bool = False) -> DataFrame:
@@ -155,8 +163,9 @@ def promising_pairs(classes: DataFrame, trees: int, reach: int, percent: int) ->
     sorted once more, now with their whole signatures.
     """
     near = prefix_neighbours(tree_places(classes, trees), reach, percent)
-    some = near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    return materialize(prefix_neighbours(tree_places(classes.join(some, "doc_id", "left_semi"), trees, signed=True), reach, percent))
+    some = near.select(F.col("a").alias("doc_id"))
+    pairs = prefix_neighbours(tree_places(classes.join(some, "doc_id", "left_semi"), trees, signed=True), reach, percent)
+    return materialize(pairs.where("a < b"))
 
 
 def with_groups(pairs: DataFrame, classes: DataFrame) -> DataFrame:
