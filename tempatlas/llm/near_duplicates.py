@@ -30,7 +30,9 @@ GAPS = {"blank": BLANK, "bare": BARE_GAP}
 # Shingle frequencies are kept in so many counters, whatever the input; some shingles share one.
 COUNTERS = 1 << 21
 COUNTERS_PER_ROW = 1 << 12
+# Sketches are compared in two lengths: short ones travel with the lists, long ones only with the pairs that pass.
 SKETCH_BITS = 2048
+BRIEF_BITS = 512
 # Lists longer than this are compared in chunks, each pair of chunks by a task of its own.
 LIST_CHUNK = 4096
 # So many document ids, of eight bytes each, are broadcast at most.
@@ -95,13 +97,13 @@ def shingle_counters(profiles: DataFrame) -> np.ndarray:
 
 
 def short_lists(docs: DataFrame, counters: np.ndarray, shingle: int, percent: int, gap: str) -> DataFrame:
-    """Each document's shingles whose lists are merged, its set size and its parity sketch."""
+    """Each document's shingles whose lists are merged, its set size and its parity sketch, long and brief."""
     shared = docs.sparkSession.sparkContext.broadcast(counters)
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = shared.value
         for batch in batches:
-            keep, sizes, lists, sketches = [], [], [], []
+            keep, sizes, lists, sketches, briefs = [], [], [], [], []
             for row, words in enumerate(word_hashes(batch.column(1), GAPS[gap])):
                 found = shingle_set(words, shingle)
                 if not len(found):
@@ -113,15 +115,17 @@ def short_lists(docs: DataFrame, counters: np.ndarray, shingle: int, percent: in
                 sizes.append(len(found))
                 lists.append(rare.view(np.int64))
                 sketches.append(np.packbits(bits.astype(np.uint8)).tobytes())
+                # Buckets put together hold the parity of their sum.
+                briefs.append(np.packbits(np.bitwise_xor.reduce(bits.reshape(-1, BRIEF_BITS)).astype(np.uint8)).tobytes())
             offsets = np.cumsum([0, *map(len, lists)]).astype(np.int32)
             values = np.concatenate(lists) if lists else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(keep, pa.int64())), pa.array(sizes, pa.int32()),
-                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(values)), pa.array(sketches, pa.binary())],
-                names=["doc_id", "size", "shingles", "sketch"])
+                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(values)), pa.array(sketches, pa.binary()), pa.array(briefs, pa.binary())],
+                names=["doc_id", "size", "shingles", "sketch", "brief"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        rarest, "doc_id long, size int, shingles array<long>, sketch binary")
+        rarest, "doc_id long, size int, shingles array<long>, sketch binary, brief binary")
 
 
 def merged_lists(sets: DataFrame) -> DataFrame:
@@ -144,7 +148,7 @@ def merged_lists(sets: DataFrame) -> DataFrame:
     other = F.explode(F.sequence(F.lit(0), chunks - 1))
     members = shared.select("doc_id", "shingle", side.alias("side"), other.alias("other"))
     return members.select("doc_id", "shingle", "side", F.least("side", "other").alias("left"), F.greatest("side", "other").alias("right")).join(
-        sets.select("doc_id", "size", "sketch"), "doc_id")
+        sets.select("doc_id", "size", F.col("brief").alias("sketch")), "doc_id")
 
 
 def list_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
@@ -224,6 +228,20 @@ def list_pairs(lists: DataFrame, percent: int, apart: bool) -> DataFrame:
     return placed.mapInArrow(compare, "a long, b long").where("a <> b").distinct()
 
 
+def close_sketches(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose long sketches allow the required similarity, too."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, two = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(len(batch), -1) for c in (3, 4))
+            apart = np.bitwise_count(one ^ two).sum(axis=1, dtype=np.int64)
+            keep = apart * (100 + percent) <= batch.column(2).to_numpy() * (100 - percent)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(keep))
+
+    one, two = (sets.select(F.col("doc_id").alias(end), F.col("size").alias(f"size_{end}"), F.col("sketch").alias(f"sketch_{end}")) for end in "ab")
+    both = pairs.join(one, "a").join(two, "b").select("a", "b", (F.col("size_a") + F.col("size_b")).cast("long").alias("sizes"), "sketch_a", "sketch_b")
+    return both.mapInArrow(compare, "a long, b long").distinct()
+
+
 def similar_pairs(docs: DataFrame, pairs: DataFrame, shingle: int, percent: int, gap: str) -> DataFrame:
     """The pairs that reach the similarity, by probing one set's sorted shingles for the other's."""
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -263,15 +281,16 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80, gap:
     classes = materialize(sets.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id")))
 
     nodes = classes.select(F.col("first_id").alias("doc_id")).distinct()
-    lists = short_lists(docs, counters, shingle, percent, gap).dropDuplicates(["doc_id"]).join(nodes, "doc_id", "left_semi")
-    merged = materialize(merged_lists(materialize(lists)))
-    tried = materialize(list_pairs(merged, percent, apart=False))
+    lists = materialize(short_lists(docs, counters, shingle, percent, gap).join(nodes, "doc_id", "left_semi"))
+    merged = materialize(merged_lists(lists))
+    tried = materialize(close_sketches(list_pairs(merged, percent, apart=False), lists, percent))
     links = materialize(similar_pairs(docs, tried, shingle, percent, gap))
     labels = smallest_reachable(links)
 
     labelled = merged.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "label", F.coalesce("label", "doc_id"))
-    others = materialize(list_pairs(labelled, percent, apart=True).join(tried, ["a", "b"], "left_anti"))
+    others = close_sketches(list_pairs(labelled, percent, apart=True).join(tried, ["a", "b"], "left_anti"), lists, percent)
+    others = materialize(others)
     more = materialize(similar_pairs(docs, others, shingle, percent, gap))
     if not more.isEmpty():
         labels = smallest_reachable(links.unionAll(more))

@@ -139,6 +139,14 @@ def test_similar_documents_match_all_pairs(docs, shingle, percent):
     assert near_duplicates.similar_documents(docs.where("false"), shingle, percent).count() == 0
 
 
+def test_rows_that_share_an_id_share_its_links(spark):
+    other = PROSE.replace("story", "tale")
+    docs = spark.createDataFrame([(5, PROSE), (5, other), (5, PROSE), (7, PROSE + " end"), (9, other + " end"), (11, "apart"), (None, PROSE)],
+                                 "doc_id long, text string")
+    rows = near_duplicates.similar_documents(docs).collect()
+    assert sorted((r.doc_id or 0, r.component_id) for r in rows if r.doc_id) == [(5, 5), (5, 5), (5, 5), (7, 5), (9, 5), (11, 11)]
+
+
 def test_bpe_equals_the_tokenizer_and_sections_add_up(spark, docs, tokenizer_path):
     tokenizer = Tokenizer.from_file(tokenizer_path)
     rows = {r.doc_id: r for r in bpe.decode_ids(bpe.encode_texts(docs, tokenizer_path), tokenizer_path).collect()}
