@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, functions as F
 from tempatlas.session import materialize
 
 SALTS = 16
+# Each round's labels are stored in files of about so many rows, so a small graph takes a few small tasks.
+FILE_ROWS = 200_000
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
@@ -19,8 +21,10 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     label; the join on labels spreads such a key over several tasks.
     """
     both = materialize(links.select("a", "b").unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    files = both.count() // FILE_ROWS + 1
+    both = both.coalesce(files)
     labels = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")).withColumnRenamed("a", "node")
-    labels = materialize(labels)
+    labels = materialize(labels.coalesce(files))
     while True:
         near = both.join(labels, F.col("a") == F.col("node")).select(F.col("b").alias("node"), "label")
         spread = labels.unionAll(near).groupBy("node").agg(F.min("label").alias("label"))
@@ -30,7 +34,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
             F.col("node").alias("label"), F.col("label").alias("above"),
             F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
         jumped = materialize(spread.withColumn("salt", salt).join(above, ["label", "salt"], "left").select(
-            "node", F.least("label", "above").alias("label")))
+            "node", F.least("label", "above").alias("label")).coalesce(files))
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
         done = changed.isEmpty()
         labels = jumped
