@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tempatlas.plans.report import FIRST_YEAR, LAST_YEAR, annual_report_from_folder
-from tempatlas.session import work_folder
+from tempatlas.session import delete_folder, work_folder
 from tempatlas.sources.tables import STATION_FILE, read_reading_lines, read_station_lines, year_file_names
 from tempatlas.sources.year_files import write_year_files, year_files
 
@@ -21,7 +21,9 @@ def annual_report_from_csv_folder(spark: SparkSession, tables_dir: str) -> DataF
     """The annual report from the original files alone, which are first written from the tables."""
     folder = work_folder(spark, "csv_layout")
     write_csv_layout(spark, tables_dir, folder, FIRST_YEAR, LAST_YEAR)
-    return annual_report_from_folder(spark, folder, work_folder(spark, "report_from_files"))
+    report = annual_report_from_folder(spark, folder, work_folder(spark, "report_from_files"))
+    delete_folder(spark, folder)
+    return report
 
 
 def read_year_files(spark: SparkSession, tables_dir: str, first_year: int = 1975, last_year: int = 1976) -> DataFrame:

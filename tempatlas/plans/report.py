@@ -36,7 +36,7 @@ from tempatlas.operators.stations import (
     station_quarantine,
 )
 from tempatlas.plans.ingest import ingest_readings, read_reading_quarantine
-from tempatlas.session import materialize, work_folder
+from tempatlas.session import materialize, release, work_folder
 from tempatlas.sources.tables import read_reading_lines, read_station_lines, year_file_names
 from tempatlas.sources.text_files import reading_lines_from_folder, station_lines_from_folder
 
@@ -56,6 +56,8 @@ class StrictInputs:
 
     key_totals: DataFrame
     stations: DataFrame
+    # The stored totals that ``key_totals`` reads; release them once the report is computed.
+    stored: DataFrame | None = None
 
 
 def key_year_totals(parsed: DataFrame) -> DataFrame:
@@ -106,7 +108,7 @@ def strict_inputs(station_lines: DataFrame, reading_lines: DataFrame,
     totals = materialize(key_year_totals(parsed_rd))
     check_inputs(parsed_st, totals, first_year, last_year)
     valid_totals = totals.where(F.col("reading_count") > 0).drop("invalid_lines", "lines")
-    return StrictInputs(valid_totals, kept_stations(parsed_st))
+    return StrictInputs(valid_totals, kept_stations(parsed_st), totals)
 
 
 def position_totals(inputs: StrictInputs) -> DataFrame:
@@ -153,14 +155,22 @@ def annual_report(spark: SparkSession, station_lines: DataFrame, reading_lines:
                   last_year: int = LAST_YEAR, with_support: bool = False) -> DataFrame:
     """Validate, compute and (when ``output_dir`` is given) write the annual report.
 
-    Returns the report rows in their sorted order, computed from the
-    checkpointed key totals.
+    Returns the report rows in their sorted order. The stored key totals are
+    released once the report is computed, and the stored report once it is
+    written: what is returned is then read from the written files, unless it
+    has more columns than they do.
     """
     inputs = strict_inputs(station_lines, reading_lines, first_year, last_year)
     report = materialize(report_from_totals(inputs, with_support))
-    if output_dir is not None:
-        write_report_csv(report.select(*REPORT_COLUMNS), output_dir)
-    return report
+    release(inputs.stored)
+    if output_dir is None:
+        return report
+    write_report_csv(report.select(*REPORT_COLUMNS), output_dir)
+    if with_support:
+        return report
+    schema = report.select(*REPORT_COLUMNS).schema
+    release(report)
+    return spark.read.schema(schema).option("header", True).csv(output_dir).orderBy("year", "longitud", "latitud")
 
 
 def run_annual_report(spark: SparkSession, tables_dir: str, output_dir: str,

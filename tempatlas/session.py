@@ -73,3 +73,16 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the same run has written, such as one of ``work_folder``."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def release(df: DataFrame) -> None:
+    """Delete what ``materialize`` stored for ``df``, which cannot be read afterwards."""
+    stored = df._jdf.queryExecution().logical().rdd().getCheckpointFile()
+    if stored.isDefined():
+        delete_folder(df.sparkSession, stored.get())

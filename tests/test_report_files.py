@@ -8,6 +8,7 @@ import os
 
 import pytest
 
+from tempatlas.plans import report
 from tempatlas.plans.report import InvalidInputError, annual_report_from_folder
 
 # Made-up catalogue and reading files exercising empty key parts, repeated
@@ -133,3 +134,15 @@ def test_command_line_writes_the_report_and_reports_invalid_input(spark, tmp_pat
     bad = write_folder(tmp_path / "bad", {"stations.csv": STATIONS + "9,,1.0\n", "1975.csv": Y1975})
     assert cli.main(["--input", bad, "--output", str(tmp_path / "out2"), "--first-year", "1975",
                      "--last-year", "1975", "--layout", "files"]) == 2
+
+
+def test_nothing_stored_on_the_way_outlives_the_report(spark, sf001, tmp_path):
+    root = spark.conf.get("spark.checkpoint.dir").removeprefix("file:")
+
+    def stored():
+        return {f"{folder}/{name}" for folder, _, names in os.walk(root) for name in names if "/tempatlas/" not in f"{folder}/"}
+
+    before = stored()
+    rows = report.run_annual_report(spark, sf001, str(tmp_path / "out"))
+    assert stored() <= before
+    assert rows.count() > 0 and rows.columns == report.REPORT_COLUMNS
