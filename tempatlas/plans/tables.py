@@ -16,7 +16,7 @@ from tempatlas.functions.parsing import report_round, utc_date
 from tempatlas.operators.locate import locate_readings, located_query, report_round_sql
 from tempatlas.plans import inputs
 from tempatlas.plans.report import FIRST_YEAR, LAST_YEAR, REPORT_COLUMNS, annual_report
-from tempatlas.session import materialize, work_folder
+from tempatlas.session import work_folder
 from tempatlas.sources.tables import read_reading_lines, read_station_lines, year_file_names
 
 POSITION = ["latitude", "longitude"]
@@ -121,20 +121,19 @@ def merge_annual_batches(spark: SparkSession, table_path: str, deltas: DataFrame
 
     ``deltas`` holds, for each batch it names, the sums and counts of all its
     readings so far (see ``annual_batch_deltas``). The table keeps what every
-    batch has contributed, and a batch that is merged again replaces its earlier
-    contribution. Merging it unchanged therefore leaves the table as it is, and
-    a month merged while its lines still arrive is completed by a later merge.
-    Each merge writes a new version folder and then appends its number to the
-    version log. Without any readings the table is empty.
+    batch has contributed in a part of its own, and merging a batch rewrites
+    that part alone. Merging it unchanged therefore leaves the table as it is,
+    a month merged while its lines still arrive is completed by a later merge,
+    and a merge that was cut off is finished by running it again. The rows are
+    then written as a new version, whose number is appended to the version log.
+    Without any readings the table is empty.
     """
     version = _latest_version(spark, table_path)
     parts = deltas.select(_batch_key(F.col("batch")).alias("batch_key"), "batch", *TABLE_KEY, "temperature_sum", "reading_count")
-    if version is not None:
-        stored = spark.read.schema(parts.schema).parquet(f"{table_path}/v{version}/parts")
-        parts = stored.join(parts.select("batch_key").distinct(), "batch_key", "left_anti").unionByName(parts)
+    parts.repartition("batch_key").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "batch_key").parquet(f"{table_path}/parts")
     folder = f"{table_path}/v{0 if version is None else version + 1}"
-    parts.write.parquet(f"{folder}/parts")
-    rows = spark.read.schema(parts.schema).parquet(f"{folder}/parts").groupBy(*TABLE_KEY).agg(
+    rows = spark.read.schema(parts.schema).parquet(f"{table_path}/parts").groupBy(*TABLE_KEY).agg(
         F.sum("temperature_sum").alias("temperature_sum"), F.sum("reading_count").alias("reading_count"),
         F.max("batch").alias("last_batch"))
     rows = rows.select(*TABLE_KEY, "temperature_sum", "reading_count",
@@ -148,13 +147,11 @@ def merge_annual_batches(spark: SparkSession, table_path: str, deltas: DataFrame
 def incremental_annual_merge(spark: SparkSession, tables_dir: str, table_path: str) -> DataFrame:
     """Merge every arrival batch of located readings into the stored annual table.
 
-    The readings are reduced once. The archive batch (lines without an arrival
-    time) is merged first, then the monthly batches together, which gives the
-    same table as month after month because each keeps its own contribution.
+    The readings are reduced once. The archive (lines without an arrival time)
+    and each month are then merged in one go, every one into its own part.
     """
-    deltas = materialize(annual_batch_deltas(inputs.readings(spark, tables_dir), inputs.stations(spark, tables_dir)))
-    merge_annual_batches(spark, table_path, deltas.where(F.col("batch").isNull()))
-    return merge_annual_batches(spark, table_path, deltas.where(F.col("batch").isNotNull()))
+    deltas = annual_batch_deltas(inputs.readings(spark, tables_dir), inputs.stations(spark, tables_dir))
+    return merge_annual_batches(spark, table_path, deltas)
 
 
 def incremental_annual_merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:

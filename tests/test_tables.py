@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -119,3 +120,17 @@ def test_a_month_merged_again_replaces_its_readings(spark, tmp_path):
         rows = tables.merge_annual_batches(spark, path, later).orderBy("year", "latitude").collect()
         assert [(r.year, r.latitude, r.reading_count, r.avg_temperature, r.last_batch) for r in rows] == [
             (2015, 1.0, 3, 10.0, None), (2016, 1.0, 3, 20.0, july), (2016, 5.0, 1, 7.0, july)]
+
+
+def test_merging_a_month_rewrites_its_own_part_alone(spark, sf001, tmp_path):
+    table = str(tmp_path / "annual")
+    first = tables.incremental_annual_merge(spark, sf001, table).collect()
+
+    def files():
+        return {f"{folder}/{name}" for folder, _, names in os.walk(f"{table}/parts") for name in names if name.endswith(".parquet")}
+
+    before = files()
+    deltas = tables.annual_batch_deltas(inputs.readings(spark, sf001), inputs.stations(spark, sf001))
+    again = tables.merge_annual_batches(spark, table, deltas.where("batch = '1999-03-01'")).collect()
+    assert_same_rows(again, first)
+    assert {f.split("/")[-2] for f in before ^ files()} == {"batch_key=1999-03-01"}
