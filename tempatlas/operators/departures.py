@@ -6,6 +6,8 @@ windows here hold at most one row per month of the record.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tempatlas.functions.parsing import report_round
@@ -13,6 +15,8 @@ from tempatlas.operators.locate import POSITION
 from tempatlas.operators.spatial import close_pairs
 
 BREAK_MIN_YEARS = 10
+# A series of about 40 years without a jump exceeds this statistic in one case of twenty.
+BREAK_CRITICAL = 8.1
 NEIGHBOUR_KM = 1200.0
 CELL_DEG = 5
 
@@ -54,11 +58,12 @@ def series_breaks(departures: DataFrame, min_years: int = BREAK_MIN_YEARS) -> Da
         *POSITION, F.col("b.next_year").alias("break_year"), "b.statistic", "b.shift", F.col("b.n").alias("year_count"))
 
 
-def neighbour_differences(departures: DataFrame, positions: DataFrame, km: float = NEIGHBOUR_KM) -> DataFrame:
-    """Each departure against the median of the other positions' within ``km`` in the same month.
+def with_neighbour_medians(departures: DataFrame, km: float = NEIGHBOUR_KM) -> DataFrame:
+    """Each departure with the ``median`` of the other positions' within ``km`` in the same month.
 
     Position pairs come from the cube join. A month without neighbours has no row.
     """
+    positions = departures.select(*POSITION).distinct()
     pairs = close_pairs(positions, positions, km).where(
         (F.col("latitude1") != F.col("latitude2")) | (F.col("longitude1") != F.col("longitude2"))).drop("distance_km")
     theirs = departures.select(F.col("latitude").alias("latitude2"), F.col("longitude").alias("longitude2"),
@@ -66,12 +71,55 @@ def neighbour_differences(departures: DataFrame, positions: DataFrame, km: float
     medians = theirs.join(pairs, ["latitude2", "longitude2"]).groupBy(
         F.col("latitude1").alias("latitude"), F.col("longitude1").alias("longitude"), "year", "month").agg(
         F.median("departure").alias("median"), F.count(F.lit(1)).alias("neighbour_count"))
-    return departures.join(medians, [*POSITION, "year", "month"]).select(
+    return departures.join(medians, [*POSITION, "year", "month"])
+
+
+def neighbour_differences(departures: DataFrame) -> DataFrame:
+    """Each departure against its neighbours' median, rounded for reporting."""
+    return with_neighbour_medians(departures).select(
         *POSITION, "year", "month", report_round(F.col("departure")).alias("departure"),
         report_round(F.col("median")).alias("neighbour_median"),
         report_round(F.col("departure") - F.col("median")).alias("difference"), "neighbour_count")
 
 
+def run_levels(offsets: np.ndarray, min_years: int = BREAK_MIN_YEARS, critical: float = BREAK_CRITICAL) -> np.ndarray:
+    """The mean offset of each year's run, once no run of a position's series splits any more.
+
+    A run splits where the statistic of :func:`series_breaks` is largest, if that exceeds ``critical``.
+    """
+    n = len(offsets)
+    if n >= min_years and offsets.max() > offsets.min():
+        scores = (offsets - offsets.mean()) / offsets.std(ddof=1)
+        first = np.arange(1, n)
+        so_far = np.cumsum(scores)[:-1]
+        statistic = np.round(so_far ** 2 / first + (scores.sum() - so_far) ** 2 / (n - first), 9)
+        if statistic.max() > critical:
+            cut = int(statistic.argmax()) + 1
+            return np.concatenate([run_levels(part, min_years, critical) for part in (offsets[:cut], offsets[cut:])])
+    return np.full(n, offsets.mean())
+
+
+def homogeneity_adjustments(departures: DataFrame) -> DataFrame:
+    """What to add to each annual mean so that jumps its neighbours do not share vanish.
+
+    A year's offset is the mean of its monthly differences from the neighbours'
+    median. The latest run of a position keeps its level; earlier ones are moved
+    to it. Columns: ``year, latitude, longitude, adjustment``; a year without
+    neighbours has no row. Each position's series is one short array.
+    """
+    @F.pandas_udf("array<double>")
+    def adjustments(series: pd.Series) -> pd.Series:
+        levels = (run_levels(np.asarray(offsets, dtype=float)) for offsets in series)
+        return pd.Series([level[-1] - level for level in levels])
+
+    offsets = with_neighbour_medians(departures).groupBy(*POSITION, "year").agg(
+        F.avg(F.col("departure") - F.col("median")).alias("offset"))
+    series = offsets.groupBy(*POSITION).agg(F.array_sort(F.collect_list(F.struct("year", "offset"))).alias("series"))
+    adjusted = series.select(*POSITION, F.col("series.year").alias("years"), adjustments("series.offset").alias("adjustments"))
+    return adjusted.select(*POSITION, F.inline(F.arrays_zip("years", "adjustments"))).select(
+        F.col("years").alias("year"), *POSITION, F.col("adjustments").alias("adjustment"))
+
+
 def cell_anomalies(anomalies: DataFrame) -> DataFrame:
     """Mean anomaly per month and 5-degree cell: ``year, month, south, west, anomaly, positions``.
 

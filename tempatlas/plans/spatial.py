@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tempatlas.functions.parsing import report_round
 from tempatlas.operators import spatial as sp
 from tempatlas.operators import departures as dep
-from tempatlas.operators.aggregates import annual_means, annual_sums, anomalies_of_monthly_means, without_placeholders
+from tempatlas.operators.aggregates import annual_means, annual_sums, anomalies_of_monthly_means, monthly_means, without_placeholders
 from tempatlas.operators.grids import adaptive_cells, adaptive_grid_means
 from tempatlas.operators.locate import locate_totals, located_query, report_round_sql
 from tempatlas.plans import inputs
@@ -53,7 +54,19 @@ def neighbour_departure_check(spark: SparkSession, tables_dir: str) -> DataFrame
     """
     monthly = monthly_means_without_placeholders(spark, tables_dir).where(sp.in_range())
     departures = materialize(dep.monthly_departures(monthly))
-    return dep.neighbour_differences(departures, departures.select("latitude", "longitude").distinct())
+    return dep.neighbour_differences(departures)
+
+
+def homogenised_annual_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Annual means corrected for jumps that a position's neighbours do not share, so that station
+    moves and sensor changes do not pass for climate change.
+    """
+    readings = without_placeholders(inputs.readings(spark, tables_dir))
+    totals = materialize(locate_totals(readings, inputs.stations(spark, tables_dir), "month").where(sp.in_range()))
+    departures = materialize(dep.monthly_departures(monthly_means(totals)))
+    means = annual_sums(totals).join(dep.homogeneity_adjustments(departures), ["year", "latitude", "longitude"], "left")
+    return means.select("year", "latitude", "longitude", report_round(F.col("annual_mean")).alias("avg_temperature"),
+                        report_round(F.col("annual_mean") + F.col("adjustment")).alias("adjusted_temperature"))
 
 
 def adaptive_grid_annual_means(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,6 +170,18 @@ JOIN (SELECT a.latitude AS lat1, a.longitude AS lon1, b.latitude AS lat2, b.long
 JOIN departures o ON o.latitude = p.lat2 AND o.longitude = p.lon2 AND o.year = d.year AND o.month = d.month
 GROUP BY d.latitude, d.longitude, d.year, d.month""", after=DEPARTURES_SQL.strip())
 
+ANNUAL_MEANS_WITH_OFFSETS_SQL = located_query(f"""
+SELECT m.year, m.latitude, m.longitude, m.annual_mean, o.neighbour_offset
+FROM (SELECT CAST(year(date) AS INTEGER) AS year, latitude, longitude, avg(temperature_c) AS annual_mean FROM located
+      WHERE temperature_f <> 9999.9 AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 GROUP BY ALL) m
+LEFT JOIN (SELECT year, latitude, longitude, avg(difference) AS neighbour_offset
+           FROM (SELECT d.year, d.month, d.latitude, d.longitude, any_value(d.departure) - median(o.departure) AS difference
+                 FROM departures d JOIN {_POSITIONS_SQL} p
+                   ON (p.latitude <> d.latitude OR p.longitude <> d.longitude) AND {_distance_sql('d', 'p')} <= 1200
+                 JOIN departures o ON o.latitude = p.latitude AND o.longitude = p.longitude AND o.year = d.year AND o.month = d.month
+                 GROUP BY d.year, d.month, d.latitude, d.longitude)
+           GROUP BY ALL) o USING (year, latitude, longitude)""", after=DEPARTURES_SQL.strip())
+
 ADAPTIVE_GRID_ANNUAL_MEANS_SQL = located_query(f"""
 SELECT year, row * 180 / across - 90 AS south, "column" * 360 / across - 180 AS west, depth,
        {report_round_sql('avg(annual_mean)')} AS avg_temperature, count(*) AS position_count

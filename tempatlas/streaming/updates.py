@@ -26,14 +26,16 @@ def update_writer(path: str):
     return write
 
 
-def latest_updates(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
-    """The newest row of every key in the update log at ``path``."""
+def latest_updates(spark: SparkSession, path: str, keys: list[str], schema: str, before: int | None = None) -> DataFrame:
+    """The newest row of every key in the update log at ``path``, or in its batches below ``before``."""
     try:
         log = spark.read.schema(f"{schema}, batch_id long").parquet(path)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], schema)
         raise
+    if before is not None:
+        log = log.where(F.col("batch_id") < before)
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     latest = log.groupBy(*keys).agg(F.max(F.struct("batch_id", *values)).alias("u"))
     return latest.select(*keys, *[F.col(f"u.{c}").alias(c) for c in values])

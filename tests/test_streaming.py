@@ -5,12 +5,12 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import Window, functions as F
 
-from conftest import assert_same_rows
+from conftest import assert_same_rows, duck
 from tempatlas.operators import catalogue as cat
 from tempatlas.operators.readings import valid_readings
-from tempatlas.plans import climate, inputs
+from tempatlas.plans import catalogue, climate, inputs
 from tempatlas.plans.ingest import read_reading_quarantine
-from tempatlas.streaming import jobs
+from tempatlas.streaming import jobs, revised_means
 
 CHUNKS = 4
 
@@ -83,6 +83,26 @@ def test_stream_revisions_equals_batch_after_restart(spark, tmp_path, small):
     assert_same_rows(result.collect(), expected)
 
 
+def test_means_follow_lines_and_revisions_after_restart(spark, tmp_path, small):
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    kept = inputs.stations(spark, small)
+
+    def run():
+        return revised_means.report_with_revisions_stream(
+            spark, kept, f"{feed}/reading_lines*.parquet", f"{feed}/station_revisions*.parquet", out, files_per_batch=1)
+
+    # All lines but the last part come before most revisions, which then move and remove earlier readings.
+    for table, start, stop in [("reading_lines", 0, 3), ("station_revisions", 0, 1)]:
+        arrive(spark, f"{small}/{table}.parquet", feed, table, "received_at", CHUNKS, start, stop)
+    halfway = run().collect()
+    for table, start in [("reading_lines", 3), ("station_revisions", 1)]:
+        arrive(spark, f"{small}/{table}.parquet", feed, table, "received_at", CHUNKS, start, CHUNKS)
+    expected = duck(small).sql(catalogue.ANNUAL_MEANS_UNDER_REVISED_CATALOGUE_SQL).fetchall()
+    assert len(halfway) > 0 and sorted(map(tuple, halfway)) != sorted(expected)
+    assert_same_rows(run().collect(), expected)
+    assert_same_rows(run().collect(), expected)
+
+
 def test_rerun_without_new_files_changes_nothing(spark, tmp_path, small):
     out = str(tmp_path / "out")
     feed = str(tmp_path / "feed")
