@@ -246,8 +246,12 @@ def text_slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
         start = stop
 
 
-def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Every row's ``doc_id`` and ``ids``, the token ids of its whole text (none for a null text)."""
+def encode_texts(docs: DataFrame, tokenizer_path: str, decoded: bool = False) -> DataFrame:
+    """Every row's ``doc_id`` and ``ids``, the token ids of its whole text (none for a null text).
+
+    With ``decoded``, also the ``text`` that these ids stand for, as ``decode_ids``
+    gives it, but without a second Python process beside each task's first.
+    """
     tokenizer, lexicon = ship(docs.sparkSession, tokenizer_path), ship_lexicon(docs, tokenizer_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -256,11 +260,14 @@ def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
             for part in text_slices(batch, 1):
                 ids = codec.encode_all([text or "" for text in part.column(1).to_pylist()])
                 offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))], names=["doc_id", "ids"])
+                columns = {"doc_id": part.column(0), "ids": pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))}
+                if decoded:
+                    columns["text"] = pa.array(map(codec.decode, ids), pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
         codec.begin(None)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids array<int>")
+    schema = "doc_id long, ids array<int>" + (", text string" if decoded else "")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, schema)
 
 
 def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -282,7 +289,7 @@ def decode_ids(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
 def encoded_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Every document's token ids and their count, with digests of the ids and of the text decoded from them."""
-    decoded = decode_ids(encode_texts(docs, tokenizer_path), tokenizer_path)
+    decoded = encode_texts(docs, tokenizer_path, decoded=True)
     return decoded.select(
         "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -150,6 +150,7 @@ def test_rows_that_share_an_id_share_its_links(spark):
 def test_bpe_equals_the_tokenizer_and_sections_add_up(spark, docs, tokenizer_path):
     tokenizer = Tokenizer.from_file(tokenizer_path)
     rows = {r.doc_id: r for r in bpe.decode_ids(bpe.encode_texts(docs, tokenizer_path), tokenizer_path).collect()}
+    assert {r.doc_id: r for r in bpe.encode_texts(docs, tokenizer_path, decoded=True).collect()} == rows
     sections = token_counts.section_tokens(docs, tokenizer_path).groupBy("doc_id").sum("n_tokens", "n_chars").collect()
     totals = {r.doc_id: tuple(r)[1:] for r in sections}
     for i, text in enumerate(TEXTS):
