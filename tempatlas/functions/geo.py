@@ -62,3 +62,12 @@ def neighbour_cubes(lat: Column, lon: Column, side: float | Column) -> Column:
         F.struct((home.cx + dx).alias("cx"), (home.cy + dy).alias("cy"), (home.cz + dz).alias("cz"))
         for dx, dy, dz in offsets
     ])
+
+
+def cubes_in_reach(lat: Column, lon: Column, side: float, reach: float) -> Column:
+    """The cubes that may hold a point at most ``reach`` (no more than half a ``side``) from a position."""
+    x, y, z = unit_xyz(lat, lon)
+    ends = (-reach, reach)
+    return F.array_distinct(F.array(*[
+        F.struct(F.floor((x + dx) / side).alias("cx"), F.floor((y + dy) / side).alias("cy"), F.floor((z + dz) / side).alias("cz"))
+        for dx in ends for dy in ends for dz in ends]))

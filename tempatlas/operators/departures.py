@@ -10,21 +10,27 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
+from tempatlas.functions.geo import EARTH_RADIUS_KM, cube_side, cubes_in_reach, home_cube
 from tempatlas.functions.parsing import report_round
 from tempatlas.operators.locate import POSITION
-from tempatlas.operators.spatial import close_pairs
 
 BREAK_MIN_YEARS = 10
 # A series of about 40 years without a jump exceeds this statistic in one case of twenty.
 BREAK_CRITICAL = 8.1
 NEIGHBOUR_KM = 1200.0
+MONTHS = [f"month_{number}" for number in range(1, 13)]
+# Sides of the cubes in which neighbours are compared, as a multiple of the distance; at least 2.
+REGION_SIDE = 3
+# Positions whose distances to all others in reach are held at once.
+POSITIONS_AT_ONCE = 256
 CELL_DEG = 5
 
 
 def monthly_departures(monthly: DataFrame) -> DataFrame:
     """Each monthly mean minus the average of the position's means for that calendar month."""
     same_month = Window.partitionBy(*POSITION, "month")
-    return monthly.select("year", "month", *POSITION, (
+    # Whole positions are kept together, as what follows goes by position too.
+    return monthly.repartition(*POSITION).select("year", "month", *POSITION, (
         F.col("monthly_mean") - F.avg("monthly_mean").over(same_month)).alias("departure"))
 
 
@@ -58,20 +64,56 @@ def series_breaks(departures: DataFrame, min_years: int = BREAK_MIN_YEARS) -> Da
         *POSITION, F.col("b.next_year").alias("break_year"), "b.statistic", "b.shift", F.col("b.n").alias("year_count"))
 
 
+def neighbour_medians(year: pd.DataFrame, km: float) -> pd.DataFrame:
+    """A year's departures with their neighbours' median, for the positions of one region.
+
+    ``year`` has a row per position, a column per month of ``MONTHS`` and
+    ``inside``, which is false for positions that are neighbours only.
+    """
+    departures = np.ascontiguousarray(year[MONTHS].to_numpy(dtype=float).T)
+    latitude, longitude = np.radians(year["latitude"].to_numpy()), np.radians(year["longitude"].to_numpy())
+    points = np.column_stack([np.cos(latitude) * np.cos(longitude), np.cos(latitude) * np.sin(longitude), np.sin(latitude)])
+    inside = np.flatnonzero(year["inside"])
+    medians, counts = np.full((len(inside), len(MONTHS)), np.nan), np.zeros((len(inside), len(MONTHS)), dtype=np.int64)
+    every_month = np.arange(len(MONTHS))
+    for start in range(0, len(inside), POSITIONS_AT_ONCE):
+        some = inside[start:start + POSITIONS_AT_ONCE]
+        near = points[some] @ points.T >= np.cos(km / EARTH_RADIUS_KM)
+        near[np.arange(len(some)), some] = False
+        for row, neighbours in enumerate(near, start):
+            found = np.flatnonzero(neighbours)
+            if len(found):
+                # Missing months are NaN, which sorts last.
+                ordered = np.sort(departures.take(found, axis=1), axis=1)
+                counts[row] = n = len(found) - np.isnan(ordered).sum(axis=1)
+                medians[row] = (ordered[every_month, np.maximum(n - 1, 0) // 2] + ordered[every_month, np.minimum(n // 2, len(found) - 1)]) / 2
+    own = departures[:, inside].T
+    row, month = np.nonzero(~np.isnan(own) & (counts > 0))
+    at = inside[row]
+    return pd.DataFrame({
+        "latitude": year["latitude"].to_numpy()[at], "longitude": year["longitude"].to_numpy()[at], "year": year["year"].to_numpy()[at],
+        "month": month + 1, "departure": own[row, month], "median": medians[row, month], "neighbour_count": counts[row, month]})
+
+
 def with_neighbour_medians(departures: DataFrame, km: float = NEIGHBOUR_KM) -> DataFrame:
     """Each departure with the ``median`` of the other positions' within ``km`` in the same month.
 
-    Position pairs come from the cube join. A month without neighbours has no row.
+    A month without neighbours has no row. Pairs of positions outnumber the
+    positions by far, so they are never stored: the globe is cut into cubes,
+    and a cube's positions meet those in reach of it one year at a time. A
+    position is copied to the few cubes it is in reach of, however many
+    neighbours it has.
     """
-    positions = departures.select(*POSITION).distinct()
-    pairs = close_pairs(positions, positions, km).where(
-        (F.col("latitude1") != F.col("latitude2")) | (F.col("longitude1") != F.col("longitude2"))).drop("distance_km")
-    theirs = departures.select(F.col("latitude").alias("latitude2"), F.col("longitude").alias("longitude2"),
-                               "year", "month", "departure")
-    medians = theirs.join(pairs, ["latitude2", "longitude2"]).groupBy(
-        F.col("latitude1").alias("latitude"), F.col("longitude1").alias("longitude"), "year", "month").agg(
-        F.median("departure").alias("median"), F.count(F.lit(1)).alias("neighbour_count"))
-    return departures.join(medians, [*POSITION, "year", "month"])
+    reach = cube_side(km)
+    side = REGION_SIDE * reach
+    years = departures.groupBy(*POSITION, "year").agg(
+        *[F.max(F.when(F.col("month") == number, F.col("departure"))).alias(name) for number, name in enumerate(MONTHS, 1)])
+    place = F.col("latitude"), F.col("longitude")
+    regions = years.withColumn("region", F.explode(cubes_in_reach(*place, side, reach))).withColumn(
+        "inside", F.col("region") == home_cube(*place, side))
+    return regions.groupBy("region", "year").applyInPandas(
+        lambda year: neighbour_medians(year, km),
+        "latitude double, longitude double, year int, month int, departure double, median double, neighbour_count long")
 
 
 def neighbour_differences(departures: DataFrame) -> DataFrame:

@@ -53,8 +53,7 @@ def neighbour_departure_check(spark: SparkSession, tables_dir: str) -> DataFrame
     expose faulty sensors and wrong catalogue positions.
     """
     monthly = monthly_means_without_placeholders(spark, tables_dir).where(sp.in_range())
-    departures = materialize(dep.monthly_departures(monthly))
-    return dep.neighbour_differences(departures)
+    return dep.neighbour_differences(dep.monthly_departures(monthly))
 
 
 def homogenised_annual_means(spark: SparkSession, tables_dir: str) -> DataFrame:
