@@ -62,7 +62,7 @@ def homogenised_annual_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     readings = without_placeholders(inputs.readings(spark, tables_dir))
     totals = materialize(locate_totals(readings, inputs.stations(spark, tables_dir), "month").where(sp.in_range()))
-    departures = materialize(dep.monthly_departures(monthly_means(totals)))
+    departures = dep.monthly_departures(monthly_means(totals))
     means = annual_sums(totals).join(dep.homogeneity_adjustments(departures), ["year", "latitude", "longitude"], "left")
     return means.select("year", "latitude", "longitude", report_round(F.col("annual_mean")).alias("avg_temperature"),
                         report_round(F.col("annual_mean") + F.col("adjustment")).alias("adjusted_temperature"))
