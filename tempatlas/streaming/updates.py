@@ -26,14 +26,20 @@ def update_writer(path: str):
     return write
 
 
-def latest_updates(spark: SparkSession, path: str, keys: list[str], schema: str, before: int | None = None) -> DataFrame:
-    """The newest row of every key in the update log at ``path``, or in its batches below ``before``."""
+def logged_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Every row of the log at ``path`` with its ``batch_id``; none if nothing was written yet."""
+    schema = f"{schema}, batch_id long"
     try:
-        log = spark.read.schema(f"{schema}, batch_id long").parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return spark.createDataFrame([], schema)
         raise
+
+
+def latest_updates(spark: SparkSession, path: str, keys: list[str], schema: str, before: int | None = None) -> DataFrame:
+    """The newest row of every key in the update log at ``path``, or in its batches below ``before``."""
+    log = logged_rows(spark, path, schema)
     if before is not None:
         log = log.where(F.col("batch_id") < before)
     values = [c for c in log.columns if c not in keys and c != "batch_id"]

@@ -82,6 +82,16 @@ def test_copies_of_copies_are_dropped_while_each_comes_in_time(spark, tmp_path):
     assert kept == [("x", start), ("y", start), ("z", start - DAY), ("z", start - DAY), ("z", start), ("z", start + 30 * DAY + TICK)]
 
 
+def test_lines_are_forgotten_after_thirty_days_even_within_one_batch(spark, tmp_path):
+    start = ts(2001, 3, 7, 5)
+    # Made-up lines, one a day.
+    feed = write_tables(spark, tmp_path / "feed", readings=[("2001.csv", start + k * DAY, f"line {k}") for k in range(100)])
+    out = str(tmp_path / "out")
+    assert resent.drop_resent_lines_stream(spark, f"{feed}/reading_lines*.parquet", out).count() == 100
+    remembered = spark.read.parquet(f"{out}/memory").collect()
+    assert {r.line for r in remembered} == {f"line {k}" for k in range(69, 100)}
+
+
 def test_a_year_filter_opens_only_the_files_of_its_years(spark, tmp_path):
     folder = str(tmp_path / "files")
     lines = [("1975.csv", "a"), ("1975.csv", ""), ("1976.csv", "x\ry"), ("1977.csv", ' é"q,'), ("notes.csv", "no year")]
