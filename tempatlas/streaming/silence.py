@@ -1,75 +1,43 @@
 """Alarms for stations that have fallen silent, raised while the silence lasts.
 
-Each station key has a small state: when its last line arrived, and the latest
-reading date among its lines. A timer goes off once time, which runs with the
-arrivals of all stations, has left the last line more than the allowed silence
-behind. State and timers live in the query's checkpoint, so a stopped job picks
-up every running silence and repeats no alarm.
+Time runs with the arrivals of all stations. A station is silent once time has
+left its last line more than the allowed silence behind. When that line arrived,
+and the latest reading date among the station's lines, are remembered in a small
+table beside the alarms, so a stopped job picks up every running silence and
+repeats no alarm.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tempatlas.operators.locate import KEY, located_query
 from tempatlas.operators.readings import parse_reading_lines
-from tempatlas.session import work_folder
+from tempatlas.session import delete_folder, work_folder
 from tempatlas.sources.tables import READING_LINES
 from tempatlas.streaming.jobs import DAY_MICROS, READING_LINES_SCHEMA, feed_glob, read_feed, run_until_caught_up
+from tempatlas.streaming.updates import logged_rows, write_update_batch
 
 SILENCE_DAYS = 30
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-# The state store of Spark that supports timers.
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-ALARM_SCHEMA = "stn string, wban string, silent_since long, last_date int"
-
-
-class SilenceWatch(StatefulProcessor):
-    """Turns a key's arrivals (``arrival`` in microseconds, ``day`` of the reading) into alarms."""
-
-    def __init__(self, silence_micros: int):
-        self.silence = silence_micros
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.latest = handle.getValueState("latest", "arrival long, day int, alarmed boolean")
-
-    def alarm(self, key: tuple, arrival: int, day: int) -> pd.DataFrame:
-        return pd.DataFrame({"stn": [key[0]], "wban": [key[1]], "silent_since": [arrival], "last_date": [day]})
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        # A silence is longer than a day, so the first and last arrival of each day are all it takes to find it.
-        days: dict[int, tuple[int, int, int]] = {}
-        for frame in rows:
-            by_day = frame.groupby(frame["arrival"] // DAY_MICROS).agg({"arrival": ["min", "max"], "day": "max"})
-            for day, first, last, date in by_day.itertuples():
-                known = days.get(day, (first, last, date))
-                days[day] = (min(first, known[0]), max(last, known[1]), max(date, known[2]))
-        arrival, date, alarmed = self.latest.get() if self.latest.exists() else (None, None, True)
-        for _, (first, last, day) in sorted(days.items()):
-            if not alarmed and first - arrival > self.silence:
-                yield self.alarm(key, arrival, date)
-            if arrival is None or last > arrival:
-                arrival, alarmed = int(last), False
-            date = int(day if date is None else max(date, day))
-        self.latest.update((arrival, date, alarmed))
-        for timer in self.handle.listTimers():
-            self.handle.deleteTimer(timer)
-        if not alarmed:
-            self.handle.registerTimer(arrival + self.silence + 1)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        arrival, date, _ = self.latest.get()
-        self.latest.update((arrival, date, True))
-        yield self.alarm(key, arrival, date)
-
-    def close(self) -> None:
-        pass
+ALARM_SCHEMA = "stn string, wban string, silent_since timestamp, last_date date"
+# ``next_arrival`` is empty for the last line of a key.
+PAUSE_SCHEMA = "stn string, wban string, arrival long, day int, next_arrival long"
+
+
+def pauses(arrivals: DataFrame, silence_micros: int) -> DataFrame:
+    """The arrivals after which a key paused for more than ``silence_micros``, and each key's last one.
+
+    ``arrivals`` has a key's arrivals (``arrival`` in microseconds, ``day`` of the
+    reading); in the result ``day`` is the latest up to then. Time is cut into
+    spans as long as the allowed silence. No pause fits into one span, so the
+    first and last arrival in each are all it takes to find them.
+    """
+    span = F.col("arrival") - F.pmod("arrival", F.lit(silence_micros))
+    spans = arrivals.groupBy(*KEY, span.alias("span")).agg(
+        F.min("arrival").alias("first"), F.max("arrival").alias("arrival"), F.max("day").alias("day"))
+    in_order = Window.partitionBy(*KEY).orderBy("span")
+    steps = spans.select(*KEY, "arrival", F.max("day").over(in_order).alias("day"), F.lead("first").over(in_order).alias("next_arrival"))
+    return steps.where(F.col("next_arrival").isNull() | (F.col("next_arrival") - F.col("arrival") > silence_micros))
 
 
 def silent_station_alarms_stream(spark: SparkSession, source: str, output_dir: str, silence_days: int = SILENCE_DAYS,
@@ -77,26 +45,37 @@ def silent_station_alarms_stream(spark: SparkSession, source: str, output_dir: s
     """Append one alarm per silence of more than ``silence_days`` to the table in ``output_dir``.
 
     Lines must arrive in order of ``received_at``; only valid ones with an
-    arrival time count. Spark keeps stream time in milliseconds, too coarse to
-    tell a silence of exactly the allowed length from a longer one, so the
-    stream's clock shows a millisecond for every microsecond.
+    arrival time count. A micro-batch that is replayed after a failure meets the
+    same memory and replaces its own alarms.
     """
+    silence = silence_days * DAY_MICROS
+    alarms, memory = f"{output_dir}/alarms", f"{output_dir}/memory"
+    written = set()
+
+    def watch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        log = logged_rows(session, memory, PAUSE_SCHEMA)
+        remembered = log.where((F.col("batch_id") == batch_id - 1) & F.col("next_arrival").isNull()).select(*KEY, "arrival", "day")
+        before = remembered.agg(F.max("arrival")).first()[0]
+        write_update_batch(pauses(batch.unionByName(remembered), silence), batch_id, memory)
+        found = logged_rows(session, memory, PAUSE_SCHEMA).where(F.col("batch_id") == batch_id)
+        now = F.lit(found.agg(F.max("arrival")).first()[0]).cast("long")
+        silent = found.where(F.coalesce("next_arrival", now) - F.col("arrival") > silence)
+        if before is not None:
+            # Longer silences had their alarm in an earlier batch.
+            silent = silent.where(F.col("arrival") >= before - silence)
+        write_update_batch(silent.select(*KEY, F.timestamp_micros("arrival").alias("silent_since"),
+                                         F.date_from_unix_date("day").alias("last_date")), batch_id, alarms)
+        written.add(batch_id)
+        if batch_id - 2 in written:
+            delete_folder(session, f"{memory}/batch_id={batch_id - 2}")
+
     parsed = parse_reading_lines(read_feed(spark, source, READING_LINES_SCHEMA, files_per_batch))
     arrivals = parsed.where("reason IS NULL AND received_at IS NOT NULL").select(
         *KEY, F.unix_micros("received_at").alias("arrival"), F.unix_date("date").alias("day"))
-    clock = arrivals.withColumn("clock", F.timestamp_millis("arrival")).withWatermark("clock", "0 seconds")
-    alarms = clock.select(*KEY, "arrival", "day").groupBy(*KEY).transformWithStateInPandas(
-        SilenceWatch(silence_days * DAY_MICROS), ALARM_SCHEMA, "Append", "EventTime")
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ROCKSDB)
-    try:
-        query = (alarms.writeStream.format("parquet").option("checkpointLocation", f"{output_dir}/_checkpoints/alarms")
-                 .trigger(availableNow=True).start(f"{output_dir}/alarms"))
-        run_until_caught_up(query)
-    finally:
-        spark.conf.set(STATE_STORE, before) if before else spark.conf.unset(STATE_STORE)
-    return spark.read.schema(ALARM_SCHEMA).parquet(f"{output_dir}/alarms").select(
-        *KEY, F.timestamp_micros("silent_since").alias("silent_since"), F.date_from_unix_date("last_date").alias("last_date"))
+    run_until_caught_up(arrivals.writeStream.foreachBatch(watch).option("checkpointLocation", f"{output_dir}/_checkpoints/alarms")
+                        .trigger(availableNow=True).start())
+    return logged_rows(spark, alarms, ALARM_SCHEMA).drop("batch_id")
 
 
 def stream_silent_station_alarms(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -65,6 +65,17 @@ def test_a_silence_is_longer_than_thirty_days_to_the_microsecond(spark, tmp_path
     assert {(r.stn, r.silent_since) for r in alarms} == {("a", start + 30 * DAY), ("b", start)}
 
 
+def test_one_row_per_station_remembers_its_last_line(spark, tmp_path):
+    start = ts(2001, 3, 1, 12)
+    arrivals = sorted([(start + k * DAY / 4, "a") for k in range(400)] + [(start + k * DAY, "b") for k in (0, 1, 50, 51)])
+    feed = write_tables(spark, tmp_path / "feed", readings=[("2001.csv", at, f"{key},,1,2,50.0") for at, key in arrivals])
+    out = str(tmp_path / "out")
+    alarms = silence.silent_station_alarms_stream(spark, f"{feed}/reading_lines*.parquet", out).collect()
+    assert sorted(r.silent_since for r in alarms) == [start + DAY, start + 51 * DAY]
+    remembered = spark.read.parquet(f"{out}/memory").where("next_arrival IS NULL").selectExpr("stn", "timestamp_micros(arrival) AS at")
+    assert {tuple(r) for r in remembered.collect()} == {("a", start + 399 * DAY / 4), ("b", start + 51 * DAY)} and remembered.count() == 2
+
+
 def test_resent_lines_stay_dropped_after_a_restart(spark, tmp_path, small):
     out = str(tmp_path / "out")
     found = run_in_two_parts(spark, tmp_path, small, "reading_lines",
