@@ -11,20 +11,33 @@ SESSION_GAP_DAYS = 30
 SKETCH_LG_K = 14
 
 
+def span_totals(readings: DataFrame, gap_days: int) -> DataFrame:
+    """Readings summed up per key and span of days that is too short for a gap of more than ``gap_days``.
+
+    Columns: the key, ``span``, ``start_date, end_date`` (first and last reading
+    date), ``days`` (distinct dates) and ``readings``.
+    """
+    # A span's days are marked in the bits of a long.
+    place = F.pmod(F.unix_date("date"), F.lit(min(gap_days + 1, 63)))
+    mark = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    return readings.groupBy(*KEY, (F.unix_date("date") - place).alias("span")).agg(
+        F.min("date").alias("start_date"), F.max("date").alias("end_date"),
+        F.bit_count(F.bit_or(mark)).alias("days"), F.count(F.lit(1)).alias("readings"))
+
+
 def reporting_sessions(readings: DataFrame, gap_days: int = SESSION_GAP_DAYS) -> DataFrame:
     """The stretches in which each key reported with at most ``gap_days`` between two reading dates.
 
-    The readings are counted per key and date first, so a session window meets
-    one row per day however often a station reports. Windows reach half a day
+    Dates of one span always belong to one session, so a session window meets
+    one row per span however often a station reports. Windows reach half a day
     past the largest gap, which keeps whole days clear of their edges, and are
     measured in hours, which no change of the clock lengthens.
     """
-    days = readings.groupBy(*KEY, "date").agg(F.count(F.lit(1)).alias("readings"))
-    midnight = F.timestamp_seconds(F.unix_date("date").cast("long") * 86_400)
-    session = F.session_window(midnight, f"{gap_days * 24 + 12} hours")
-    return days.groupBy(*KEY, session.alias("session")).agg(
-        F.min("date").alias("start_date"), F.max("date").alias("end_date"),
-        F.count(F.lit(1)).alias("day_count"), F.sum("readings").alias("reading_count")).drop("session")
+    midnight = F.timestamp_seconds(F.unix_date("start_date").cast("long") * 86_400)
+    reach = F.make_interval(hours=(F.datediff("end_date", "start_date") + gap_days) * 24 + 12)
+    return span_totals(readings, gap_days).groupBy(*KEY, F.session_window(midnight, reach).alias("session")).agg(
+        F.min("start_date").alias("start_date"), F.max("end_date").alias("end_date"),
+        F.sum("days").alias("day_count"), F.sum("readings").alias("reading_count")).drop("session")
 
 
 def monthly_key_sketches(readings: DataFrame) -> DataFrame:

@@ -49,6 +49,18 @@ def test_sessions_split_after_thirty_days(spark):
     assert got == [(3, 3, 60), (1, 2, 0), (1, 1, 0)]
 
 
+@pytest.mark.parametrize("gap", [1, 30, 100])
+def test_sessions_are_made_from_few_rows_per_station(spark, gap):
+    days = sorted({d for start in (0, 150, 182, 400) for d in range(start, start + 70)} | {600, 602, 703, 804})
+    rows = spark.createDataFrame([("a", "", dt.date(1969, 6, 1) + d * DAY) for d in days for _ in range(2)], "stn string, wban string, date date")
+    starts = [d for before, d in zip([-999, *days], days) if d - before > gap]
+    want = [[d for d in days if start <= d < end] for start, end in zip(starts, [*starts[1:], 9999])]
+    got = network.reporting_sessions(rows, gap).orderBy("start_date").collect()
+    assert [((r.start_date - dt.date(1969, 6, 1)).days, (r.end_date - dt.date(1969, 6, 1)).days, r.day_count, r.reading_count) for r in got] == [
+        (s[0], s[-1], len(s), 2 * len(s)) for s in want]
+    assert network.span_totals(rows, gap).count() <= 2 + 810 / min(gap + 1, 63)
+
+
 def test_silence_alarms_survive_a_restart(spark, tmp_path, small):
     out = str(tmp_path / "out")
     found = run_in_two_parts(spark, tmp_path, small, "reading_lines",
